@@ -24,6 +24,16 @@ def as_date(value: DateLike) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value))
 
 
+def as_timestamp(value) -> dt.datetime:
+    """A timezone-aware UTC datetime from a datetime, a date (midnight UTC) or ISO text."""
+    if isinstance(value, dt.datetime):
+        return value if value.tzinfo else value.replace(tzinfo=dt.timezone.utc)
+    if isinstance(value, dt.date):
+        return dt.datetime(value.year, value.month, value.day, tzinfo=dt.timezone.utc)
+    parsed = dt.datetime.fromisoformat(str(value))
+    return parsed if parsed.tzinfo else parsed.replace(tzinfo=dt.timezone.utc)
+
+
 def table_path(root: str, dataset: str) -> str:
     """Location of a dataset under a lake root (``{root}/{dataset}.parquet``)."""
     return f"{root.rstrip('/')}/{dataset}.parquet"

@@ -25,4 +25,4 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = N
 def write_and_read(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> DataFrame:
     """Write a table and return it read back, which also cuts the lineage."""
     write_table(df, path, partition_by)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
