@@ -62,24 +62,34 @@ def save(spark: SparkSession, df: DataFrame, name: str,
     return write_and_read(df, fresh_dir(spark, name), partition_by)
 
 
-#: DuckDB text of the staged fills of venue 'core' over the trailing 30 days
-#: (the reference day is the day after the latest folder date).
-STAGED_FILLS_SQL = """
-params AS (SELECT CAST(max(date) + INTERVAL 1 DAY AS DATE) AS as_of FROM fills),
-staged AS (
-  SELECT trade_id, tx_hash, address AS trader, coin, base_symbol, quote_symbol, side, direction,
-         CAST(price AS DOUBLE) AS price, CAST(size AS DOUBLE) AS size,
+#: DuckDB text of the staging projection of a fills row.
+STAGE_FILL_COLUMNS_SQL = """trade_id, tx_hash, address AS trader, coin, base_symbol, quote_symbol, side,
+         direction, CAST(price AS DOUBLE) AS price, CAST(size AS DOUBLE) AS size,
          CAST(price AS DOUBLE) * CAST(size AS DOUBLE) AS volume_usd,
          CAST(realized_pnl AS DOUBLE) AS realized_pnl, CAST(fee AS DOUBLE) AS fee, fee_token,
          CAST(start_position AS DOUBLE) AS start_position, is_liquidation, liquidation_method,
          CAST(liquidation_mark_px AS DOUBLE) AS liquidation_mark_px, crossed, builder,
          "timestamp", CAST(timezone('UTC', "timestamp") AS DATE) AS trade_date,
-         date AS partition_date
+         date AS partition_date"""
+
+#: DuckDB text of the staged fills of venue 'core' over the trailing 30 days
+#: (the reference day is the day after the latest folder date).
+STAGED_FILLS_SQL = f"""
+params AS (SELECT CAST(max(date) + INTERVAL 1 DAY AS DATE) AS as_of FROM fills),
+staged AS (
+  SELECT {STAGE_FILL_COLUMNS_SQL}
   FROM fills, params
   WHERE asset_class = 'perp' AND dex = 'core'
     AND date >= CAST(params.as_of - INTERVAL 30 DAY AS DATE)
 )"""
 
+#: DuckDB text of every perp fill of venue 'core', staged, with no date window.
+VENUE_STAGED_FILLS_SQL = f"""
+venue_staged AS (
+  SELECT {STAGE_FILL_COLUMNS_SQL}
+  FROM fills WHERE asset_class = 'perp' AND dex = 'core'
+)"""
+
 #: DuckDB text of the daily per-trader, per-symbol aggregates of the staged fills.
 TRADER_DAILY_CTE_SQL = STAGED_FILLS_SQL + """,
 daily AS (

@@ -92,17 +92,18 @@ _MS = "TRY_CAST(NULLIF(regexp_extract(file_name, '_([0-9]+)\\.parquet', 1), '')
 
 #: Staged positions: latest capture per (date, user, market) over the trailing 30 days.
 STAGED_POSITIONS_CTE_SQL = f"""
-p AS (SELECT CAST(max(date) + INTERVAL 1 DAY AS DATE) AS as_of FROM perp_positions),
-w AS (SELECT *, {_MS} AS ms FROM perp_positions, p
-      WHERE date >= CAST(p.as_of - INTERVAL 30 DAY AS DATE)),
-r AS (SELECT *, row_number() OVER (PARTITION BY date, "user", market
-              ORDER BY ms DESC NULLS LAST, file_name DESC) AS rn FROM w),
-staged AS (SELECT "user" AS trader, market, size, notional, entry_price, liquidation_price,
-                  leverage_type, leverage, funding_pnl, account_value, account_mode,
-                  date AS snapshot_date FROM r WHERE rn = 1)"""
+pos_params AS (SELECT CAST(max(date) + INTERVAL 1 DAY AS DATE) AS as_of FROM perp_positions),
+pos_window AS (SELECT *, {_MS} AS ms FROM perp_positions, pos_params
+               WHERE date >= CAST(pos_params.as_of - INTERVAL 30 DAY AS DATE)),
+pos_ranked AS (SELECT *, row_number() OVER (PARTITION BY date, "user", market
+                       ORDER BY ms DESC NULLS LAST, file_name DESC) AS rn FROM pos_window),
+staged_positions AS (
+  SELECT "user" AS trader, market, size, notional, entry_price, liquidation_price,
+         leverage_type, leverage, funding_pnl, account_value, account_mode,
+         date AS snapshot_date FROM pos_ranked WHERE rn = 1)"""
 
 #: Latest capture per position per day.
-STAGE_POSITIONS_SQL = f"WITH {STAGED_POSITIONS_CTE_SQL} SELECT * FROM staged"
+STAGE_POSITIONS_SQL = f"WITH {STAGED_POSITIONS_CTE_SQL} SELECT * FROM staged_positions"
 
 #: Positions of each day's last capture file.
 STAGE_POSITIONS_LAST_FILE_SQL = f"""
@@ -126,7 +127,7 @@ SELECT snapshot_date, market, count(*) AS open_positions, count(DISTINCT trader)
        max(leverage) AS max_leverage,
        count(*) FILTER (WHERE leverage_type = 'isolated') AS isolated_positions,
        count(*) FILTER (WHERE leverage_type = 'cross') AS cross_positions
-FROM staged GROUP BY snapshot_date, market"""
+FROM staged_positions GROUP BY snapshot_date, market"""
 
 #: Long and short notional as stored per day and market, every capture.
 LONG_SHORT_NOTIONAL_SQL = """

@@ -1,16 +1,23 @@
-"""Table writers: full rebuilds, upserts, schema alignment and partition mirroring.
+"""Table writers: full rebuilds, upserts, incremental loads, schema alignment, mirroring.
 
-Tables are plain Parquet folders partitioned by a date column.  Rewrites use
-Spark's dynamic partition overwrite, so only the partitions that receive rows
-are replaced and every other partition is left as it is.
+Tables are plain Parquet folders partitioned by a date column.  An upsert
+rewrites only the partitions that hold batch rows or stored rows with a
+batch key, using Spark's dynamic partition overwrite, so every other
+partition is left untouched.  The new contents of those partitions are first
+written to a staging folder of the same run, which cuts the lineage and
+means the final write never reads the files it replaces.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tidemark.session import checkpoint_root, fresh_dir
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = None,
@@ -26,3 +33,166 @@ def write_and_read(df: DataFrame, path: str, partition_by: Sequence[str] | None
     """Write a table and return it read back, which also cuts the lineage."""
     write_table(df, path, partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds a written table (a ``_SUCCESS`` marker or data files)."""
+    hpath, fs = _hadoop_path(spark, path)
+    if not fs.exists(hpath):
+        return False
+    return any(not s.getPath().getName().startswith((".", "_")) for s in fs.listStatus(hpath))
+
+
+def read_stored(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+    """A stored table, or None when it has not been written yet."""
+    if not table_exists(spark, path):
+        return None
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(path)
+
+
+def sync_columns(stored: DataFrame, schema: StructType) -> DataFrame:
+    """Align stored rows to a new schema: new columns as NULL, removed ones dropped, types recast."""
+    have = {f.name: f.dataType for f in stored.schema.fields}
+    cols = []
+    for field in schema.fields:
+        if field.name not in have:
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+        elif have[field.name] != field.dataType:
+            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
+        else:
+            cols.append(F.col(field.name))
+    return stored.select(*cols)
+
+
+def _partition_folder(path: str, column: str, value) -> str:
+    text = value.isoformat() if isinstance(value, dt.date) else str(value)
+    return f"{path.rstrip('/')}/{column}={text}"
+
+
+def upsert(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str],
+           partition_col: str, last_partition_per_key: bool = False) -> None:
+    """Replace stored rows whose key is in ``batch`` and append the batch.
+
+    Repeated rows inside the batch all stay.  With ``last_partition_per_key``,
+    a key that occurs in several partitions of the batch keeps only the rows
+    of its latest partition, as if the partitions had been upserted one by
+    one in order.  Replaying the same batch gives the same table.
+
+    Only partitions that receive rows or lose rows are rewritten.  A change
+    of schema rewrites the whole table with the stored rows aligned to the
+    batch's columns.  A partition whose rows all moved elsewhere is removed
+    from the table folder.
+    """
+    if last_partition_per_key:
+        latest = batch.groupBy(*keys).agg(F.max(partition_col).alias("_last"))
+        batch = (batch.join(latest, list(keys))
+                 .where(F.col(partition_col) == F.col("_last")).drop("_last"))
+    batch = batch.select(*batch.columns)
+    stored = read_stored(spark, path)
+    if stored is None:
+        write_table(batch, path, [partition_col])
+        return
+    same_schema = ([(f.name, f.dataType) for f in stored.schema.fields
+                    if f.name != partition_col]
+                   == [(f.name, f.dataType) for f in batch.schema.fields
+                       if f.name != partition_col])
+    stored = sync_columns(stored, batch.schema)
+    batch_keys = batch.select(*keys).distinct()
+    if same_schema:
+        hit = stored.join(batch_keys, list(keys), "left_semi").select(partition_col)
+        touched_df = hit.union(batch.select(partition_col)).distinct()
+        touched = [r[0] for r in touched_df.collect()]
+        scope = stored.where(F.col(partition_col).isin(touched))
+    else:
+        touched = [r[0] for r in stored.select(partition_col).distinct().collect()]
+        scope = stored
+    rebuilt = scope.join(batch_keys, list(keys), "left_anti").unionByName(batch)
+    staging = fresh_dir(spark, "upsert-staging", under=checkpoint_root(spark) + "/staging")
+    write_table(rebuilt, staging, [partition_col])
+    fresh = spark.read.schema(batch.schema).parquet(staging)
+    kept = {r[0] for r in fresh.select(partition_col).distinct().collect()}
+    fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy(partition_col).parquet(path)
+    emptied = [v for v in touched if v not in kept]
+    for value in emptied:
+        folder, fs = _hadoop_path(spark, _partition_folder(path, partition_col, value))
+        fs.delete(folder, True)
+
+
+def high_water_mark(spark: SparkSession, path: str, column: str = "timestamp"):
+    """The greatest ``column`` value in a stored table; None for a missing or empty table."""
+    stored = read_stored(spark, path)
+    return None if stored is None else stored.agg(F.max(column)).first()[0]
+
+
+def load_increment(spark: SparkSession, source: DataFrame, target: str, run_day, stage,
+                   keys: Sequence[str] = ("trade_id", "trader"),
+                   partition_col: str = "partition_date", days: int = 30,
+                   lookback_days: int | None = None, time_col: str = "timestamp") -> int:
+    """One daily run of an incremental load; returns the number of batch rows.
+
+    The run sees day folders dated on or before ``run_day``.  An empty target
+    takes the trailing ``days`` window.  Otherwise the batch is every row
+    whose ``time_col`` is strictly newer than the target's latest value (the
+    high-water mark), so a late row at or before the mark is not loaded;
+    with ``lookback_days`` it is instead every row of the folders dated
+    ``run_day - lookback_days`` or later, whatever its time.  The batch is
+    staged with ``stage`` and upserted on ``keys``.
+    """
+    run_day = run_day if isinstance(run_day, dt.date) else dt.date.fromisoformat(str(run_day))
+    visible = source.where(F.col("date") <= F.lit(run_day))
+    mark = high_water_mark(spark, target, time_col)
+    if mark is None:
+        raw = visible.where(F.col("date") >= F.lit(run_day - dt.timedelta(days=days)))
+    elif lookback_days is not None:
+        raw = visible.where(F.col("date") >= F.lit(run_day - dt.timedelta(days=lookback_days)))
+    else:
+        raw = visible.where(F.col(time_col) > F.lit(mark))
+    batch = stage(raw)
+    staging = fresh_dir(spark, "load-batch", under=checkpoint_root(spark) + "/staging")
+    write_table(batch, staging)
+    batch = spark.read.schema(batch.schema).parquet(staging)
+    rows = batch.count()
+    if rows:
+        upsert(spark, target, batch, keys, partition_col)
+    return rows
+
+
+def folder_dates(df: DataFrame, column: str = "date") -> list[dt.date]:
+    """The distinct folder dates of a dataset, ascending (a calendar-bounded list)."""
+    return sorted(r[0] for r in df.select(column).distinct().collect() if r[0] is not None)
+
+
+def backfill(spark: SparkSession, source: DataFrame, target: str, stage, **load_args) -> list[int]:
+    """Replay the daily incremental load once per source folder date, in date order."""
+    return [load_increment(spark, source, target, day, stage, **load_args)
+            for day in folder_dates(source)]
+
+
+def mirror_partitions(spark: SparkSession, source: DataFrame, target: str,
+                      column: str = "date", latest: int | None = None) -> list[dt.date]:
+    """Copy into ``target`` only the source partitions it lacks; returns the dates copied.
+
+    Present partitions are never rewritten: the missing ones are appended,
+    one partition folder each.  With ``latest``, only the missing dates among
+    the latest ``latest`` source dates are copied.
+    """
+    have = set()
+    stored = read_stored(spark, target)
+    if stored is not None:
+        have = set(folder_dates(stored, column))
+    dates = folder_dates(source, column)
+    if latest is not None:
+        dates = dates[-latest:] if latest > 0 else []
+    missing = [d for d in dates if d not in have]
+    if missing:
+        rows = source.where(F.col(column).isin(missing))
+        write_table(rows, target, [column], mode="append")
+    return missing
