@@ -108,19 +108,27 @@ def best_price(levels: Column | str) -> Column:
     return to_double(best_level(levels, "px"))
 
 
-def sum_levels(levels: Column | str, keep=None) -> Column:
-    """Sum of px × sz over the levels that ``keep(px)`` accepts; NULL for an empty side.
+def level_notional(pxs: Column, szs: Column, keep=None) -> Column:
+    """Sum of px × sz over paired price and size text arrays, for levels ``keep(px)`` accepts.
 
-    ``zip_with`` over the ``px`` and ``sz`` fields lets Spark prune the unused
-    ``n`` field out of the Parquet scan.
+    NULL for an empty side; 0 when no level qualifies.
     """
-    arr = _col(levels)
-    pairs = F.zip_with(arr.getField("px"), arr.getField("sz"),
+    pairs = F.zip_with(pxs, szs,
                        lambda p, s: F.struct(to_double(p).alias("p"), to_double(s).alias("s")))
     if keep is not None:
         pairs = F.filter(pairs, lambda x: keep(x["p"]))
     total = F.aggregate(pairs, F.lit(0.0), lambda acc, x: acc + x["p"] * x["s"])
-    return F.when(F.size(arr) > 0, total)
+    return F.when(F.size(pxs) > 0, total)
+
+
+def sum_levels(levels: Column | str, keep=None) -> Column:
+    """Sum of px × sz over the levels that ``keep(px)`` accepts; NULL for an empty side.
+
+    Working on the ``px`` and ``sz`` fields alone lets Spark prune the unused
+    ``n`` field out of the Parquet scan.
+    """
+    arr = _col(levels)
+    return level_notional(arr.getField("px"), arr.getField("sz"), keep)
 
 
 def strictly_monotone(levels: Column | str, descending: bool) -> Column:

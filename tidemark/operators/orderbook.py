@@ -16,8 +16,9 @@ from tidemark.functions.exprs import (
     best_level,
     best_price,
     coin_from_file,
+    level_notional,
     strictly_monotone,
-    sum_levels,
+    to_double,
 )
 
 MAX_LEVELS = 20
@@ -35,8 +36,23 @@ def top_of_book(book: DataFrame) -> DataFrame:
     })
 
 
-def _mid() -> F.Column:
-    return (best_price("bids") + best_price("asks")) / 2
+def _with_level_arrays(book: DataFrame, *keep: str) -> DataFrame:
+    """Carry only the price and size arrays of each side, plus mid.
+
+    Selecting the fields up front keeps the order counts (``n``) out of the
+    Parquet scan even though mid is used by both sides' depth.
+    """
+    bid_px, ask_px = F.col("bids.px"), F.col("asks.px")
+    mid = (to_double(F.get(bid_px, 0)) + to_double(F.get(ask_px, 0))) / 2
+    return book.select(*keep, bid_px.alias("_bid_px"), F.col("bids.sz").alias("_bid_sz"),
+                       ask_px.alias("_ask_px"), F.col("asks.sz").alias("_ask_sz"),
+                       mid.alias("mid"))
+
+
+def _depths(band: float) -> list[F.Column]:
+    mid = F.col("mid")
+    return [level_notional(F.col("_bid_px"), F.col("_bid_sz"), lambda px: px >= mid * (1 - band)),
+            level_notional(F.col("_ask_px"), F.col("_ask_sz"), lambda px: px <= mid * (1 + band))]
 
 
 def depth_within(book: DataFrame, bps: float = 10.0) -> DataFrame:
@@ -45,14 +61,11 @@ def depth_within(book: DataFrame, bps: float = 10.0) -> DataFrame:
     An empty side's depth is NULL; the other side then has no mid to compare
     with and its depth is 0.
     """
-    band = bps / 10_000.0
-    with_mid = book.select("dex", coin_from_file("file_name").alias("coin"), "date",
-                           "block_time_ms", "bids", "asks", _mid().alias("mid"))
-    mid = F.col("mid")
-    return with_mid.select(
-        "dex", "coin", "date", "block_time_ms", "mid",
-        sum_levels("bids", lambda px: px >= mid * (1 - band)).alias("bid_10bps_usd"),
-        sum_levels("asks", lambda px: px <= mid * (1 + band)).alias("ask_10bps_usd"))
+    arrays = _with_level_arrays(book, "dex", coin_from_file("file_name").alias("coin"), "date",
+                                "block_time_ms")
+    bid_depth, ask_depth = _depths(bps / 10_000.0)
+    return arrays.select("dex", "coin", "date", "block_time_ms", "mid",
+                         bid_depth.alias("bid_10bps_usd"), ask_depth.alias("ask_10bps_usd"))
 
 
 def explode_levels(book: DataFrame) -> DataFrame:
@@ -89,18 +102,14 @@ def quotes_between(book: DataFrame, dex: str, coin: str, start_ms: int, end_ms:
 
 def depth_by_coin_daily(book: DataFrame, bps: float = 10.0) -> DataFrame:
     """Daily liquidity per venue and coin: snapshots, empty sides, spread in bps and mean depth."""
-    band = bps / 10_000.0
-    bid, ask = best_price("bids"), best_price("asks")
-    per_row = book.select(
-        "dex", "date", coin_from_file("file_name").alias("coin"),
-        ((F.size("bids") == 0) | (F.size("asks") == 0)).alias("_empty"),
-        F.try_divide(ask - bid, (bid + ask) / 2).alias("_rel_spread"),
-        "bids", "asks", ((bid + ask) / 2).alias("mid"))
-    mid = F.col("mid")
-    per_row = per_row.select(
-        "dex", "date", "coin", "_empty", "_rel_spread",
-        sum_levels("bids", lambda px: px >= mid * (1 - band)).alias("_bid_depth"),
-        sum_levels("asks", lambda px: px <= mid * (1 + band)).alias("_ask_depth"))
+    arrays = _with_level_arrays(book, "dex", "date", coin_from_file("file_name").alias("coin"))
+    bid, ask = to_double(F.get("_bid_px", 0)), to_double(F.get("_ask_px", 0))
+    bid_depth, ask_depth = _depths(bps / 10_000.0)
+    per_row = arrays.select(
+        "dex", "date", "coin",
+        ((F.size("_bid_px") == 0) | (F.size("_ask_px") == 0)).alias("_empty"),
+        F.try_divide(ask - bid, F.col("mid")).alias("_rel_spread"),
+        bid_depth.alias("_bid_depth"), ask_depth.alias("_ask_depth"))
     return per_row.groupBy("dex", "date", "coin").agg(
         F.count(F.lit(1)).alias("snapshots"),
         F.count_if("_empty").alias("empty_sides"),
