@@ -15,7 +15,8 @@ from tidemark.sources.tables import write_table
 
 
 def plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The text that ``df.explain("formatted")`` prints."""
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
 def test_day_filter_prunes_partition_folders(spark, sf001, scratch):
