@@ -121,3 +121,30 @@ def test_mirror_latest_n(spark, scratch):
     write_table(source.where(F.col("date") == D(2024, 1, 1)), target, ["date"], mode="append")
     assert mirror_partitions(spark, source, target, latest=1) == [D(2024, 1, 22)]
     assert Decimal(5) in {r.trade_id for r in spark.read.parquet(target).collect()}
+
+
+def test_one_pass_replay_equals_daily_runs(spark, scratch):
+    from tidemark.sources.tables import replay_loads
+
+    source = _lake(spark, scratch)
+    for lookback in (None, 3, 30):
+        target = f"{scratch}/daily-{lookback}"
+        backfill(spark, source, target, stage_fills, lookback_days=lookback)
+        daily = sorted(map(tuple, spark.read.parquet(target).select(*stage_fills(source).columns).collect()))
+        one_pass = sorted(map(tuple, replay_loads(stage_fills(source), lookback_days=lookback).collect()))
+        assert daily == one_pass, lookback
+
+
+def test_one_pass_replay_equals_daily_runs_on_a_lake(spark, data_dir, scratch):
+    from tidemark.operators.staging import venue_perp_fills
+    from tidemark.sources.lake import read_lake
+    from tidemark.sources.tables import replay_loads
+
+    source = venue_perp_fills(read_lake(spark, f"{data_dir}/odd", "fills")).where(
+        F.col("date") <= D(2026, 8, 12))
+    for lookback in (None, 2):
+        target = f"{scratch}/daily-{lookback}"
+        backfill(spark, source, target, stage_fills, lookback_days=lookback)
+        daily = spark.read.parquet(target).select(*stage_fills(source).columns).collect()
+        one_pass = replay_loads(stage_fills(source), lookback_days=lookback).collect()
+        assert sorted(map(tuple, daily)) == sorted(map(tuple, one_pass)), lookback

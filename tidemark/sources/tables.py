@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -76,9 +76,23 @@ def _partition_folder(path: str, column: str, value) -> str:
     return f"{path.rstrip('/')}/{column}={text}"
 
 
+def _partition_values(spark: SparkSession, path: str, column: str) -> set[str]:
+    """Partition values present under a table folder, read from the folder names."""
+    hpath, fs = _hadoop_path(spark, path)
+    if not fs.exists(hpath):
+        return set()
+    prefix = column + "="
+    return {s.getPath().getName()[len(prefix):] for s in fs.listStatus(hpath)
+            if s.isDirectory() and s.getPath().getName().startswith(prefix)}
+
+
+def _as_text(value) -> str:
+    return value.isoformat() if isinstance(value, dt.date) else str(value)
+
+
 def upsert(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str],
-           partition_col: str, last_partition_per_key: bool = False) -> None:
-    """Replace stored rows whose key is in ``batch`` and append the batch.
+           partition_col: str, last_partition_per_key: bool = False) -> int:
+    """Replace stored rows whose key is in ``batch`` and append the batch; returns batch rows.
 
     Repeated rows inside the batch all stay.  With ``last_partition_per_key``,
     a key that occurs in several partitions of the batch keeps only the rows
@@ -94,36 +108,42 @@ def upsert(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str]
         latest = batch.groupBy(*keys).agg(F.max(partition_col).alias("_last"))
         batch = (batch.join(latest, list(keys))
                  .where(F.col(partition_col) == F.col("_last")).drop("_last"))
-    batch = batch.select(*batch.columns)
     stored = read_stored(spark, path)
     if stored is None:
-        write_table(batch, path, [partition_col])
-        return
+        rows = batch.count()
+        if rows:
+            write_table(batch, path, [partition_col])
+        return rows
     same_schema = ([(f.name, f.dataType) for f in stored.schema.fields
                     if f.name != partition_col]
                    == [(f.name, f.dataType) for f in batch.schema.fields
                        if f.name != partition_col])
     stored = sync_columns(stored, batch.schema)
     batch_keys = batch.select(*keys).distinct()
+    per_part = batch.groupBy(partition_col).agg(F.count(F.lit(1)).alias("_n"))
+    hit = (stored.join(batch_keys, list(keys), "left_semi").select(partition_col).distinct()
+           .withColumn("_n", F.lit(0).cast("long")))
+    stats = per_part.unionByName(hit).collect()
+    rows = sum(r["_n"] for r in stats)
+    if rows == 0:
+        return 0
     if same_schema:
-        hit = stored.join(batch_keys, list(keys), "left_semi").select(partition_col)
-        touched_df = hit.union(batch.select(partition_col)).distinct()
-        touched = [r[0] for r in touched_df.collect()]
+        touched = sorted({r[partition_col] for r in stats})
         scope = stored.where(F.col(partition_col).isin(touched))
     else:
-        touched = [r[0] for r in stored.select(partition_col).distinct().collect()]
+        touched = sorted(r[0] for r in stored.select(partition_col).distinct().collect())
         scope = stored
     rebuilt = scope.join(batch_keys, list(keys), "left_anti").unionByName(batch)
     staging = fresh_dir(spark, "upsert-staging", under=checkpoint_root(spark) + "/staging")
     write_table(rebuilt, staging, [partition_col])
-    fresh = spark.read.schema(batch.schema).parquet(staging)
-    kept = {r[0] for r in fresh.select(partition_col).distinct().collect()}
-    fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy(partition_col).parquet(path)
-    emptied = [v for v in touched if v not in kept]
-    for value in emptied:
-        folder, fs = _hadoop_path(spark, _partition_folder(path, partition_col, value))
-        fs.delete(folder, True)
+    kept = _partition_values(spark, staging, partition_col)
+    (spark.read.schema(batch.schema).parquet(staging).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path))
+    for value in touched:
+        if _as_text(value) not in kept:
+            folder, fs = _hadoop_path(spark, _partition_folder(path, partition_col, value))
+            fs.delete(folder, True)
+    return rows
 
 
 def high_water_mark(spark: SparkSession, path: str, column: str = "timestamp"):
@@ -155,14 +175,7 @@ def load_increment(spark: SparkSession, source: DataFrame, target: str, run_day,
         raw = visible.where(F.col("date") >= F.lit(run_day - dt.timedelta(days=lookback_days)))
     else:
         raw = visible.where(F.col(time_col) > F.lit(mark))
-    batch = stage(raw)
-    staging = fresh_dir(spark, "load-batch", under=checkpoint_root(spark) + "/staging")
-    write_table(batch, staging)
-    batch = spark.read.schema(batch.schema).parquet(staging)
-    rows = batch.count()
-    if rows:
-        upsert(spark, target, batch, keys, partition_col)
-    return rows
+    return upsert(spark, target, stage(raw), keys, partition_col)
 
 
 def folder_dates(df: DataFrame, column: str = "date") -> list[dt.date]:
@@ -176,6 +189,44 @@ def backfill(spark: SparkSession, source: DataFrame, target: str, stage, **load_
             for day in folder_dates(source)]
 
 
+def replay_loads(staged: DataFrame, keys: Sequence[str] = ("trade_id", "trader"),
+                 folder_col: str = "partition_date", lookback_days: int | None = None,
+                 time_col: str = "timestamp") -> DataFrame:
+    """The table that daily loads over every folder, in date order, would leave.
+
+    ``staged`` holds every staged row with its folder date in ``folder_col``.
+    Computed in one pass instead of one job per day.  Without a lookback, a
+    folder's rows are loaded when they are newer than every row of the
+    earlier folders (the high-water mark each run reads back), and a key
+    keeps the rows of the last folder that loaded it.  With a lookback of L
+    days, a key keeps its rows from the folders inside the window of the
+    last run that reached it: the latest run dated at most L days after the
+    key's newest folder.  The first run sees only the first folder either
+    way.  The per-folder tables have one row per date, so they are broadcast.
+    """
+    cols = staged.columns
+    dates = folder_dates(staged, folder_col)
+    if not dates:
+        return staged
+    by_key = Window.partitionBy(*keys)
+    if lookback_days is None:
+        folder_max = staged.groupBy(folder_col).agg(F.max(time_col).alias("_newest"))
+        before = Window.orderBy(folder_col).rowsBetween(Window.unboundedPreceding, -1)
+        marks = folder_max.select(folder_col, F.max("_newest").over(before).alias("_mark"))
+        rows = staged.join(F.broadcast(marks), folder_col)
+        loaded = rows.where(F.col("_mark").isNull() | (F.col(time_col) > F.col("_mark")))
+        kept = loaded.withColumn("_last", F.max(folder_col).over(by_key))
+        return kept.where(F.col(folder_col) == F.col("_last")).select(*cols)
+    last_run = {d: max(r for r in dates if r <= d + dt.timedelta(days=lookback_days))
+                for d in dates}
+    runs = staged.sparkSession.createDataFrame(list(last_run.items()), "_newest date, _run date")
+    newest = staged.withColumn("_newest", F.max(folder_col).over(by_key))
+    tagged = newest.join(F.broadcast(runs), "_newest")
+    start = F.when(F.col("_run") == F.lit(dates[0]), F.col("_run")).otherwise(
+        F.date_sub(F.col("_run"), lookback_days))
+    return tagged.where(F.col(folder_col).between(start, F.col("_run"))).select(*cols)
+
+
 def mirror_partitions(spark: SparkSession, source: DataFrame, target: str,
                       column: str = "date", latest: int | None = None) -> list[dt.date]:
     """Copy into ``target`` only the source partitions it lacks; returns the dates copied.
