@@ -42,10 +42,10 @@ def latest_date(df: DataFrame, column: str = "date") -> dt.date | None:
 
 
 def default_as_of(df: DataFrame, column: str = "date") -> dt.date:
-    """The day after the latest date: the default reference day of a run."""
+    """The day after the latest date: the default as-of day of a run."""
     last = latest_date(df, column)
     if last is None:
-        raise ValueError("cannot derive a reference day from an empty table")
+        raise ValueError("cannot derive a as-of day from an empty table")
     return last + dt.timedelta(days=1)
 
 

@@ -2,7 +2,7 @@
 
 A job takes a lake root (the folder holding ``fills.parquet``,
 ``candles.parquet`` and so on), resolves defaults that depend on the data
-(the reference day, a busy market) to literal values first, so the filters
+(the as-of day, a busy market) to literal values first, so the filters
 that use them reach the Parquet scan as pruning predicates, then runs
 operators.  Jobs that maintain a table write it to a fresh folder of their
 own run and return it read back.
@@ -73,7 +73,7 @@ STAGE_FILL_COLUMNS_SQL = """trade_id, tx_hash, address AS trader, coin, base_sym
          date AS partition_date"""
 
 #: DuckDB text of the staged fills of venue 'core' over the trailing 30 days
-#: (the reference day is the day after the latest folder date).
+#: (the as-of day is the day after the latest folder date).
 STAGED_FILLS_SQL = f"""
 params AS (SELECT CAST(max(date) + INTERVAL 1 DAY AS DATE) AS as_of FROM fills),
 staged AS (
