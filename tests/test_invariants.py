@@ -14,13 +14,14 @@ from tidemark.plans import traders as trader_jobs
 from tidemark.sources.lake import read_lake
 
 
-@pytest.mark.parametrize("rows", [0, 1, 7, 99, 100, 101, 257, 1000])
-def test_distributed_ntile_equals_window_ntile(spark, rows):
+@pytest.mark.parametrize("rows,per_range", [(0, 5), (1, 5), (7, 2), (99, 10), (100, 7),
+                                            (101, 1000), (257, 16), (1000, 37)])
+def test_distributed_ntile_equals_window_ntile(spark, rows, per_range):
     rnd = random.Random(rows)
     # Made-up volumes with many ties, so the order relies on the trader tie-break.
     data = [(f"t{i:05d}", float(rnd.choice([0, 1, 2, 5, 5, 5, 10, rnd.random()]))) for i in range(rows)]
     df = spark.createDataFrame(data, "trader string, lifetime_volume_usd double").repartition(5)
-    got = traders.volume_percentile(df).select("trader", "volume_percentile")
+    got = traders.volume_percentile(df, rows_per_range=per_range).select("trader", "volume_percentile")
     expect = df.select("trader", F.ntile(100).over(
         Window.orderBy("lifetime_volume_usd", "trader")).cast("long").alias("volume_percentile"))
     assert_same_rows(got.collect(), expect.collect())

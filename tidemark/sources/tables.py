@@ -202,26 +202,30 @@ def replay_loads(staged: DataFrame, keys: Sequence[str] = ("trade_id", "trader")
     days, a key keeps its rows from the folders inside the window of the
     last run that reached it: the latest run dated at most L days after the
     key's newest folder.  The first run sees only the first folder either
-    way.  The per-folder tables have one row per date, so they are broadcast.
+    way.  The per-folder tables have one row per date, so they are broadcast;
+    per-key facts come from an aggregation joined back, so a key with a huge
+    group of copies is combined map-side and split by adaptive skew handling
+    rather than sorted in one task.
     """
     cols = staged.columns
     dates = folder_dates(staged, folder_col)
     if not dates:
         return staged
-    by_key = Window.partitionBy(*keys)
     if lookback_days is None:
         folder_max = staged.groupBy(folder_col).agg(F.max(time_col).alias("_newest"))
         before = Window.orderBy(folder_col).rowsBetween(Window.unboundedPreceding, -1)
         marks = folder_max.select(folder_col, F.max("_newest").over(before).alias("_mark"))
         rows = staged.join(F.broadcast(marks), folder_col)
         loaded = rows.where(F.col("_mark").isNull() | (F.col(time_col) > F.col("_mark")))
-        kept = loaded.withColumn("_last", F.max(folder_col).over(by_key))
+        last = loaded.groupBy(*keys).agg(F.max(folder_col).alias("_last"))
+        kept = loaded.join(last, list(keys))
         return kept.where(F.col(folder_col) == F.col("_last")).select(*cols)
     last_run = {d: max(r for r in dates if r <= d + dt.timedelta(days=lookback_days))
                 for d in dates}
     runs = staged.sparkSession.createDataFrame(list(last_run.items()), "_newest date, _run date")
-    newest = staged.withColumn("_newest", F.max(folder_col).over(by_key))
-    tagged = newest.join(F.broadcast(runs), "_newest")
+    newest = staged.groupBy(*keys).agg(F.max(folder_col).alias("_newest"))
+    reach = newest.join(F.broadcast(runs), "_newest")
+    tagged = staged.join(reach, list(keys))
     start = F.when(F.col("_run") == F.lit(dates[0]), F.col("_run")).otherwise(
         F.date_sub(F.col("_run"), lookback_days))
     return tagged.where(F.col(folder_col).between(start, F.col("_run"))).select(*cols)
