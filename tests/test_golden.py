@@ -200,3 +200,23 @@ def test_resample_out_of_order(g4):
                                    float(r.volume), r.trade_count)
            for r in candles.resample_candles(g4, 60).collect()}
     assert got == {0: (10, 13, 9, 9.5, 3, 3), 1: (9.5, 10, 9.5, 10, 4, 3)}
+
+
+def test_retention_by_joins_equals_the_window_plan(g1):
+    staged, daily = g1
+    joined = traders.cohort_retention_from_tables(daily, traders.trader_cohorts(staged))
+    assert [tuple(r) for r in joined.collect()] == [tuple(r) for r in traders.cohort_retention(daily).collect()]
+
+
+def test_share_of_a_distinct_count_is_refused(g1):
+    _, daily = g1
+    with pytest.raises(ValueError):
+        metrics.percent_of_total(daily, "base_symbol", "trader", "unique_traders")
+
+
+def test_views_under_dashboard_names(spark, g1):
+    from tidemark.sources.tables import register_views
+
+    _, daily = g1
+    assert register_views({"trader_daily": daily}) == ["fills_daily"]
+    assert spark.sql("SELECT count(*) FROM fills_daily").first()[0] == 8

@@ -47,3 +47,12 @@ def test_shuffle_partitions_do_not_change_results(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert_same_rows(base, other, rel=1e-9)
+
+
+def test_retention_by_joins_equals_window_plan_on_a_lake(spark, sf001):
+    from tidemark.plans.common import staged
+
+    rows = staged(spark, sf001)
+    daily = traders.trader_daily(rows)
+    joined = traders.cohort_retention_from_tables(daily, traders.trader_cohorts(rows))
+    assert_same_rows(joined.collect(), traders.cohort_retention(daily).collect(), rel=1e-12)

@@ -167,12 +167,19 @@ def kpi_comparison(daily: DataFrame, end: dt.date, days: int = 30) -> DataFrame:
                            F.try_divide(F.col("current") - F.col("previous"), F.col("previous")))
 
 
+#: Measures whose share of a total means nothing (distinct counts, means and ratios).
+NON_ADDITIVE = frozenset({"unique_traders", "avg_trade_size", "taker_ratio", "avg_active_days",
+                          "avg_retention_rate"})
+
+
 def percent_of_total(df: DataFrame, dim: str, measure: str, total_name: str) -> DataFrame:
     """Each group's share of the ungrouped sum of ``measure``.
 
     The grouped table has one row per value of ``dim``, so the total is a
-    window over those rows alone.
+    window over those rows alone.  Non-additive measures are refused.
     """
+    if measure in NON_ADDITIVE or total_name in NON_ADDITIVE:
+        raise ValueError(f"{total_name} is not additive; a share of its total is meaningless")
     grouped = df.groupBy(dim).agg(F.sum(measure).alias(total_name))
     whole = Window.partitionBy(F.lit(1))
     return grouped.withColumn("percent_of_total",

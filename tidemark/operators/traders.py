@@ -204,3 +204,42 @@ def pnl_distribution(daily: DataFrame) -> DataFrame:
         F.min("total_pnl").alias("min_pnl"),
         F.max("total_pnl").alias("max_pnl"),
     ).orderBy(F.col("avg_pnl").desc_nulls_last(), "pnl_bucket")
+
+
+def attach_cohort(daily: DataFrame, cohorts: DataFrame) -> DataFrame:
+    """Daily rows with each trader's cohort week and first trade day (cohorts: one row per trader)."""
+    return daily.join(cohorts.select("trader", "cohort_week", "first_trade_date"), "trader")
+
+
+def cohort_sizes(cohorts: DataFrame) -> DataFrame:
+    """Distinct traders per cohort week; one row per week, so it is small."""
+    return cohorts.groupBy("cohort_week").agg(F.count_distinct("trader").alias("cohort_size"))
+
+
+def cohort_activity(cohorts: DataFrame, weeks: DataFrame) -> DataFrame:
+    """Retained traders per (cohort week, active week) from stored cohorts and active weeks."""
+    joined = weeks.join(cohorts.select("trader", "cohort_week"), "trader").where(
+        F.col("active_week") >= F.col("cohort_week"))
+    return joined.groupBy("cohort_week", "active_week").agg(
+        F.count_distinct("trader").alias("retained_traders"))
+
+
+def attach_cohort_size(cells: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Add the fixed cohort size and the retention rate to each cohort-week cell.
+
+    The size table has one row per cohort week, bounded by the calendar, so
+    it is broadcast.
+    """
+    out = cells.join(F.broadcast(sizes), "cohort_week")
+    return out.select(
+        "cohort_week", "active_week",
+        weeks_between("cohort_week", "active_week").alias("weeks_since_first_trade"),
+        "retained_traders", "cohort_size",
+        safe_ratio("retained_traders", "cohort_size").alias("retention_rate"),
+    ).orderBy("cohort_week", "active_week")
+
+
+def cohort_retention_from_tables(daily: DataFrame, cohorts: DataFrame) -> DataFrame:
+    """Cohort retention from stored daily and cohort tables, by joins instead of a window."""
+    cells = cohort_activity(cohorts, active_weeks(daily))
+    return attach_cohort_size(cells, cohort_sizes(cohorts))

@@ -251,3 +251,18 @@ def mirror_partitions(spark: SparkSession, source: DataFrame, target: str,
         rows = source.where(F.col(column).isin(missing))
         write_table(rows, target, [column], mode="append")
     return missing
+
+
+#: Names under which the dashboard reads the model tables.
+DASHBOARD_VIEWS = {"fills_daily": "trader_daily", "trader_summary": "trader_summary",
+                   "cohort_retention": "cohort_retention"}
+
+
+def register_views(tables: dict[str, DataFrame], names: dict[str, str] = DASHBOARD_VIEWS) -> list[str]:
+    """Expose model tables as temporary views under the dashboard's names, without copying."""
+    made = []
+    for view, table in names.items():
+        if table in tables:
+            tables[table].createOrReplaceTempView(view)
+            made.append(view)
+    return made
