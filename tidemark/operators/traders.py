@@ -139,10 +139,12 @@ def trader_summary(daily: DataFrame) -> DataFrame:
 
     The cohort comes from the same aggregation (its first trade day is the
     least daily ``trade_date``), so no join back to the cohort table is needed.
+    Active days are the size of the trader's set of days, bounded by the
+    calendar, which keeps the whole summary to one shuffle by trader.
     """
     totals = daily.groupBy("trader").agg(
         F.min("trade_date").alias("first_trade_date"),
-        F.count_distinct("trade_date").alias("active_days"),
+        F.size(F.collect_set("trade_date")).cast("long").alias("active_days"),
         F.sum("trade_count").alias("total_trades"),
         F.sum("volume_usd").alias("lifetime_volume_usd"),
         F.sum("realized_pnl").alias("lifetime_pnl"),
@@ -167,15 +169,17 @@ def active_weeks(daily: DataFrame) -> DataFrame:
 def cohort_retention(daily: DataFrame) -> DataFrame:
     """Share of each first-trade-week cohort active in each later week.
 
-    A trader's cohort is the least of its active weeks, taken with a window
-    over the (trader, week) pairs, so activity never has to be joined back to
-    a cohort table.  The cohort size is the week-0 count, which is every
-    trader of the cohort.  Weeks with nobody active have no row.
+    Each trader's set of active Mondays is gathered in one aggregation (a set
+    bounded by the calendar, combined inside each task, so a trader holding a
+    large share of the fills never lands whole in one task); the cohort is the
+    least of them.  Exploding the sets gives one row per (cohort, active week,
+    trader), counted per cell.  The cohort size is the week-0 count, which is
+    every trader of the cohort.  Weeks with nobody active have no row.
     """
-    weeks = active_weeks(daily)
-    by_trader = Window.partitionBy("trader")
-    tagged = weeks.withColumn("cohort_week", F.min("active_week").over(by_trader))
-    cells = tagged.groupBy("cohort_week", "active_week").agg(
+    weeks = daily.groupBy("trader").agg(F.collect_set(week_start("trade_date")).alias("_weeks"))
+    pairs = weeks.select(F.array_min("_weeks").alias("cohort_week"),
+                         F.explode("_weeks").alias("active_week"))
+    cells = pairs.groupBy("cohort_week", "active_week").agg(
         F.count(F.lit(1)).alias("retained_traders"))
     by_cohort = Window.partitionBy("cohort_week")
     size = F.max(F.when(F.col("active_week") == F.col("cohort_week"),
