@@ -274,3 +274,17 @@ def approx_volume_percentile_bounds(staged: DataFrame, accuracy: int = 10_000) -
         F.count(F.lit(1)).alias("traders"))
     return cuts.select(F.posexplode("cuts").alias("i", "cut_volume"), "traders").select(
         (F.col("i") + 1).cast("long").alias("p"), "cut_volume", "traders")
+
+
+def taker_share_by_volume_tier(daily: DataFrame, summary: DataFrame) -> DataFrame:
+    """Per trade day and volume tier: fills and the share of them taken (crossed) by the tier.
+
+    The tier table has one row per trader, joined to the daily rows on trader.
+    """
+    tiers = summary.select("trader", volume_tier(F.col("volume_percentile")).alias("volume_tier"))
+    rows = daily.join(tiers, "trader")
+    out = rows.groupBy("trade_date", "volume_tier").agg(
+        F.sum("trade_count").alias("fills"),
+        F.sum("taker_fills").alias("taker_fills"),
+        F.sum("maker_fills").alias("maker_fills"))
+    return out.withColumn("taker_share", safe_ratio("taker_fills", F.col("taker_fills") + F.col("maker_fills")))

@@ -140,3 +140,20 @@ def book_quality(book: DataFrame, max_levels: int = MAX_LEVELS) -> DataFrame:
     return out.select("dex", "date", "file_name", "snapshots",
                       (F.col("snapshots") - F.col("_blocks")).alias("repeated"),
                       "empty_bids", "empty_asks", "crossed", "unordered", "too_deep")
+
+
+def book_imbalance_daily(book: DataFrame, bps: float = 10.0) -> DataFrame:
+    """Per venue, day and coin: mean near-touch imbalance (bid − ask) / (bid + ask) depth.
+
+    Depth is the notional within ``bps`` of mid on each side; snapshots with
+    an empty side or no depth near the touch are left out of the mean and
+    counted in ``snapshots`` only.  Positive values mean more resting bids.
+    """
+    arrays = _with_level_arrays(book, "dex", "date", coin_from_file("file_name").alias("coin"))
+    bid_depth, ask_depth = _depths(bps / 10_000.0)
+    per_row = arrays.select("dex", "date", "coin", bid_depth.alias("_bid"), ask_depth.alias("_ask"))
+    imbalance = F.try_divide(F.col("_bid") - F.col("_ask"), F.col("_bid") + F.col("_ask"))
+    return per_row.groupBy("dex", "date", "coin").agg(
+        F.count(F.lit(1)).alias("snapshots"),
+        F.count(imbalance).alias("measured"),
+        F.avg(imbalance).alias("avg_imbalance"))

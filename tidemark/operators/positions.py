@@ -118,3 +118,21 @@ def snapshot_file_times(snapshots: DataFrame) -> DataFrame:
         "date", "file_name", "snapshot_ms",
         F.timestamp_millis("snapshot_ms").alias("snapshot_at"), "rows", "positions",
         (order == last).alias("is_last"))
+
+
+def funding_by_market(staged: DataFrame) -> DataFrame:
+    """Per day and market: cumulative funding PnL carried by open long and short positions.
+
+    Snapshots report each position's cumulative funding; summing them over the
+    latest capture of each position shows which side of a market has been
+    paying to hold it.
+    """
+    long = F.col("size") > 0
+    short = F.col("size") < 0
+    return staged.groupBy("snapshot_date", "market").agg(
+        F.count(F.lit(1)).alias("positions"),
+        F.count_if(long).alias("long_positions"),
+        F.count_if(short).alias("short_positions"),
+        F.coalesce(F.sum(F.when(long, F.col("funding_pnl"))), F.lit(0.0)).alias("long_funding_pnl"),
+        F.coalesce(F.sum(F.when(short, F.col("funding_pnl"))), F.lit(0.0)).alias("short_funding_pnl"),
+        F.sum("funding_pnl").alias("net_funding_pnl"))

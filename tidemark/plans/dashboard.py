@@ -253,3 +253,20 @@ GROUP BY weeks_since_first_trade ORDER BY weeks_since_first_trade"""
 EXACT_DAILY_ACTIVE_TRADERS_SQL = f"""WITH {STAGED_FILLS_SQL}
 SELECT trade_date, base_symbol, count(DISTINCT trader) AS approx_traders
 FROM staged GROUP BY trade_date, base_symbol"""
+
+
+def taker_share_by_volume_tier(spark: SparkSession, root: str, dex: str = "core",
+                               as_of: DateLike | None = None) -> DataFrame:
+    """Daily taker share of fills per volume tier."""
+    daily = _daily(spark, root, dex, as_of)
+    return ops.taker_share_by_volume_tier(daily, trader_summary(daily))
+
+
+#: Daily taker share per volume tier.
+TAKER_SHARE_BY_VOLUME_TIER_SQL = f"""WITH {TRADER_SUMMARY_CTE_SQL},
+tiers AS (SELECT trader, {_VOLUME_TIER_SQL} FROM ranked)
+SELECT trade_date, volume_tier, CAST(sum(trade_count) AS BIGINT) AS fills,
+       CAST(sum(taker_fills) AS BIGINT) AS taker_fills, CAST(sum(maker_fills) AS BIGINT) AS maker_fills,
+       CASE WHEN sum(taker_fills) + sum(maker_fills) = 0 THEN NULL
+            ELSE sum(taker_fills) / (sum(taker_fills) + sum(maker_fills)) END AS taker_share
+FROM daily JOIN tiers USING (trader) GROUP BY trade_date, volume_tier"""

@@ -238,3 +238,20 @@ FROM order_books, pick, lim
 WHERE order_books.dex = pick.dex AND regexp_replace(file_name, '\\.parquet$', '') = pick.coin
   AND block_time_ms BETWEEN s AND s + 2 * 86400000 - 1
 ORDER BY block_time_ms"""
+
+
+def book_imbalance_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Mean near-touch depth imbalance per venue, day and coin."""
+    return book_ops.book_imbalance_daily(_book(spark, root), 10.0)
+
+
+#: Mean 10-bps depth imbalance per venue, day and coin.
+BOOK_IMBALANCE_DAILY_SQL = f"""
+WITH d AS ({_DEPTH})
+SELECT dex, date, coin, count(*) AS snapshots,
+       count(CASE WHEN bid_10bps_usd + ask_10bps_usd <> 0
+                  THEN 1 END) AS measured,
+       avg(CASE WHEN bid_10bps_usd + ask_10bps_usd <> 0
+                THEN (bid_10bps_usd - ask_10bps_usd) / (bid_10bps_usd + ask_10bps_usd) END)
+         AS avg_imbalance
+FROM d GROUP BY dex, date, coin"""

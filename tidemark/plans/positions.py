@@ -191,3 +191,19 @@ lastf AS (SELECT date, arg_max(file_name, (snapshot_ms IS NOT NULL, coalesce(sna
 SELECT f.date, file_name, snapshot_ms, make_timestamp(snapshot_ms * 1000) AS snapshot_at, rows,
        positions, file_name = lf AS is_last
 FROM f JOIN lastf ON f.date = lastf.date"""
+
+
+def funding_by_market(spark: SparkSession, root: str, as_of: DateLike | None = None) -> DataFrame:
+    """Funding carried by open long and short positions per day and market."""
+    return ops.funding_by_market(_staged(spark, root, as_of))
+
+
+#: Cumulative funding of open positions per day and market.
+FUNDING_BY_MARKET_SQL = f"""WITH {STAGED_POSITIONS_CTE_SQL}
+SELECT snapshot_date, market, count(*) AS positions,
+       count(*) FILTER (WHERE size > 0) AS long_positions,
+       count(*) FILTER (WHERE size < 0) AS short_positions,
+       coalesce(sum(funding_pnl) FILTER (WHERE size > 0), 0.0) AS long_funding_pnl,
+       coalesce(sum(funding_pnl) FILTER (WHERE size < 0), 0.0) AS short_funding_pnl,
+       sum(funding_pnl) AS net_funding_pnl
+FROM staged_positions GROUP BY snapshot_date, market"""
