@@ -87,6 +87,18 @@ def test_upsert_moves_a_key_and_removes_the_emptied_partition(spark, scratch):
     assert not os.path.exists(f"{target}/p=2024-01-01")
 
 
+def test_upsert_follows_a_schema_change(spark, scratch):
+    target = f"{scratch}/table"
+    old = spark.createDataFrame([(1, "x", D(2024, 1, 1)), (2, "y", D(2024, 1, 2))],
+                                "k long, gone string, p date")
+    upsert(spark, target, old, ["k"], "p")
+    new = spark.createDataFrame([(2, 2.5, D(2024, 1, 2))], "k long, extra double, p date")
+    upsert(spark, target, new, ["k"], "p")
+    got = spark.read.parquet(target)
+    assert "gone" not in got.columns
+    assert sorted((r.k, r.extra) for r in got.collect()) == [(1, None), (2, 2.5)]
+
+
 def test_upsert_keeps_latest_partition_per_key_when_asked(spark, scratch):
     target = f"{scratch}/table"
     batch = spark.createDataFrame([(1, "x", 1.0, D(2024, 1, 1)), (1, "x", 2.0, D(2024, 1, 2)),
