@@ -143,6 +143,8 @@ def upsert(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str]
         if _as_text(value) not in kept:
             folder, fs = _hadoop_path(spark, _partition_folder(path, partition_col, value))
             fs.delete(folder, True)
+    own_staging, fs = _hadoop_path(spark, staging)
+    fs.delete(own_staging, True)
     return rows
 
 
