@@ -26,6 +26,13 @@ def _daily(spark: SparkSession, root: str, dex: str, as_of: DateLike | None) ->
     return trader_daily(staged(spark, root, dex, as_of))
 
 
+def _daily_and_end(spark: SparkSession, root: str, dex: str,
+                   as_of: DateLike | None) -> tuple[DataFrame, object]:
+    """Daily rows and the dashboard range's end, found without aggregating twice."""
+    rows = staged(spark, root, dex, as_of)
+    return trader_daily(rows), ops.range_end_of_fills(rows)
+
+
 def fill_metrics(spark: SparkSession, root: str, dex: str = "core",
                  as_of: DateLike | None = None) -> DataFrame:
     return ops.fill_metrics(_daily(spark, root, dex, as_of))
@@ -48,62 +55,62 @@ def trader_tiers(spark: SparkSession, root: str, dex: str = "core",
 
 def metric_series(spark: SparkSession, root: str, dex: str = "core",
                   as_of: DateLike | None = None, days: int = 30) -> DataFrame:
-    daily = _daily(spark, root, dex, as_of)
-    return ops.metric_series(daily, ops.range_end(daily), days)
+    daily, end = _daily_and_end(spark, root, dex, as_of)
+    return ops.metric_series(daily, end, days)
 
 
 def kpi_comparison(spark: SparkSession, root: str, dex: str = "core",
                    as_of: DateLike | None = None, days: int = 30) -> DataFrame:
-    daily = _daily(spark, root, dex, as_of)
-    return ops.kpi_comparison(daily, ops.range_end(daily), days)
+    daily, end = _daily_and_end(spark, root, dex, as_of)
+    return ops.kpi_comparison(daily, end, days)
 
 
 def volume_share_by_symbol(spark: SparkSession, root: str, dex: str = "core",
                            as_of: DateLike | None = None, days: int = 30) -> DataFrame:
-    daily = _daily(spark, root, dex, as_of)
-    return ops.volume_share_by_symbol(daily, ops.range_end(daily), days)
+    daily, end = _daily_and_end(spark, root, dex, as_of)
+    return ops.volume_share_by_symbol(daily, end, days)
 
 
 def top_coin_series(spark: SparkSession, root: str, dex: str = "core",
                     as_of: DateLike | None = None, days: int = 30) -> DataFrame:
-    daily = _daily(spark, root, dex, as_of)
-    return ops.top_coin_series(daily, ops.range_end(daily), days)
+    daily, end = _daily_and_end(spark, root, dex, as_of)
+    return ops.top_coin_series(daily, end, days)
 
 
 def coin_leaderboard(spark: SparkSession, root: str, dex: str = "core",
                      as_of: DateLike | None = None, days: int = 30) -> DataFrame:
-    daily = _daily(spark, root, dex, as_of)
-    return ops.coin_leaderboard(daily, ops.range_end(daily), days)
+    daily, end = _daily_and_end(spark, root, dex, as_of)
+    return ops.coin_leaderboard(daily, end, days)
 
 
 def daily_pnl(spark: SparkSession, root: str, dex: str = "core",
               as_of: DateLike | None = None, days: int = 30) -> DataFrame:
-    daily = _daily(spark, root, dex, as_of)
-    return ops.daily_pnl(daily, ops.range_end(daily), days)
+    daily, end = _daily_and_end(spark, root, dex, as_of)
+    return ops.daily_pnl(daily, end, days)
 
 
 def daily_active_traders(spark: SparkSession, root: str, dex: str = "core",
                          as_of: DateLike | None = None, days: int = 30) -> DataFrame:
-    daily = _daily(spark, root, dex, as_of)
-    return ops.daily_active_traders(daily, ops.range_end(daily), days)
+    daily, end = _daily_and_end(spark, root, dex, as_of)
+    return ops.daily_active_traders(daily, end, days)
 
 
 def traders_by_volume_tier(spark: SparkSession, root: str, dex: str = "core",
                            as_of: DateLike | None = None, days: int = 30) -> DataFrame:
-    daily = _daily(spark, root, dex, as_of)
-    return ops.traders_by_volume_tier(trader_summary(daily), ops.range_end(daily), days)
+    daily, end = _daily_and_end(spark, root, dex, as_of)
+    return ops.traders_by_volume_tier(trader_summary(daily), end, days)
 
 
 def traders_by_pnl_cohort(spark: SparkSession, root: str, dex: str = "core",
                           as_of: DateLike | None = None, days: int = 30) -> DataFrame:
-    daily = _daily(spark, root, dex, as_of)
-    return ops.traders_by_pnl_cohort(trader_summary(daily), ops.range_end(daily), days)
+    daily, end = _daily_and_end(spark, root, dex, as_of)
+    return ops.traders_by_pnl_cohort(trader_summary(daily), end, days)
 
 
 def retention_curve(spark: SparkSession, root: str, dex: str = "core",
                     as_of: DateLike | None = None, days: int = 30) -> DataFrame:
-    daily = _daily(spark, root, dex, as_of)
-    return ops.retention_curve(cohort_retention(daily), ops.range_end(daily), days)
+    daily, end = _daily_and_end(spark, root, dex, as_of)
+    return ops.retention_curve(cohort_retention(daily), end, days)
 
 
 def approx_daily_active_traders(spark: SparkSession, root: str, dex: str = "core",
