@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from builders import G1_TRADES, frame
 from tidemark.operators import orderbook, staging
+from tidemark.sources.lake import scan_day, scan_venues
 from tidemark.sources.layout import lake_path, read_raw, read_raw_venues
 
 D = dt.date
@@ -70,3 +71,16 @@ def test_venues_union_and_missing_days(spark, scratch):
     assert both.count() == 2 * (len(G1_TRADES) - 2)
     assert both.where(F.col("date") == D(2024, 1, 8)).count() == 0
     assert {r.dex for r in both.select("dex").distinct().collect()} == {"core", "alt"}
+
+
+def test_scan_day_and_venue_folders(spark, scratch):
+    fills = frame(spark, "fills", G1_TRADES)
+    paths = {}
+    for dex in ("core", "alt"):
+        paths[dex] = f"{scratch}/{dex}"
+        fills.drop("dex").write.partitionBy("date").parquet(paths[dex])
+    one_day = scan_day(spark, paths["core"], "fills", D(2024, 1, 1))
+    assert one_day.count() == 4
+    both = scan_venues(spark, paths, "fills")
+    assert both.count() == 2 * len(G1_TRADES)
+    assert {r.dex for r in both.select("dex").distinct().collect()} == {"core", "alt"}
