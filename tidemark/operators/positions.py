@@ -120,6 +120,24 @@ def snapshot_file_times(snapshots: DataFrame) -> DataFrame:
         (order == last).alias("is_last"))
 
 
+def oi_concentration(staged: DataFrame) -> DataFrame:
+    """Per day and market: how concentrated open interest is among positions.
+
+    ``hhi`` is the Herfindahl index of the positions' shares of gross open
+    interest (sum of squared shares, 1 = one position holds everything) and
+    ``effective_positions`` its inverse.  Both come from two sums per group,
+    so no ranking of a market's positions is needed.
+    """
+    absn = magnitude("notional")
+    out = staged.groupBy("snapshot_date", "market").agg(
+        F.count(F.lit(1)).alias("positions"),
+        F.sum(absn).alias("gross_oi_usd"),
+        F.sum(absn * absn).alias("_squares"))
+    hhi = F.try_divide(F.col("_squares"), F.col("gross_oi_usd") * F.col("gross_oi_usd"))
+    return out.select("snapshot_date", "market", "positions", "gross_oi_usd", hhi.alias("hhi"),
+                      F.try_divide(F.lit(1.0), hhi).alias("effective_positions"))
+
+
 def funding_by_market(staged: DataFrame) -> DataFrame:
     """Per day and market: cumulative funding PnL carried by open long and short positions.
 

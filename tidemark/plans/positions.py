@@ -198,6 +198,23 @@ def funding_by_market(spark: SparkSession, root: str, as_of: DateLike | None = N
     return ops.funding_by_market(_staged(spark, root, as_of))
 
 
+def oi_concentration(spark: SparkSession, root: str, as_of: DateLike | None = None) -> DataFrame:
+    """Herfindahl concentration of open interest per day and market."""
+    return ops.oi_concentration(_staged(spark, root, as_of))
+
+
+#: Herfindahl index of open interest per day and market.
+OI_CONCENTRATION_SQL = f"""WITH {STAGED_POSITIONS_CTE_SQL},
+g AS (SELECT snapshot_date, market, count(*) AS positions, sum(abs(notional)) AS gross_oi_usd,
+             sum(abs(notional) * abs(notional)) AS squares
+      FROM staged_positions GROUP BY snapshot_date, market)
+SELECT snapshot_date, market, positions, gross_oi_usd,
+       CASE WHEN gross_oi_usd = 0 THEN NULL ELSE squares / (gross_oi_usd * gross_oi_usd) END AS hhi,
+       CASE WHEN gross_oi_usd = 0 OR squares = 0 THEN NULL
+            ELSE (gross_oi_usd * gross_oi_usd) / squares END AS effective_positions
+FROM g"""
+
+
 #: Cumulative funding of open positions per day and market.
 FUNDING_BY_MARKET_SQL = f"""WITH {STAGED_POSITIONS_CTE_SQL}
 SELECT snapshot_date, market, count(*) AS positions,
