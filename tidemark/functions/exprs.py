@@ -132,13 +132,12 @@ def sum_levels(levels: Column | str, keep=None) -> Column:
 
 
 def strictly_monotone(levels: Column | str, descending: bool) -> Column:
-    """True when the level prices are strictly ordered (vacuously for 0 or 1 level)."""
-    pxs = F.transform(_col(levels).getField("px"), to_double)
-    n = F.size(pxs)
-    steps = F.sequence(F.lit(2), F.greatest(n, F.lit(2)))
+    """True when the level prices are strictly ordered (vacuously for 0 or 1 level).
 
-    def broken(i):
-        cur, prev = F.element_at(pxs, i), F.element_at(pxs, i - 1)
-        return cur >= prev if descending else cur <= prev
-
-    return F.when(n < 2, F.lit(True)).otherwise(~F.exists(steps, broken))
+    The prices, cast element-wise to double, must equal their own sorted
+    distinct values: a repeated price makes the distinct list shorter, so it
+    counts as out of order too.  Only built-in array functions are used.
+    """
+    pxs = _col(levels).getField("px").cast("array<double>")
+    ordered = F.array_sort(F.array_distinct(pxs))
+    return pxs == (F.reverse(ordered) if descending else ordered)
