@@ -71,3 +71,33 @@ def test_minute_bars_are_final_once_the_watermark_passes(spark, sf001, lake):
     got = spark.read.parquet(lake["out"]).where(F.col("dex") != "~close")
     expect = candles.resample_candles(raw, 60)
     assert_same_rows(got.select(*expect.columns).collect(), expect.collect())
+
+
+def test_top_of_book_stream_over_the_raw_layout(spark, scratch, lake):
+    import glob
+    import os
+    from decimal import Decimal
+
+    from tidemark.sources.layout import lake_path, read_raw, read_raw_stream
+
+    def place(day, coin, t):
+        rows = spark.createDataFrame(
+            [(t, Decimal(t), [{"px": "99", "sz": "1", "n": 1}], [{"px": "101", "sz": "1", "n": 1}])],
+            "block_time_ms long, block_number decimal(20,0), "
+            "bids array<struct<px:string,sz:string,n:bigint>>, asks array<struct<px:string,sz:string,n:bigint>>")
+        tmp = f"{scratch}/tmp-{day}-{coin}"
+        rows.coalesce(1).write.parquet(tmp)
+        folder = f"{lake_path(scratch, 'order_books', 'core')}/date={day}"
+        os.makedirs(folder, exist_ok=True)
+        os.rename(glob.glob(f"{tmp}/*.parquet")[0], f"{folder}/{coin}.parquet")
+
+    place("2024-01-01", "AAA%2FUSD", 1)
+    jobs.stream_top_of_book(spark, read_raw_stream(spark, scratch, "order_books", "core"),
+                            lake["out"], lake["ck"])
+    place("2024-01-02", "BBB", 2)
+    jobs.stream_top_of_book(spark, read_raw_stream(spark, scratch, "order_books", "core"),
+                            lake["out"], lake["ck"])
+    got = spark.read.parquet(lake["out"])
+    expect = orderbook.top_of_book(read_raw(spark, scratch, "order_books", "core"))
+    assert_same_rows(got.select(*expect.columns).collect(), expect.collect())
+    assert {r.coin for r in got.collect()} == {"AAA%2FUSD", "BBB"}

@@ -92,32 +92,46 @@ def scan_venues(spark: SparkSession, paths: Mapping[str, str], dataset: str) ->
     return out
 
 
-def scan_with_filename(spark: SparkSession, path: str, dataset: str) -> DataFrame:
-    """A dataset with each row's source file name in ``file_name``.
+def _without_file_name(dataset: str) -> StructType:
+    return StructType([f for f in declared_schema(dataset).fields if f.name != "file_name"])
 
-    Snapshot captures and order books carry meaning in their file names
-    (capture time, coin); the name comes from Spark's hidden ``_metadata``.
-    Spark reports names URL-encoded, so a stored ``%2F`` is decoded once to
-    give the name as it lies on storage.
+
+def with_stored_file_name(df: DataFrame, dataset: str) -> DataFrame:
+    """Add ``file_name`` from Spark's hidden ``_metadata``, as the name lies on storage.
+
+    Spark reports names URL-encoded, so a stored ``%2F`` is decoded once
+    (with ``+`` protected) to give the name exactly as stored.
     """
     cols = [c for c in declared_schema(dataset).fieldNames() if c != "file_name"]
-    fields = [f for f in declared_schema(dataset).fields if f.name != "file_name"]
-    df = spark.read.schema(StructType(fields)).parquet(path)
     stored = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
     return df.select(*cols, stored.alias("file_name"))
 
 
+def scan_with_filename(spark: SparkSession, path: str, dataset: str) -> DataFrame:
+    """A dataset with each row's source file name in ``file_name``.
+
+    Snapshot captures and order books carry meaning in their file names
+    (capture time, coin).
+    """
+    return with_stored_file_name(spark.read.schema(_without_file_name(dataset)).parquet(path), dataset)
+
+
 def scan_evolving(spark: SparkSession, path: str, dataset: str) -> DataFrame:
     """Old and new files together; late-added columns read as NULL in old files."""
     return read_table(spark, path, dataset)
 
 
-def read_stream(spark: SparkSession, path: str, dataset: str, files_per_batch: int | None = None):
+def read_stream(spark: SparkSession, path: str, dataset: str, files_per_batch: int | None = None,
+                file_names_from_storage: bool = False) -> DataFrame:
     """A dataset as a file stream with its declared schema.
 
     Files are taken oldest first; ``files_per_batch`` bounds each micro-batch.
+    With ``file_names_from_storage`` the ``file_name`` column comes from the
+    files' own names instead of the data.
     """
-    reader = spark.readStream.schema(declared_schema(dataset)).option("latestFirst", "false")
+    schema = _without_file_name(dataset) if file_names_from_storage else declared_schema(dataset)
+    reader = spark.readStream.schema(schema).option("latestFirst", "false")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
-    return reader.parquet(path)
+    df = reader.parquet(path)
+    return with_stored_file_name(df, dataset) if file_names_from_storage else df

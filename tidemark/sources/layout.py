@@ -18,7 +18,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.sources.lake import read_table, scan_with_filename
+from tidemark.sources.lake import read_stream, read_table, scan_with_filename
 
 #: Global fill folders by subset.
 GLOBAL_FILLS = {
@@ -84,3 +84,14 @@ def read_raw_venues(spark: SparkSession, root: str, dataset: str, dexes: Iterabl
     for frame in frames[1:]:
         out = out.unionByName(frame)
     return out
+
+
+def read_raw_stream(spark: SparkSession, root: str, dataset: str, dex: str | None = None,
+                    subset: str = "all", files_per_batch: int | None = None) -> DataFrame:
+    """One dataset of the raw lake as a file stream, in its exported table form."""
+    named = dataset in _NAMED_BY_FILE
+    df = read_stream(spark, lake_path(root, dataset, dex, subset), dataset, files_per_batch,
+                     file_names_from_storage=named)
+    if dataset == "order_books":
+        df = df.withColumn("dex", F.lit(dex))
+    return df

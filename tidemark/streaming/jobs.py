@@ -14,8 +14,10 @@ writes to a table:
 - top of book: a stateless projection appended through the exactly-once
   file sink.
 
-With ``available_now`` the job processes what is there and stops; run it
-again with the same checkpoint to continue where it left off.
+The source is a dataset folder or a streaming DataFrame (for example one
+from :func:`tidemark.sources.layout.read_raw_stream`).  With
+``available_now`` the job processes what is there and stops; run it again
+with the same checkpoint to continue where it left off.
 """
 
 from __future__ import annotations
@@ -32,6 +34,16 @@ from tidemark.sources.tables import upsert
 
 STAGED_KEYS = ("trade_id", "trader")
 
+Source = str | DataFrame
+
+
+def _stream(spark: SparkSession, source: Source, dataset: str,
+            files_per_batch: int | None) -> DataFrame:
+    """A folder read as a file stream, or a streaming DataFrame passed as it is."""
+    if isinstance(source, DataFrame):
+        return source
+    return read_stream(spark, source, dataset, files_per_batch)
+
 
 def _run(writer, available_now: bool, processing_time: str | None) -> StreamingQuery:
     if available_now:
@@ -41,7 +53,7 @@ def _run(writer, available_now: bool, processing_time: str | None) -> StreamingQ
     return writer.trigger(processingTime=processing_time or "1 minute").start()
 
 
-def stream_staged_fills(spark: SparkSession, source: str, target: str, checkpoint: str,
+def stream_staged_fills(spark: SparkSession, source: Source, target: str, checkpoint: str,
                         dex: str = "core", files_per_batch: int | None = None,
                         available_now: bool = True,
                         processing_time: str | None = None) -> StreamingQuery:
@@ -50,7 +62,7 @@ def stream_staged_fills(spark: SparkSession, source: str, target: str, checkpoin
     Within a batch a key keeps only the rows of its latest day folder, which
     is what upserting the folders one by one in date order would leave.
     """
-    staged = stage_fills(venue_perp_fills(read_stream(spark, source, "fills", files_per_batch), dex))
+    staged = stage_fills(venue_perp_fills(_stream(spark, source, "fills", files_per_batch), dex))
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
         upsert(batch.sparkSession, target, batch, STAGED_KEYS, "partition_date",
@@ -74,7 +86,7 @@ def daily_aggregates(staged: DataFrame) -> DataFrame:
         F.count_if(~F.col("crossed")).alias("maker_fills"))
 
 
-def stream_trader_daily(spark: SparkSession, source: str, target: str, checkpoint: str,
+def stream_trader_daily(spark: SparkSession, source: Source, target: str, checkpoint: str,
                         dex: str = "core", files_per_batch: int | None = None,
                         watermark_delay: str | None = None, available_now: bool = True,
                         processing_time: str | None = None) -> StreamingQuery:
@@ -86,7 +98,7 @@ def stream_trader_daily(spark: SparkSession, source: str, target: str, checkpoin
     every day stays open to late rows; with it, state older than the delay
     is dropped and later rows for those days are ignored.
     """
-    staged = stage_fills(venue_perp_fills(read_stream(spark, source, "fills", files_per_batch), dex))
+    staged = stage_fills(venue_perp_fills(_stream(spark, source, "fills", files_per_batch), dex))
     if watermark_delay is not None:
         staged = staged.withWatermark("timestamp", watermark_delay)
     totals = daily_aggregates(staged)
@@ -120,7 +132,7 @@ def minute_bars(candles: DataFrame, watermark_delay: str = "1 day", width: str =
         "volume", "volume_quote", "trade_count")
 
 
-def stream_candles_1m(spark: SparkSession, source: str, target: str, checkpoint: str,
+def stream_candles_1m(spark: SparkSession, source: Source, target: str, checkpoint: str,
                       watermark_delay: str = "1 day", files_per_batch: int | None = None,
                       available_now: bool = True,
                       processing_time: str | None = None) -> StreamingQuery:
@@ -129,17 +141,17 @@ def stream_candles_1m(spark: SparkSession, source: str, target: str, checkpoint:
     A candle stored in a later folder than its bar still counts as long as it
     arrives within ``watermark_delay`` of the newest candle seen.
     """
-    bars = minute_bars(read_stream(spark, source, "candles", files_per_batch), watermark_delay)
+    bars = minute_bars(_stream(spark, source, "candles", files_per_batch), watermark_delay)
     writer = (bars.writeStream.outputMode("append").format("parquet")
               .option("path", target).option("checkpointLocation", checkpoint))
     return _run(writer, available_now, processing_time)
 
 
-def stream_top_of_book(spark: SparkSession, source: str, target: str, checkpoint: str,
+def stream_top_of_book(spark: SparkSession, source: Source, target: str, checkpoint: str,
                        files_per_batch: int | None = None, available_now: bool = True,
                        processing_time: str | None = None) -> StreamingQuery:
     """Append best bid, best ask, spread and mid of every new snapshot to ``target``."""
-    out = top_of_book(read_stream(spark, source, "order_books", files_per_batch))
+    out = top_of_book(_stream(spark, source, "order_books", files_per_batch))
     writer = (out.writeStream.outputMode("append").format("parquet")
               .option("path", target).option("checkpointLocation", checkpoint))
     return _run(writer, available_now, processing_time)
