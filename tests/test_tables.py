@@ -87,6 +87,20 @@ def test_upsert_moves_a_key_and_removes_the_emptied_partition(spark, scratch):
     assert not os.path.exists(f"{target}/p=2024-01-01")
 
 
+def test_replaying_a_batch_gives_the_same_table(spark, scratch):
+    source = _lake(spark, scratch)
+    target = f"{scratch}/staged"
+    staged = stage_fills(source)
+    first = staged.where(F.col("date") <= D(2024, 1, 7))
+    later = staged.where(F.col("date") > D(2024, 1, 7))
+    upsert(spark, target, first, KEYS, "partition_date", last_partition_per_key=True)
+    upsert(spark, target, later, KEYS, "partition_date", last_partition_per_key=True)
+    once = sorted(map(tuple, spark.read.parquet(target).select(*staged.columns).collect()))
+    upsert(spark, target, later, KEYS, "partition_date", last_partition_per_key=True)
+    twice = sorted(map(tuple, spark.read.parquet(target).select(*staged.columns).collect()))
+    assert once == twice and len(once) == 12
+
+
 def test_upsert_follows_a_schema_change(spark, scratch):
     target = f"{scratch}/table"
     old = spark.createDataFrame([(1, "x", D(2024, 1, 1)), (2, "y", D(2024, 1, 2))],
