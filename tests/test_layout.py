@@ -84,3 +84,27 @@ def test_scan_day_and_venue_folders(spark, scratch):
     both = scan_venues(spark, paths, "fills")
     assert both.count() == 2 * len(G1_TRADES)
     assert {r.dex for r in both.select("dex").distinct().collect()} == {"core", "alt"}
+
+
+def test_jobs_run_on_the_raw_layout(spark, scratch):
+    from tidemark.plans import fills as fill_jobs
+    from tidemark.plans import markets
+    from tidemark.sources.lake import LAYOUT_CONF
+
+    fills = frame(spark, "fills", G1_TRADES)
+    fills.write.partitionBy("date").parquet(lake_path(scratch, "fills"))
+    levels = [{"px": "99", "sz": "1", "n": 1}]
+    book = spark.createDataFrame(
+        [(1, Decimal(1), levels, [{"px": "101", "sz": "1", "n": 1}])],
+        "block_time_ms long, block_number decimal(20,0), "
+        "bids array<struct<px:string,sz:string,n:bigint>>, asks array<struct<px:string,sz:string,n:bigint>>")
+    for dex in ("core", "kilo"):
+        _place(book, f"{lake_path(scratch, 'order_books', dex)}/date=2024-01-01", "AAA.parquet", scratch)
+    spark.conf.set(LAYOUT_CONF, "raw")
+    try:
+        volume = fill_jobs.volume_by_market(spark, scratch).collect()
+        tob = markets.top_of_book(spark, scratch).collect()
+    finally:
+        spark.conf.unset(LAYOUT_CONF)
+    assert sum(r.trades for r in volume) == len(G1_TRADES)
+    assert sorted((r.dex, r.coin, r.mid) for r in tob) == [("core", "AAA", 100.0), ("kilo", "AAA", 100.0)]

@@ -49,8 +49,18 @@ def read_table(spark: SparkSession, path: str, dataset: str,
     return spark.read.schema(schema or declared_schema(dataset)).parquet(path)
 
 
+#: Session setting choosing how a lake root is laid out: ``tables`` (one
+#: ``{dataset}.parquet`` per dataset, the default) or ``raw`` (the exchange's
+#: own ``global/...`` and ``by_dex/{dex}/...`` folders).
+LAYOUT_CONF = "tidemark.lake.layout"
+
+
 def read_lake(spark: SparkSession, root: str, dataset: str) -> DataFrame:
-    """Read a dataset from a lake root laid out as ``{root}/{dataset}.parquet``."""
+    """Read a dataset from a lake root, in the layout the session names."""
+    if (spark.conf.get(LAYOUT_CONF, None) or "tables") == "raw":
+        from tidemark.sources.layout import read_raw_lake
+
+        return read_raw_lake(spark, root, dataset)
     return read_table(spark, table_path(root, dataset), dataset)
 
 

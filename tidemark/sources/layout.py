@@ -95,3 +95,29 @@ def read_raw_stream(spark: SparkSession, root: str, dataset: str, dex: str | Non
     if dataset == "order_books":
         df = df.withColumn("dex", F.lit(dex))
     return df
+
+
+def venues_with(spark: SparkSession, root: str, dataset: str) -> list[str]:
+    """Venue folders under ``{root}/by_dex`` that hold ``dataset`` (a short directory listing)."""
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/by_dex")
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(base):
+        return []
+    found = []
+    for status in fs.listStatus(base):
+        dex = status.getPath().getName()
+        if status.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(lake_path(root, dataset, dex))):
+            found.append(dex)
+    return sorted(found)
+
+
+def read_raw_lake(spark: SparkSession, root: str, dataset: str) -> DataFrame:
+    """A whole dataset of the raw lake: the global folder, or every venue's for order books.
+
+    Fills, candles and snapshots are read from their global folders; order
+    books exist only per venue, so every venue folder holding them is read.
+    """
+    if dataset != "order_books":
+        return read_raw(spark, root, dataset)
+    return read_raw_venues(spark, root, dataset, venues_with(spark, root, dataset))
