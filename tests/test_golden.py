@@ -220,3 +220,25 @@ def test_views_under_dashboard_names(spark, g1):
     _, daily = g1
     assert register_views({"trader_daily": daily}) == ["fills_daily"]
     assert spark.sql("SELECT count(*) FROM fills_daily").first()[0] == 8
+
+
+def test_weekly_series_and_shares(g1):
+    _, daily = g1
+    weekly = {r.trade_date: (r.total_volume_usd, r.unique_traders) for r in metrics.metric_series(
+        daily, D(2024, 1, 23), days=30, grain="week").collect()}
+    assert weekly == {D(2024, 1, 1): (pytest.approx(1400.0), 2), D(2024, 1, 8): (pytest.approx(200.0), 2),
+                      D(2024, 1, 22): (pytest.approx(1000.0), 2)}
+    shares = metrics.volume_share_by_symbol(daily, D(2024, 1, 23)).collect()
+    assert sum(r.percent_of_total for r in shares) == pytest.approx(1.0)
+    assert {r.base_symbol: r.total_volume_usd for r in shares} == {"AAA": pytest.approx(1400.0),
+                                                                   "BBB": pytest.approx(1200.0)}
+
+
+def test_fill_subsets(spark):
+    from tidemark.operators.fills import fill_subset
+
+    df = frame(spark, "fills", G1_TRADES)
+    counts = {k: fill_subset(df, k).count() for k in ("spot", "liquidations", "adl", "builder", "twap")}
+    assert counts == {"spot": 0, "liquidations": 1, "adl": 0, "builder": 0, "twap": 0}
+    with pytest.raises(ValueError):
+        fill_subset(df, "everything")
