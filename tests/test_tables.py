@@ -101,6 +101,16 @@ def test_replaying_a_batch_gives_the_same_table(spark, scratch):
     assert once == twice and len(once) == 12
 
 
+def test_bounded_key_search_equals_full_search_when_it_covers_the_copies(spark, scratch):
+    source = _lake(spark, scratch)
+    full, bounded = f"{scratch}/full", f"{scratch}/bounded"
+    backfill(spark, source, full, stage_fills, lookback_days=3)
+    backfill(spark, source, bounded, stage_fills, lookback_days=3, search_days=30)
+    cols = stage_fills(source).columns
+    assert (sorted(map(tuple, spark.read.parquet(full).select(*cols).collect()))
+            == sorted(map(tuple, spark.read.parquet(bounded).select(*cols).collect())))
+
+
 def test_upsert_follows_a_schema_change(spark, scratch):
     target = f"{scratch}/table"
     old = spark.createDataFrame([(1, "x", D(2024, 1, 1)), (2, "y", D(2024, 1, 2))],

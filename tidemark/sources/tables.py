@@ -91,7 +91,8 @@ def _as_text(value) -> str:
 
 
 def upsert(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str],
-           partition_col: str, last_partition_per_key: bool = False) -> int:
+           partition_col: str, last_partition_per_key: bool = False,
+           search_days: int | None = None) -> int:
     """Replace stored rows whose key is in ``batch`` and append the batch; returns batch rows.
 
     Repeated rows inside the batch all stay.  With ``last_partition_per_key``,
@@ -103,6 +104,12 @@ def upsert(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str]
     of schema rewrites the whole table with the stored rows aligned to the
     batch's columns.  A partition whose rows all moved elsewhere is removed
     from the table folder.
+
+    Finding stored rows with a batch key reads the key columns of the whole
+    table, since a re-delivered row may sit in any partition.  When copies
+    are known to arrive within ``search_days`` days of each other, pass it:
+    only partitions from ``search_days`` before the batch's earliest
+    partition onwards are searched (and pruned at the scan).
     """
     if last_partition_per_key:
         latest = batch.groupBy(*keys).agg(F.max(partition_col).alias("_last"))
@@ -121,7 +128,13 @@ def upsert(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str]
     stored = sync_columns(stored, batch.schema)
     batch_keys = batch.select(*keys).distinct()
     per_part = batch.groupBy(partition_col).agg(F.count(F.lit(1)).alias("_n"))
-    hit = (stored.join(batch_keys, list(keys), "left_semi").select(partition_col).distinct()
+    searched = stored
+    if search_days is not None:
+        first = batch.agg(F.min(partition_col)).first()[0]
+        if first is None:
+            return 0
+        searched = stored.where(F.col(partition_col) >= F.lit(first - dt.timedelta(days=search_days)))
+    hit = (searched.join(batch_keys, list(keys), "left_semi").select(partition_col).distinct()
            .withColumn("_n", F.lit(0).cast("long")))
     stats = per_part.unionByName(hit).collect()
     rows = sum(r["_n"] for r in stats)
@@ -157,7 +170,8 @@ def high_water_mark(spark: SparkSession, path: str, column: str = "timestamp"):
 def load_increment(spark: SparkSession, source: DataFrame, target: str, run_day, stage,
                    keys: Sequence[str] = ("trade_id", "trader"),
                    partition_col: str = "partition_date", days: int = 30,
-                   lookback_days: int | None = None, time_col: str = "timestamp") -> int:
+                   lookback_days: int | None = None, time_col: str = "timestamp",
+                   search_days: int | None = None) -> int:
     """One daily run of an incremental load; returns the number of batch rows.
 
     The run sees day folders dated on or before ``run_day``.  An empty target
@@ -166,7 +180,8 @@ def load_increment(spark: SparkSession, source: DataFrame, target: str, run_day,
     high-water mark), so a late row at or before the mark is not loaded;
     with ``lookback_days`` it is instead every row of the folders dated
     ``run_day - lookback_days`` or later, whatever its time.  The batch is
-    staged with ``stage`` and upserted on ``keys``.
+    staged with ``stage`` and upserted on ``keys`` (``search_days`` as in
+    :func:`upsert`).
     """
     run_day = run_day if isinstance(run_day, dt.date) else dt.date.fromisoformat(str(run_day))
     visible = source.where(F.col("date") <= F.lit(run_day))
@@ -177,7 +192,7 @@ def load_increment(spark: SparkSession, source: DataFrame, target: str, run_day,
         raw = visible.where(F.col("date") >= F.lit(run_day - dt.timedelta(days=lookback_days)))
     else:
         raw = visible.where(F.col(time_col) > F.lit(mark))
-    return upsert(spark, target, stage(raw), keys, partition_col)
+    return upsert(spark, target, stage(raw), keys, partition_col, search_days=search_days)
 
 
 def folder_dates(df: DataFrame, column: str = "date") -> list[dt.date]:
