@@ -128,15 +128,21 @@ def upsert(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str]
     stored = sync_columns(stored, batch.schema)
     batch_keys = batch.select(*keys).distinct()
     per_part = batch.groupBy(partition_col).agg(F.count(F.lit(1)).alias("_n"))
-    searched = stored
-    if search_days is not None:
-        first = batch.agg(F.min(partition_col)).first()[0]
-        if first is None:
-            return 0
-        searched = stored.where(F.col(partition_col) >= F.lit(first - dt.timedelta(days=search_days)))
-    hit = (searched.join(batch_keys, list(keys), "left_semi").select(partition_col).distinct()
-           .withColumn("_n", F.lit(0).cast("long")))
-    stats = per_part.unionByName(hit).collect()
+    if partition_col in keys:
+        # A stored row sharing a batch key lies in that key's own partition,
+        # which the batch already touches: nothing else needs searching.
+        stats = per_part.collect()
+    else:
+        searched = stored
+        if search_days is not None:
+            first = batch.agg(F.min(partition_col)).first()[0]
+            if first is None:
+                return 0
+            searched = stored.where(
+                F.col(partition_col) >= F.lit(first - dt.timedelta(days=search_days)))
+        hit = (searched.join(batch_keys, list(keys), "left_semi").select(partition_col).distinct()
+               .withColumn("_n", F.lit(0).cast("long")))
+        stats = per_part.unionByName(hit).collect()
     rows = sum(r["_n"] for r in stats)
     if rows == 0:
         return 0
