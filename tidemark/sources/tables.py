@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemark.session import checkpoint_root, fresh_dir
+from tidemark.sources.lake import folder_dates_of
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = None,
@@ -42,7 +43,7 @@ def _hadoop_path(spark: SparkSession, path: str):
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a written table (a ``_SUCCESS`` marker or data files)."""
+    """True when ``path`` holds a written table (data files or partition folders)."""
     hpath, fs = _hadoop_path(spark, path)
     if not fs.exists(hpath):
         return False
@@ -260,13 +261,14 @@ def mirror_partitions(spark: SparkSession, source: DataFrame, target: str,
 
     Present partitions are never rewritten: the missing ones are appended,
     one partition folder each.  With ``latest``, only the missing dates among
-    the latest ``latest`` source dates are copied.
+    the latest ``latest`` source dates are copied.  ``source`` is a dataset as
+    read; for partitioned folders the dates come from the folder names.
     """
     have = set()
     stored = read_stored(spark, target)
     if stored is not None:
-        have = set(folder_dates(stored, column))
-    dates = folder_dates(source, column)
+        have = set(folder_dates_of(stored, column) or folder_dates(stored, column))
+    dates = folder_dates_of(source, column) or folder_dates(source, column)
     if latest is not None:
         dates = dates[-latest:] if latest > 0 else []
     missing = [d for d in dates if d not in have]
