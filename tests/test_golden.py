@@ -242,3 +242,16 @@ def test_fill_subsets(spark):
     assert counts == {"spot": 0, "liquidations": 1, "adl": 0, "builder": 0, "twap": 0}
     with pytest.raises(ValueError):
         fill_subset(df, "everything")
+
+
+def test_series_over_the_trader_and_retention_views(g1):
+    _, daily = g1
+    summary = traders.trader_summary(daily)
+    by_start = {r.first_trade_date: r.trader_count for r in metrics.metric_series(
+        summary, D(2024, 1, 23), names=["trader_count"], time_col="first_trade_date",
+        measures=metrics.TRADER_MEASURES).collect()}
+    assert by_start == {D(2024, 1, 1): 2, D(2024, 1, 8): 1, D(2024, 1, 22): 1}
+    weekly = {r.cohort_week: r.retained_traders for r in metrics.metric_series(
+        traders.cohort_retention(daily), D(2024, 1, 23), grain="week", names=["retained_traders"],
+        time_col="cohort_week", measures=metrics.RETENTION_MEASURES).collect()}
+    assert weekly == {D(2024, 1, 1): 3, D(2024, 1, 8): 2, D(2024, 1, 22): 1}

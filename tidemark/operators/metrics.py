@@ -143,12 +143,19 @@ def in_range(column: str, end: dt.date, days: int) -> Column:
     return (F.col(column) >= F.lit(start)) & (F.col(column) < F.lit(end))
 
 
-def metric_series(daily: DataFrame, end: dt.date, days: int = 30, grain: str = "day",
-                  names: Sequence[str] = HEADLINE_MEASURES) -> DataFrame:
-    """Measures per time grain (day, week, month, ...) over ``[end - days, end)``."""
-    bucket = F.col("trade_date") if grain == "day" else F.trunc("trade_date", grain)
-    rows = daily.where(in_range("trade_date", end, days)).withColumn("trade_date", bucket)
-    return metrics_view(rows, ["trade_date"], FILL_MEASURES, names)
+def metric_series(view: DataFrame, end: dt.date, days: int = 30, grain: str = "day",
+                  names: Sequence[str] = HEADLINE_MEASURES, time_col: str = "trade_date",
+                  measures: Mapping[str, Measure] = FILL_MEASURES) -> DataFrame:
+    """Measures per time grain (day, week, month, ...) over ``[end - days, end)``.
+
+    Works on any metrics view: daily rows by ``trade_date`` (the default),
+    trader rows by ``first_trade_date`` with :data:`TRADER_MEASURES`, or
+    retention rows by ``cohort_week`` (week grain or coarser) with
+    :data:`RETENTION_MEASURES`.  Distinct counts are recomputed per bucket.
+    """
+    bucket = F.col(time_col) if grain == "day" else F.trunc(time_col, grain)
+    rows = view.where(in_range(time_col, end, days)).withColumn(time_col, bucket)
+    return metrics_view(rows, [time_col], measures, names)
 
 
 def kpi_comparison(daily: DataFrame, end: dt.date, days: int = 30) -> DataFrame:
