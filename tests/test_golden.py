@@ -255,3 +255,10 @@ def test_series_over_the_trader_and_retention_views(g1):
         traders.cohort_retention(daily), D(2024, 1, 23), grain="week", names=["retained_traders"],
         time_col="cohort_week", measures=metrics.RETENTION_MEASURES).collect()}
     assert weekly == {D(2024, 1, 1): 3, D(2024, 1, 8): 2, D(2024, 1, 22): 1}
+
+
+def test_weekly_churn(g1):
+    _, daily = g1
+    got = [tuple(r) for r in traders.trader_churn_weekly(daily).collect()]
+    assert got == [(D(2024, 1, 1), 2, 2, 0, 0, 0), (D(2024, 1, 8), 2, 1, 1, 0, 1),
+                   (D(2024, 1, 22), 2, 1, 0, 1, 0)]

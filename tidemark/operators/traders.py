@@ -247,3 +247,29 @@ def cohort_retention_from_tables(daily: DataFrame, cohorts: DataFrame) -> DataFr
     """Cohort retention from stored daily and cohort tables, by joins instead of a window."""
     cells = cohort_activity(cohorts, active_weeks(daily))
     return attach_cohort_size(cells, cohort_sizes(cohorts))
+
+
+def trader_churn_weekly(daily: DataFrame) -> DataFrame:
+    """Per week: active traders, and how they relate to the week before.
+
+    ``new`` traders start that week, ``retained`` were also active the week
+    before, ``returning`` come back after a gap, and ``churned`` were active
+    the week before but not this week.  Each trader's set of active Mondays
+    (bounded by the calendar) is gathered once; each of its weeks and the
+    week after each is then classified, so one shuffle by trader suffices.
+    Weeks with nobody active (after the data ends, or a quiet week) have no row.
+    """
+    sets = daily.groupBy("trader").agg(F.collect_set(week_start("trade_date")).alias("_weeks"))
+    candidates = sets.select(
+        "_weeks", F.array_min("_weeks").alias("_first"),
+        F.explode(F.array_distinct(F.concat(
+            "_weeks", F.transform("_weeks", lambda w: F.date_add(w, 7))))).alias("week"))
+    active = F.array_contains("_weeks", F.col("week"))
+    before = F.array_contains("_weeks", F.date_sub(F.col("week"), 7))
+    return candidates.groupBy("week").agg(
+        F.count_if(active).alias("active_traders"),
+        F.count_if(active & (F.col("week") == F.col("_first"))).alias("new_traders"),
+        F.count_if(active & before).alias("retained_traders"),
+        F.count_if(active & ~before & (F.col("week") > F.col("_first"))).alias("returning_traders"),
+        F.count_if(~active & before).alias("churned_traders"),
+    ).where(F.col("active_traders") > 0).orderBy("week")
