@@ -215,10 +215,11 @@ def backfill(spark: SparkSession, source: DataFrame, target: str, stage, **load_
 
 def replay_loads(staged: DataFrame, keys: Sequence[str] = ("trade_id", "trader"),
                  folder_col: str = "partition_date", lookback_days: int | None = None,
-                 time_col: str = "timestamp") -> DataFrame:
+                 time_col: str = "timestamp", dates: Sequence[dt.date] | None = None) -> DataFrame:
     """The table that daily loads over every folder, in date order, would leave.
 
-    ``staged`` holds every staged row with its folder date in ``folder_col``.
+    ``staged`` holds every staged row with its folder date in ``folder_col``;
+    ``dates`` are its distinct folder dates when the caller already has them.
     Computed in one pass instead of one job per day.  Without a lookback, a
     folder's rows are loaded when they are newer than every row of the
     earlier folders (the high-water mark each run reads back), and a key
@@ -232,7 +233,7 @@ def replay_loads(staged: DataFrame, keys: Sequence[str] = ("trade_id", "trader")
     rather than sorted in one task.
     """
     cols = staged.columns
-    dates = folder_dates(staged, folder_col)
+    dates = sorted(dates) if dates is not None else folder_dates(staged, folder_col)
     if not dates:
         return staged
     if lookback_days is None:
