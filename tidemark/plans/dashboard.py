@@ -35,91 +35,107 @@ def _daily_and_end(spark: SparkSession, root: str, dex: str,
 
 def fill_metrics(spark: SparkSession, root: str, dex: str = "core",
                  as_of: DateLike | None = None) -> DataFrame:
+    """All eight daily-fills measures per trade date and base symbol."""
     return ops.fill_metrics(_daily(spark, root, dex, as_of))
 
 
 def trader_metrics(spark: SparkSession, root: str, dex: str = "core",
                    as_of: DateLike | None = None) -> DataFrame:
+    """Trader counts and lifetime totals per cohort week, volume tier and PnL cohort."""
     return ops.trader_metrics(trader_summary(_daily(spark, root, dex, as_of)))
 
 
 def retention_metrics(spark: SparkSession, root: str, dex: str = "core",
                       as_of: DateLike | None = None) -> DataFrame:
+    """Summed retained traders and cohort sizes and mean retention per cohort week."""
     return ops.retention_metrics(cohort_retention(_daily(spark, root, dex, as_of)))
 
 
 def trader_tiers(spark: SparkSession, root: str, dex: str = "core",
                  as_of: DateLike | None = None) -> DataFrame:
+    """Volume tier and PnL cohort of every trader."""
     return ops.trader_tiers(trader_summary(_daily(spark, root, dex, as_of)))
 
 
 def metric_series(spark: SparkSession, root: str, dex: str = "core",
                   as_of: DateLike | None = None, days: int = 30) -> DataFrame:
+    """Daily headline measures over the dashboard range."""
     daily, end = _daily_and_end(spark, root, dex, as_of)
     return ops.metric_series(daily, end, days)
 
 
 def kpi_comparison(spark: SparkSession, root: str, dex: str = "core",
                    as_of: DateLike | None = None, days: int = 30) -> DataFrame:
+    """Headline measures of the range against the period before, with percent change."""
     daily, end = _daily_and_end(spark, root, dex, as_of)
     return ops.kpi_comparison(daily, end, days)
 
 
 def volume_share_by_symbol(spark: SparkSession, root: str, dex: str = "core",
                            as_of: DateLike | None = None, days: int = 30) -> DataFrame:
+    """Each base symbol's share of the range's volume."""
     daily, end = _daily_and_end(spark, root, dex, as_of)
     return ops.volume_share_by_symbol(daily, end, days)
 
 
 def top_coin_series(spark: SparkSession, root: str, dex: str = "core",
                     as_of: DateLike | None = None, days: int = 30) -> DataFrame:
+    """Daily volume of the five largest base symbols of the range."""
     daily, end = _daily_and_end(spark, root, dex, as_of)
     return ops.top_coin_series(daily, end, days)
 
 
 def coin_leaderboard(spark: SparkSession, root: str, dex: str = "core",
                      as_of: DateLike | None = None, days: int = 30) -> DataFrame:
+    """The ten base symbols with the most volume in the range."""
     daily, end = _daily_and_end(spark, root, dex, as_of)
     return ops.coin_leaderboard(daily, end, days)
 
 
 def daily_pnl(spark: SparkSession, root: str, dex: str = "core",
               as_of: DateLike | None = None, days: int = 30) -> DataFrame:
+    """Realized PnL per day of the range."""
     daily, end = _daily_and_end(spark, root, dex, as_of)
     return ops.daily_pnl(daily, end, days)
 
 
 def daily_active_traders(spark: SparkSession, root: str, dex: str = "core",
                          as_of: DateLike | None = None, days: int = 30) -> DataFrame:
+    """Distinct traders per day of the range."""
     daily, end = _daily_and_end(spark, root, dex, as_of)
     return ops.daily_active_traders(daily, end, days)
 
 
 def traders_by_volume_tier(spark: SparkSession, root: str, dex: str = "core",
                            as_of: DateLike | None = None, days: int = 30) -> DataFrame:
+    """Traders who started in the range, counted per volume tier."""
     daily, end = _daily_and_end(spark, root, dex, as_of)
     return ops.traders_by_volume_tier(trader_summary(daily), end, days)
 
 
 def traders_by_pnl_cohort(spark: SparkSession, root: str, dex: str = "core",
                           as_of: DateLike | None = None, days: int = 30) -> DataFrame:
+    """Traders who started in the range, counted per lifetime-PnL cohort."""
     daily, end = _daily_and_end(spark, root, dex, as_of)
     return ops.traders_by_pnl_cohort(trader_summary(daily), end, days)
 
 
 def retention_curve(spark: SparkSession, root: str, dex: str = "core",
                     as_of: DateLike | None = None, days: int = 30) -> DataFrame:
+    """Unweighted mean retention per week offset over cohorts of the range."""
     daily, end = _daily_and_end(spark, root, dex, as_of)
     return ops.retention_curve(cohort_retention(daily), end, days)
 
 
 def approx_daily_active_traders(spark: SparkSession, root: str, dex: str = "core",
                                 as_of: DateLike | None = None) -> DataFrame:
+    """Approximate distinct traders per day and symbol (HyperLogLog++)."""
     return ops.approx_daily_active_traders(staged(spark, root, dex, as_of))
 
 
 def approx_volume_percentile_bounds(spark: SparkSession, root: str, dex: str = "core",
                                     as_of: DateLike | None = None) -> DataFrame:
+    """Approximate lifetime-volume cut points of the 100 percentile buckets."""
     return ops.approx_volume_percentile_bounds(staged(spark, root, dex, as_of))
 
 

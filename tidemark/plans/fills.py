@@ -65,38 +65,47 @@ def fill_subset(spark: SparkSession, root: str, kind: str = "liquidations") -> D
 
 
 def volume_by_market(spark: SparkSession, root: str) -> DataFrame:
+    """Daily perp volume (exact decimal, both sides) and fills per base symbol and venue."""
     return ops.volume_by_market(fills(spark, root))
 
 
 def spot_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Daily spot fills and exact total size per base and quote symbol."""
     return ops.spot_activity(fills(spark, root))
 
 
 def market_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Volume counted once per trade: taker-side and half of the two-sided total."""
     return ops.market_volume(fills(spark, root))
 
 
 def venue_daily_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Daily fills, traders, taker volume, fees, liquidations and spot fills per venue."""
     return ops.venue_daily_volume(fills(spark, root))
 
 
 def daily_liquidations(spark: SparkSession, root: str) -> DataFrame:
+    """Daily liquidation and auto-deleveraging activity per venue and market."""
     return ops.daily_liquidations(fills(spark, root))
 
 
 def self_trade_fills(spark: SparkSession, root: str) -> DataFrame:
+    """Trades in which one address is on both sides."""
     return ops.self_trade_fills(fills(spark, root))
 
 
 def builder_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Daily fills routed through each builder, with traders, volume and fees."""
     return ops.builder_activity(fills(spark, root))
 
 
 def twap_executions(spark: SparkSession, root: str) -> DataFrame:
+    """Per TWAP order: fills, executed size, volume-weighted price and time span."""
     return ops.twap_executions(fills(spark, root))
 
 
 def late_fills(spark: SparkSession, root: str) -> DataFrame:
+    """Fills delivered in a day folder other than their UTC trade day."""
     return ops.late_fills(fills(spark, root))
 
 

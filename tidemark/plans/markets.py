@@ -62,26 +62,32 @@ def top_markets(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
 
 
 def top_of_book(spark: SparkSession, root: str) -> DataFrame:
+    """Best bid, best ask, spread and mid of every snapshot."""
     return book_ops.top_of_book(_book(spark, root))
 
 
 def depth_within_10bps(spark: SparkSession, root: str) -> DataFrame:
+    """Mid and the notional within 10 basis points of it on each side, per snapshot."""
     return book_ops.depth_within(_book(spark, root), 10.0)
 
 
 def explode_book_levels(spark: SparkSession, root: str) -> DataFrame:
+    """One row per price level of each snapshot side, prices kept as text."""
     return book_ops.explode_levels(_book(spark, root))
 
 
 def spread_by_coin(spark: SparkSession, root: str) -> DataFrame:
+    """Mean spread and mid per venue, day and coin."""
     return book_ops.spread_by_coin(_book(spark, root))
 
 
 def depth_by_coin_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily spread in basis points and mean 10-bps depth per venue and coin."""
     return book_ops.depth_by_coin_daily(_book(spark, root), 10.0)
 
 
 def book_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated, empty, crossed, unordered and too-deep snapshots per book file."""
     return book_ops.book_quality(_book(spark, root))
 
 

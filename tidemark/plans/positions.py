@@ -50,11 +50,13 @@ def approx_median_leverage(spark: SparkSession, root: str,
 
 
 def long_short_notional(spark: SparkSession, root: str) -> DataFrame:
+    """Long and short notional as stored and rows per day and market, every capture."""
     return ops.long_short_notional(_positions(spark, root))
 
 
 def top_positions(spark: SparkSession, root: str, day: DateLike | None = None,
                   market: str | None = None, n: int = 20) -> DataFrame:
+    """Largest positions of one market on one day by absolute size."""
     raw = _positions(spark, root)
     d = as_date(day) if day is not None else middle_date(raw)
     m = market if market is not None else busiest(raw.where(F.col("date") == F.lit(d)), "market")
@@ -63,6 +65,7 @@ def top_positions(spark: SparkSession, root: str, day: DateLike | None = None,
 
 def top_accounts(spark: SparkSession, root: str, day: DateLike | None = None,
                  n: int = 20) -> DataFrame:
+    """Largest user and venue accounts by value on one day."""
     raw = read_lake(spark, root, "account_values")
     d = as_date(day) if day is not None else middle_date(raw)
     return ops.top_accounts(raw, d, n)
@@ -70,6 +73,7 @@ def top_accounts(spark: SparkSession, root: str, day: DateLike | None = None,
 
 def top_balances(spark: SparkSession, root: str, day: DateLike | None = None,
                  token: str | None = None, n: int = 20) -> DataFrame:
+    """Largest holders of one spot token on one day."""
     raw = read_lake(spark, root, "spot_balances")
     d = as_date(day) if day is not None else middle_date(raw)
     t = token if token is not None else busiest(raw.where(F.col("date") == F.lit(d)), "token")
@@ -77,14 +81,17 @@ def top_balances(spark: SparkSession, root: str, day: DateLike | None = None,
 
 
 def account_exposure_by_venue(spark: SparkSession, root: str) -> DataFrame:
+    """Daily account totals per venue from the day's last capture."""
     return ops.account_exposure_by_venue(read_lake(spark, root, "account_values"))
 
 
 def spot_holdings_by_token(spark: SparkSession, root: str) -> DataFrame:
+    """Daily holders and balances per spot token from the day's last capture."""
     return ops.spot_holdings_by_token(read_lake(spark, root, "spot_balances"))
 
 
 def snapshot_file_times(spark: SparkSession, root: str) -> DataFrame:
+    """Each position capture file with its capture time, rows and whether it is last."""
     return ops.snapshot_file_times(_positions(spark, root))
 
 

@@ -18,6 +18,7 @@ SOURCES = ("fills", "candles", "perp_positions", "spot_balances", "account_value
 
 def fill_key_duplicates(spark: SparkSession, root: str, dex: str = "core",
                         as_of: DateLike | None = None) -> DataFrame:
+    """Repeated (trade_id, trader) keys of staged fills, with versions and sides."""
     return ops.fill_key_duplicates(staged(spark, root, dex, as_of))
 
 
@@ -27,10 +28,12 @@ def fill_required_nulls(spark: SparkSession, root: str) -> DataFrame:
 
 
 def snapshot_key_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Positions repeated within one capture file, with versions."""
     return ops.snapshot_key_duplicates(read_lake(spark, root, "perp_positions"))
 
 
 def fill_column_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per day folder and venue, how many rows fill each optional column."""
     return ops.fill_column_coverage(fills(spark, root))
 
 
