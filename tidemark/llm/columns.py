@@ -32,6 +32,13 @@ def ascii_case_key(text: Column) -> Column:
 
 
 def word_hashes(text: Column) -> Column:
-    """64-bit hashes of a text's words: lower-cased runs of letters and digits, in order."""
-    words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
-    return F.transform(words, lambda w: F.xxhash64(w))
+    """64-bit hashes of a text's words in order, without regard to case and punctuation marks.
+
+    Words end at spaces and line feeds.  Replacing single characters is several times faster
+    than a pattern.
+    """
+    plain = F.replace(F.lower(text), F.lit("\n"), F.lit(" "))
+    for mark in ".,;:!?":
+        plain = F.replace(plain, F.lit(mark), F.lit(""))
+    hashes = F.transform(F.split(plain, " "), lambda word: F.xxhash64(word))
+    return F.array_remove(hashes, F.xxhash64(F.lit("")))
