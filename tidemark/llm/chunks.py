@@ -43,7 +43,7 @@ class ChunkedEncoder:
         if len(self.table) > MAX_CHUNKS:
             self.table.clear()
         split = [text.split(" ") for text in texts]
-        new = set().union(*(parts[1:] for parts in split)) - self.table.keys()
+        new = set().union(*(parts[1:] for parts in split)).difference(self.table)
         new = [chunk for chunk in new if chunk and not chunk[0].isspace()]
         self.table.update(zip(new, self.encode([" " + chunk for chunk in new])))
 

@@ -9,6 +9,7 @@ they are available, and what is left is packed best-fit.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections import Counter, defaultdict
@@ -17,12 +18,14 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.chunks import ChunkedEncoder
 from tidemark.llm.columns import read_table, text_of
+from tidemark.llm.token_counts import PRE_TOKEN, byte_characters
 from tidemark.session import ensure_checkpoint_dir
 
 
@@ -117,19 +120,41 @@ def places(planned: list[tuple[tuple[int, ...], int]]) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["length", "rank", "sequence_id", "offset"])
 
 
+#: Set between strings that are encoded in one call.
+BREAK = "<|break|>"
+
+
 @lru_cache(maxsize=2)
 def _encoder(path: str) -> ChunkedEncoder:
-    from tokenizers import Tokenizer
+    """Token ids, as little-endian bytes, by a byte-level BPE ``tokenizer.json``.
 
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-    tokenizer = Tokenizer.from_file(path)
+    The vocabulary runs in tiktoken, which makes the same ids of it in a fraction of the time.
+    """
+    with open(path, encoding="utf-8") as file:
+        stored = json.load(file)
+    octets = {character: byte for byte, character in enumerate(byte_characters())}
+    specials = {token["content"]: token["id"] for token in stored.get("added_tokens", [])}
+    vocabulary = stored["model"]["vocab"]
+    ranks = {bytes(octets[c] for c in text): i for text, i in vocabulary.items() if text not in specials}
+    stop = max([*vocabulary.values(), *specials.values()]) + 1
+    encoding = tiktoken.Encoding("corpus", pat_str=PRE_TOKEN.pattern, mergeable_ranks=ranks,
+                                 special_tokens=specials | {BREAK: stop})
+
+    def encode_one(text: str) -> bytes:
+        ids = encoding.encode_to_numpy(text, allowed_special=set(specials), disallowed_special=())
+        return ids.astype("<u4").tobytes()
 
     def encode(texts: list[str]) -> list[bytes]:
-        return [np.array(found.ids, "<u4").tobytes()
-                for found in tokenizer.encode_batch(texts, add_special_tokens=False)]
-
-    specials = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    return ChunkedEncoder(encode, b"".join, specials)
+        joined = BREAK.join(texts)
+        if not texts or joined.count(BREAK) != len(texts) - 1:
+            return [encode_one(text) for text in texts]
+        ids = encoding.encode_to_numpy(joined, allowed_special="all").astype("<u4")
+        breaks = np.flatnonzero(ids == stop)
+        stored, size = ids.tobytes(), ids.itemsize
+        starts, ends = [0, *((breaks + 1) * size).tolist()], [*(breaks * size).tolist(), len(stored)]
+        return [stored[start:end] for start, end in zip(starts, ends)]
+
+    return ChunkedEncoder(encode, b"".join, list(specials))
 
 
 def cut(df: DataFrame, tokenizer: str, capacity: int, separator: int,
