@@ -79,18 +79,20 @@ def common_keys(keys: DataFrame, min_documents: int, batches: int = 4,
 
 
 def drop_common_lines(df: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                      min_documents: int = 10, min_length: int = 1,
-                      batches: int = 4) -> DataFrame:
+                      min_documents: int = 10, min_length: int = 1, batches: int = 4,
+                      carry: list[str] | None = None) -> DataFrame:
     """Each text without the lines whose key occurs in ``min_documents`` rows or more.
 
     Returns the id column, ``kept`` (the other lines, joined by line feeds), ``n_lines``
     and ``n_dropped``, one row per input row.  A null or empty text is one empty line.
     Keys shorter than ``min_length`` characters always stay.  Repeated rows count as
-    documents of their own and each gets its result; a null id is kept.  Other columns
-    of ``df`` are ignored.  An empty table gives an empty result.
+    documents of their own and each gets its result; a null id is kept.  Columns
+    named in ``carry`` come along in a struct ``carried``; others are ignored.  An empty
+    table gives an empty result.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    docs = df.select(F.col(id_column).alias("id"), text_of(text_column).alias("text"))
+    carried = [F.struct(*carry).alias("carried")] if carry else []
+    docs = df.select(F.col(id_column).alias("id"), text_of(text_column).alias("text"), *carried)
     row = F.xxhash64("id", "text")
     hashed = docs.select("id", row.alias("row"),
                          line_keys(F.col("text"), min_length).alias("keys")).checkpoint()
@@ -111,7 +113,7 @@ def drop_common_lines(df: DataFrame, id_column: str = "doc_id", text_column: str
     return joined.withColumn("lines", F.split("text", "\n", -1)).select(
         F.col("id").alias(id_column), kept.alias("kept"),
         F.size("lines").cast("long").alias("n_lines"),
-        F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("n_dropped"))
+        F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("n_dropped"), *(["carried"] if carry else []))
 
 
 def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
