@@ -25,7 +25,7 @@ CLASSES = OWN_CLASSES + SHARED_CLASSES
 NEIGHBOURS = (-2, -1, 1, 2)
 HIDDEN = 16
 #: The network learns from every 16th word of all texts, in steps of this many words.
-TRAIN_EVERY, STEP_WORDS, RATE = 16, 512, 0.1
+TRAIN_EVERY, STEP_WORDS, RATE = 16, 128, 0.1
 SCORE_WORDS = 1 << 15
 
 

@@ -77,7 +77,7 @@ def fit(labelled: DataFrame, buckets: int = 1 << 14) -> PipelineModel:
     """A model of ``unwanted`` for a table of labelled ``url``\\ s."""
     grams = ngrams(host_of(F.col("url")), path_of(F.col("url")))
     stages = [HashingTF(inputCol="ngrams", outputCol="features", numFeatures=buckets, binary=True),
-              LogisticRegression(labelCol="unwanted", regParam=0.01, standardization=False)]
+              LogisticRegression(labelCol="unwanted", regParam=0.0005, standardization=False)]
     return Pipeline(stages=stages).fit(labelled.select("unwanted", grams.alias("ngrams")).coalesce(1))
 
 
