@@ -208,10 +208,14 @@ def test_retention_by_joins_equals_the_window_plan(g1):
     assert [tuple(r) for r in joined.collect()] == [tuple(r) for r in traders.cohort_retention(daily).collect()]
 
 
-def test_share_of_a_distinct_count_is_refused(g1):
+def test_shares_of_a_mean_are_refused_and_of_a_distinct_count_given(g1):
     _, daily = g1
     with pytest.raises(ValueError):
-        metrics.percent_of_total(daily, "base_symbol", "trader", "unique_traders")
+        metrics.percent_of_total(daily, "base_symbol", "avg_trade_size")
+    shares = {r.base_symbol: (r.unique_traders, r.percent_of_total) for r in metrics.percent_of_total(
+        daily, "base_symbol", "unique_traders").collect()}
+    # Traders a, b and c trade AAA; a, b, c and d trade BBB; four in all.
+    assert shares == {"AAA": (3, 0.75), "BBB": (4, 1.0)}
 
 
 def test_views_under_dashboard_names(spark, g1):

@@ -55,24 +55,37 @@ def test_top_of_book_stream_emits_each_row_once(spark, sf001, lake):
     assert_same_rows(got.select(*expect.columns).collect(), expect.collect())
 
 
-def test_minute_bars_are_final_once_the_watermark_passes(spark, sf001, lake):
-    for _ in _deliver_in_two(spark, sf001, "candles", lake["src"]):
-        jobs.stream_candles_1m(spark, lake["src"], lake["out"], lake["ck"])
+def test_minute_bars_take_in_late_candles(spark, sf001, lake):
     raw = read_lake(spark, sf001, "candles")
-    newest = raw.agg(F.max("timestamp"), F.max("date")).first()
-    # A made-up closing candle two days later moves the watermark past every real bar.
-    marker = raw.limit(1).withColumns({
-        "dex": F.lit("~close"), "coin": F.lit("~close"),
-        "timestamp": F.lit(newest[0] + dt.timedelta(days=2)),
-        "date": F.lit(newest[1] + dt.timedelta(days=3))})
-    write_table(marker, lake["src"], ["date"], mode="append")
-    for _ in range(2):
+    # A made-up candle that comes ten days after the newest one, for an old bar.
+    late = raw.orderBy("timestamp", "dex", "coin").limit(1).withColumns({
+        "high": F.col("high") * 2, "date": F.lit(raw.agg(F.max("date")).first()[0] + dt.timedelta(days=10))})
+    late = late.select(*[F.col(f.name).cast(f.dataType) for f in raw.schema.fields])
+    for _ in _deliver_in_two(spark, sf001, "candles", lake["src"]):
         jobs.stream_candles_1m(spark, lake["src"], lake["out"], lake["ck"])
-    got = spark.read.parquet(lake["out"]).where(F.col("dex") != "~close")
-    expect = candles.resample_candles(raw, 60)
+    late = spark.createDataFrame(late.collect(), raw.schema)
+    write_table(late, lake["src"], ["date"], mode="append")
+    jobs.stream_candles_1m(spark, lake["src"], lake["out"], lake["ck"])
+    got = spark.read.parquet(lake["out"])
+    expect = candles.resample_candles(raw.unionByName(late), 60)
     assert_same_rows(got.select(*expect.columns).collect(), expect.collect())
 
 
+def test_staged_fills_stream_does_not_depend_on_batches(spark, sf001, lake, scratch):
+    fills = read_lake(spark, sf001, "fills")
+    day = fills.agg(F.min("date")).first()[0]
+    one_day = fills.where(F.col("date") == day)
+    # Two files of one day folder hold copies of the same fills.
+    for _ in range(2):
+        write_table(one_day.coalesce(1), lake["src"], ["date"], mode="append")
+    tables = []
+    for n in (None, 1):
+        out = f"{scratch}/out-{n}"
+        jobs.stream_staged_fills(spark, lake["src"], out, f"{scratch}/ck-{n}", files_per_batch=n)
+        tables.append(sorted(map(str, spark.read.parquet(out).collect())))
+    assert tables[0] == tables[1] and len(tables[0]) > 0
+
+
 def test_top_of_book_stream_over_the_raw_layout(spark, scratch, lake):
     import glob
     import os

@@ -101,14 +101,12 @@ def test_replaying_a_batch_gives_the_same_table(spark, scratch):
     assert once == twice and len(once) == 12
 
 
-def test_bounded_key_search_equals_full_search_when_it_covers_the_copies(spark, scratch):
-    source = _lake(spark, scratch)
-    full, bounded = f"{scratch}/full", f"{scratch}/bounded"
-    backfill(spark, source, full, stage_fills, lookback_days=3)
-    backfill(spark, source, bounded, stage_fills, lookback_days=3, search_days=30)
-    cols = stage_fills(source).columns
-    assert (sorted(map(tuple, spark.read.parquet(full).select(*cols).collect()))
-            == sorted(map(tuple, spark.read.parquet(bounded).select(*cols).collect())))
+def test_rebuild_drops_old_partitions(spark, scratch):
+    staged = stage_fills(_lake(spark, scratch))
+    first = staged.agg({"partition_date": "min"}).first()[0]
+    write_table(staged, f"{scratch}/table", ["partition_date"])
+    write_table(staged.where(F.col("partition_date") > first), f"{scratch}/table", ["partition_date"])
+    assert spark.read.parquet(f"{scratch}/table").where(F.col("partition_date") == first).count() == 0
 
 
 def test_upsert_follows_a_schema_change(spark, scratch):

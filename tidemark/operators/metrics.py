@@ -186,29 +186,30 @@ def kpi_comparison(daily: DataFrame, end: dt.date, days: int = 30) -> DataFrame:
                            F.try_divide(F.col("current") - F.col("previous"), F.col("previous")))
 
 
-#: Measures whose share of a total means nothing (distinct counts, means and ratios).
-NON_ADDITIVE = frozenset({"unique_traders", "avg_trade_size", "taker_ratio", "avg_active_days",
-                          "avg_retention_rate"})
+#: Measures whose share of a total means nothing: means and ratios.
+NON_ADDITIVE = frozenset({"avg_trade_size", "taker_ratio", "avg_active_days", "avg_retention_rate"})
 
 
-def percent_of_total(df: DataFrame, dim: str, measure: str, total_name: str) -> DataFrame:
-    """Each group's share of the ungrouped sum of ``measure``.
+def percent_of_total(df: DataFrame, dim: str, name: str,
+                     measures: Mapping[str, Measure] = FILL_MEASURES) -> DataFrame:
+    """Each group's share of the measure ``name`` over all rows of a metrics view.
 
-    The grouped table has one row per value of ``dim``, so the total is a
-    window over those rows alone.  Non-additive measures are refused.
+    The total is computed from the rows themselves, so a distinct count has
+    each trader once and its shares may add up to more than 1.  Means and
+    ratios are refused.
     """
-    if measure in NON_ADDITIVE or total_name in NON_ADDITIVE:
-        raise ValueError(f"{total_name} is not additive; a share of its total is meaningless")
-    grouped = df.groupBy(dim).agg(F.sum(measure).alias(total_name))
-    whole = Window.partitionBy(F.lit(1))
-    return grouped.withColumn("percent_of_total",
-                              F.try_divide(F.col(total_name), F.sum(total_name).over(whole)))
+    if name in NON_ADDITIVE:
+        raise ValueError(f"a share of the total of {name} is meaningless")
+    total = metrics_view(df, [], measures, [name]).select(F.lit(1).alias("_all"), F.col(name).alias("_total"))
+    grouped = metrics_view(df, [dim], measures, [name]).withColumn("_all", F.lit(1))
+    return grouped.join(F.broadcast(total), "_all").select(
+        dim, name, F.try_divide(F.col(name), F.col("_total")).alias("percent_of_total"))
 
 
 def volume_share_by_symbol(daily: DataFrame, end: dt.date, days: int = 30) -> DataFrame:
     """Each base symbol's share of total volume in the dashboard range."""
     rows = daily.where(in_range("trade_date", end, days))
-    return percent_of_total(rows, "base_symbol", "volume_usd", "total_volume_usd")
+    return percent_of_total(rows, "base_symbol", "total_volume_usd")
 
 
 def top_symbols(daily: DataFrame, n: int) -> DataFrame:

@@ -4,8 +4,8 @@ A job takes a lake root (the folder holding ``fills.parquet``,
 ``candles.parquet`` and so on), resolves defaults that depend on the data
 (the as-of day, a busy market) to literal values first, so the filters
 that use them reach the Parquet scan as pruning predicates, then runs
-operators.  Jobs that maintain a table write it to a fresh folder of their
-own run and return it read back.
+operators.  Jobs that maintain a table replace it in its fixed folder and
+return it read back.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.staging import default_as_of, staged_fills
-from tidemark.session import fresh_dir
+from tidemark.session import table_dir
 from tidemark.sources.lake import DateLike, as_date, folder_dates_of, read_lake
 from tidemark.sources.tables import write_and_read
 
@@ -64,8 +64,8 @@ def busiest(df: DataFrame, column: str) -> str:
 
 def save(spark: SparkSession, df: DataFrame, name: str,
          partition_by: list[str] | None = None) -> DataFrame:
-    """Write a job's output table to a fresh folder and return it read back."""
-    return write_and_read(df, fresh_dir(spark, name), partition_by)
+    """Replace a job's output table, in its fixed folder, and return it read back."""
+    return write_and_read(df, table_dir(spark, name), partition_by)
 
 
 #: DuckDB text of the staging projection of a fills row.
@@ -130,6 +130,19 @@ ranked AS (
   FROM summary
 )"""
 
+#: DuckDB text of the traders active in each week, by the week of their first trade.  The
+#: size of a cohort is the number of its traders in that first week.
+RETENTION_CTE_SQL = """
+trader_weeks AS (SELECT DISTINCT trader, CAST(date_trunc('week', trade_date) AS DATE) AS active_week
+                 FROM daily),
+since_first AS (SELECT active_week, min(active_week) OVER (PARTITION BY trader) AS cohort_week
+                FROM trader_weeks),
+retained AS (SELECT cohort_week, active_week, count(*) AS retained_traders
+             FROM since_first GROUP BY ALL),
+sized AS (SELECT *, first_value(retained_traders) OVER (
+            PARTITION BY cohort_week ORDER BY active_week) AS cohort_size FROM retained),
+retention AS (SELECT *, retained_traders / cohort_size AS retention_rate FROM sized)"""
+
 #: DuckDB text of the dashboard range: the 30 days up to the latest trade day.
 DASHBOARD_RANGE_SQL = TRADER_DAILY_CTE_SQL + """,
 range_end AS (SELECT CAST(max(trade_date) + INTERVAL 1 DAY AS DATE) AS end_day FROM daily),

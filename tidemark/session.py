@@ -29,7 +29,7 @@ DEFAULT_CONF = {
 
 #: Setting that names a folder for output tables; defaults under the
 #: checkpoint folder.
-TABLES_DIR_CONF = "tidemark.tables.dir"
+TABLES_DIR_CONF = "spark.tidemark.tables.dir"
 
 
 def get_session(app_name: str = "tidemark", conf: dict[str, str] | None = None) -> SparkSession:
@@ -52,14 +52,16 @@ def _conf(spark: SparkSession, key: str) -> str | None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and lineage cuts.
 
-    Read from ``spark.checkpoint.dir``.  When the cluster names none, the
-    folder falls back to ``_tidemark`` under ``spark.sql.warehouse.dir``,
-    which a cluster keeps on shared storage as well.
+    Read from ``spark.checkpoint.dir``, which a cluster must name.  Only in
+    local mode, where all tasks see the same disk, the folder defaults to
+    ``_tidemark`` under ``spark.sql.warehouse.dir``.
     """
     root = _conf(spark, "spark.checkpoint.dir")
     if root is None:
         root = spark.sparkContext.getCheckpointDir()
     if root is None:
+        if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = _conf(spark, "spark.sql.warehouse.dir") or "spark-warehouse"
         root = warehouse.rstrip("/") + "/_tidemark"
     return root.rstrip("/")
@@ -79,6 +81,11 @@ def tables_root(spark: SparkSession) -> str:
     return root.rstrip("/") if root else checkpoint_root(spark) + "/tables"
 
 
+def table_dir(spark: SparkSession, name: str) -> str:
+    """The fixed folder of a table that each run of its job replaces."""
+    return f"{tables_root(spark)}/{name}"
+
+
 def fresh_dir(spark: SparkSession, name: str, under: str | None = None) -> str:
     """A new, unused folder path for one run of a job.
 

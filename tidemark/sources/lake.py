@@ -53,7 +53,7 @@ def read_table(spark: SparkSession, path: str, dataset: str,
 #: Session setting choosing how a lake root is laid out: ``tables`` (one
 #: ``{dataset}.parquet`` per dataset, the default) or ``raw`` (the exchange's
 #: own ``global/...`` and ``by_dex/{dex}/...`` folders).
-LAYOUT_CONF = "tidemark.lake.layout"
+LAYOUT_CONF = "spark.tidemark.lake.layout"
 
 
 def read_lake(spark: SparkSession, root: str, dataset: str) -> DataFrame:

@@ -23,8 +23,8 @@ from tidemark.sources.lake import folder_dates_of
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = None,
                 mode: str = "overwrite") -> None:
-    """Rebuild a table in full (``overwrite``) or add to it (``append``)."""
-    writer = df.write.mode(mode)
+    """Rebuild a table in full (``overwrite``, old partitions included) or add to it (``append``)."""
+    writer = df.write.mode(mode).option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -92,8 +92,7 @@ def _as_text(value) -> str:
 
 
 def upsert(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str],
-           partition_col: str, last_partition_per_key: bool = False,
-           search_days: int | None = None) -> int:
+           partition_col: str, last_partition_per_key: bool = False) -> int:
     """Replace stored rows whose key is in ``batch`` and append the batch; returns batch rows.
 
     Repeated rows inside the batch all stay.  With ``last_partition_per_key``,
@@ -106,11 +105,9 @@ def upsert(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str]
     batch's columns.  A partition whose rows all moved elsewhere is removed
     from the table folder.
 
-    Finding stored rows with a batch key reads the key columns of the whole
-    table, since a re-delivered row may sit in any partition.  When copies
-    are known to arrive within ``search_days`` days of each other, pass it:
-    only partitions from ``search_days`` before the batch's earliest
-    partition onwards are searched (and pruned at the scan).
+    A re-delivered row may sit in any partition, so stored rows with a batch
+    key are looked for in the whole table, within the range of the batch's
+    first key column: Parquet statistics skip the files outside it.
     """
     if last_partition_per_key:
         latest = batch.groupBy(*keys).agg(F.max(partition_col).alias("_last"))
@@ -128,27 +125,21 @@ def upsert(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str]
                        if f.name != partition_col])
     stored = sync_columns(stored, batch.schema)
     batch_keys = batch.select(*keys).distinct()
-    per_part = batch.groupBy(partition_col).agg(F.count(F.lit(1)).alias("_n"))
-    if partition_col in keys:
-        # A stored row sharing a batch key lies in that key's own partition,
-        # which the batch already touches: nothing else needs searching.
-        stats = per_part.collect()
-    else:
-        searched = stored
-        if search_days is not None:
-            first = batch.agg(F.min(partition_col)).first()[0]
-            if first is None:
-                return 0
-            searched = stored.where(
-                F.col(partition_col) >= F.lit(first - dt.timedelta(days=search_days)))
-        hit = (searched.join(batch_keys, list(keys), "left_semi").select(partition_col).distinct()
-               .withColumn("_n", F.lit(0).cast("long")))
-        stats = per_part.unionByName(hit).collect()
+    stats = batch.groupBy(partition_col).agg(
+        F.count(F.lit(1)).alias("_n"), F.min(keys[0]).alias("_low"), F.max(keys[0]).alias("_high")).collect()
     rows = sum(r["_n"] for r in stats)
     if rows == 0:
         return 0
+    partitions = {r[partition_col] for r in stats}
+    known = [r for r in stats if r["_low"] is not None]
+    if partition_col not in keys and known:
+        # Otherwise a stored row sharing a batch key lies in a partition that the batch touches.
+        searched = stored.where(F.col(keys[0]).between(
+            F.lit(min(r["_low"] for r in known)), F.lit(max(r["_high"] for r in known))))
+        hit = searched.join(batch_keys, list(keys), "left_semi").select(partition_col).distinct()
+        partitions |= {r[0] for r in hit.collect()}
     if same_schema:
-        touched = sorted({r[partition_col] for r in stats})
+        touched = sorted(partitions)
         scope = stored.where(F.col(partition_col).isin(touched))
     else:
         touched = sorted(r[0] for r in stored.select(partition_col).distinct().collect())
@@ -168,17 +159,23 @@ def upsert(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str]
     return rows
 
 
-def high_water_mark(spark: SparkSession, path: str, column: str = "timestamp"):
-    """The greatest ``column`` value in a stored table; None for a missing or empty table."""
+def high_water_mark(spark: SparkSession, path: str, column: str, partition_col: str):
+    """The greatest ``column`` value, in epoch microseconds, and partition of a stored table.
+
+    None for a missing or empty table.  Microseconds keep the value exact in
+    any time zone, also in the hour that repeats when clocks go back.
+    """
     stored = read_stored(spark, path)
-    return None if stored is None else stored.agg(F.max(column)).first()[0]
+    if stored is None:
+        return None
+    mark = stored.agg(F.unix_micros(F.max(column)), F.max(partition_col)).first()
+    return None if mark[0] is None else tuple(mark)
 
 
 def load_increment(spark: SparkSession, source: DataFrame, target: str, run_day, stage,
                    keys: Sequence[str] = ("trade_id", "trader"),
                    partition_col: str = "partition_date", days: int = 30,
-                   lookback_days: int | None = None, time_col: str = "timestamp",
-                   search_days: int | None = None) -> int:
+                   lookback_days: int | None = None, time_col: str = "timestamp") -> int:
     """One daily run of an incremental load; returns the number of batch rows.
 
     The run sees day folders dated on or before ``run_day``.  An empty target
@@ -187,19 +184,20 @@ def load_increment(spark: SparkSession, source: DataFrame, target: str, run_day,
     high-water mark), so a late row at or before the mark is not loaded;
     with ``lookback_days`` it is instead every row of the folders dated
     ``run_day - lookback_days`` or later, whatever its time.  The batch is
-    staged with ``stage`` and upserted on ``keys`` (``search_days`` as in
-    :func:`upsert`).
+    staged with ``stage`` and upserted on ``keys``.  Earlier runs have seen
+    all folders before the target's newest partition, so those are skipped.
     """
     run_day = run_day if isinstance(run_day, dt.date) else dt.date.fromisoformat(str(run_day))
     visible = source.where(F.col("date") <= F.lit(run_day))
-    mark = high_water_mark(spark, target, time_col)
+    mark = high_water_mark(spark, target, time_col, partition_col)
     if mark is None:
         raw = visible.where(F.col("date") >= F.lit(run_day - dt.timedelta(days=days)))
     elif lookback_days is not None:
         raw = visible.where(F.col("date") >= F.lit(run_day - dt.timedelta(days=lookback_days)))
     else:
-        raw = visible.where(F.col(time_col) > F.lit(mark))
-    return upsert(spark, target, stage(raw), keys, partition_col, search_days=search_days)
+        micros, newest = mark
+        raw = visible.where((F.col("date") >= F.lit(newest)) & (F.col(time_col) > F.timestamp_micros(F.lit(micros))))
+    return upsert(spark, target, stage(raw), keys, partition_col)
 
 
 def folder_dates(df: DataFrame, column: str = "date") -> list[dt.date]:

@@ -4,13 +4,13 @@ Each job reads a dataset folder as a file stream with its declared schema,
 keeps its progress (and any aggregation state) in a checkpoint folder, and
 writes to a table:
 
-- staged fills: each micro-batch is staged and upserted on (trade_id,
-  trader), so late and re-delivered rows are kept and a replayed batch
-  gives the same table;
+- staged fills: each micro-batch is staged once into a log of batches, and
+  the keys it holds are upserted from there, so late and re-delivered rows
+  are kept however the stream is cut, and a replayed batch changes nothing;
 - trader daily: a stateful aggregation in update mode whose changed rows
   are upserted into the trader_daily table;
-- 1-minute candles: an event-time window aggregation with a watermark in
-  append mode, which emits each bar once, when it is finished;
+- 1-minute candles: each batch's partial bars go to such a log, and the
+  bars they belong to are merged anew and replaced, however late they come;
 - top of book: a stateless projection appended through the exactly-once
   file sink.
 
@@ -22,13 +22,17 @@ with the same checkpoint to continue where it left off.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidemark.functions.exprs import utc_date
 from tidemark.operators.orderbook import top_of_book
 from tidemark.operators.staging import stage_fills, venue_perp_fills
 from tidemark.operators.traders import DAILY_KEYS
+from tidemark.session import ensure_checkpoint_dir
 from tidemark.sources.lake import read_stream
 from tidemark.sources.tables import upsert
 
@@ -53,19 +57,40 @@ def _run(writer, available_now: bool, processing_time: str | None) -> StreamingQ
     return writer.trigger(processingTime=processing_time or "1 minute").start()
 
 
+def _with_earlier_batches(batch: DataFrame, checkpoint: str, epoch_id: int,
+                          keys: Sequence[str]) -> DataFrame:
+    """Keep a batch in the log beside the checkpoint; return all logged rows that have its keys.
+
+    The batch is evaluated once.  A replayed batch replaces its own folder.
+    The range of the first key lets Parquet statistics skip most of the log.
+    """
+    spark, log = batch.sparkSession, checkpoint.rstrip("/") + "-batches"
+    own = f"{log}/batch={epoch_id}"
+    batch.write.mode("overwrite").parquet(own)
+    new = spark.read.schema(batch.schema).parquet(own)
+    low, high = new.agg(F.min(keys[0]), F.max(keys[0])).first()
+    if low is None:
+        return new
+    logged = spark.read.schema(batch.schema).option("basePath", log).parquet(log).select(*batch.columns)
+    return logged.where(F.col(keys[0]).between(F.lit(low), F.lit(high))).join(
+        new.select(*keys).distinct(), list(keys), "left_semi")
+
+
 def stream_staged_fills(spark: SparkSession, source: Source, target: str, checkpoint: str,
                         dex: str = "core", files_per_batch: int | None = None,
                         available_now: bool = True,
                         processing_time: str | None = None) -> StreamingQuery:
     """Stage new fill files of one venue and upsert each micro-batch into ``target``.
 
-    Within a batch a key keeps only the rows of its latest day folder, which
-    is what upserting the folders one by one in date order would leave.
+    A key keeps the rows of its latest day folder, repeats included, whatever
+    files come together in a batch: what upserting whole folders one by one in
+    date order would leave.
     """
     staged = stage_fills(venue_perp_fills(_stream(spark, source, "fills", files_per_batch), dex))
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        upsert(batch.sparkSession, target, batch, STAGED_KEYS, "partition_date",
+        rows = _with_earlier_batches(batch, checkpoint, epoch_id, STAGED_KEYS)
+        upsert(batch.sparkSession, target, rows, STAGED_KEYS, "partition_date",
                last_partition_per_key=True)
 
     writer = staged.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
@@ -88,19 +113,16 @@ def daily_aggregates(staged: DataFrame) -> DataFrame:
 
 def stream_trader_daily(spark: SparkSession, source: Source, target: str, checkpoint: str,
                         dex: str = "core", files_per_batch: int | None = None,
-                        watermark_delay: str | None = None, available_now: bool = True,
+                        available_now: bool = True,
                         processing_time: str | None = None) -> StreamingQuery:
     """Keep the trader_daily table current from a fills stream.
 
     The running totals live in the checkpoint's state store; every batch
     upserts the rows whose totals changed, so a replayed batch rewrites the
-    same values and nothing is counted twice.  Without ``watermark_delay``
-    every day stays open to late rows; with it, state older than the delay
-    is dropped and later rows for those days are ignored.
+    same values and nothing is counted twice.  Every day stays open to late
+    rows.
     """
     staged = stage_fills(venue_perp_fills(_stream(spark, source, "fills", files_per_batch), dex))
-    if watermark_delay is not None:
-        staged = staged.withWatermark("timestamp", watermark_delay)
     totals = daily_aggregates(staged)
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
@@ -109,41 +131,54 @@ def stream_trader_daily(spark: SparkSession, source: Source, target: str, checkp
             "trade_date", "trader", "base_symbol", "trade_count", "volume_usd", "realized_pnl",
             "fees_paid", "liquidations", "buys", "sells", "avg_trade_size_usd", "taker_fills",
             "maker_fills")
-        upsert(batch.sparkSession, target, rows, DAILY_KEYS, "trade_date")
+        ensure_checkpoint_dir(batch.sparkSession)
+        upsert(batch.sparkSession, target, rows.checkpoint(), DAILY_KEYS, "trade_date")
 
     writer = (totals.writeStream.outputMode("update").foreachBatch(apply)
               .option("checkpointLocation", checkpoint))
     return _run(writer, available_now, processing_time)
 
 
-def minute_bars(candles: DataFrame, watermark_delay: str = "1 day", width: str = "1 minute") -> DataFrame:
-    """Event-time bars of a candle stream; a bar is final once the watermark passes its end."""
-    first = F.min(F.struct(F.col("timestamp").alias("t"), F.col("open").alias("v")))
-    last = F.max(F.struct(F.col("timestamp").alias("t"), (-F.col("close")).alias("v")))
-    bars = (candles.withWatermark("timestamp", watermark_delay)
-            .groupBy("dex", "coin", F.window("timestamp", width).alias("w"))
-            .agg(first.alias("_first"), last.alias("_last"),
-                 F.max("high").alias("high"), F.min("low").alias("low"),
-                 F.sum("volume").alias("volume"), F.sum("volume_quote").alias("volume_quote"),
-                 F.sum("trade_count").alias("trade_count")))
-    return bars.select(
-        "dex", "coin", F.col("w.start").alias("bucket_start"), F.col("_first.v").alias("open"),
-        "high", "low", (-F.col("_last.v")).cast(candles.schema["close"].dataType).alias("close"),
-        "volume", "volume_quote", "trade_count")
+BAR_KEYS = ("bucket_start", "dex", "coin")
+
+
+def partial_bars(candles: DataFrame) -> DataFrame:
+    """What some candles say of their 1-minute bars, with the times of the first and last one."""
+    return candles.groupBy(F.date_trunc("minute", "timestamp").alias("bucket_start"), "dex", "coin").agg(
+        F.min(F.struct(F.col("timestamp").alias("at"), F.col("open").alias("price"))).alias("first"),
+        F.max(F.struct(F.col("timestamp").alias("at"), (-F.col("close")).alias("price"))).alias("last"),
+        F.max("high").alias("high"), F.min("low").alias("low"), F.sum("volume").alias("volume"),
+        F.sum("volume_quote").alias("volume_quote"), F.sum("trade_count").alias("trade_count"))
+
+
+def merged_bars(partial: DataFrame) -> DataFrame:
+    """One finished bar per key from any number of partial ones."""
+    def as_before(name: str, value: Column) -> Column:
+        return value.cast(partial.schema[name].dataType).alias(name)
+
+    price = partial.schema["high"].dataType
+    return partial.groupBy(*BAR_KEYS).agg(
+        F.min("first")["price"].cast(price).alias("open"), F.max("high").alias("high"), F.min("low").alias("low"),
+        (-F.max("last")["price"]).cast(price).alias("close"),
+        *[as_before(name, F.sum(name)) for name in ("volume", "volume_quote", "trade_count")])
 
 
 def stream_candles_1m(spark: SparkSession, source: Source, target: str, checkpoint: str,
-                      watermark_delay: str = "1 day", files_per_batch: int | None = None,
-                      available_now: bool = True,
+                      files_per_batch: int | None = None, available_now: bool = True,
                       processing_time: str | None = None) -> StreamingQuery:
-    """Append each finished 1-minute bar of a candle stream to the ``target`` table.
+    """Keep one row per 1-minute bar of a candle stream in ``target``, stored by ``bar_date``.
 
-    A candle stored in a later folder than its bar still counts as long as it
-    arrives within ``watermark_delay`` of the newest candle seen.
+    A candle counts however late it comes: its bar is worked out again from
+    all partial bars of its key and replaces the stored one.
     """
-    bars = minute_bars(_stream(spark, source, "candles", files_per_batch), watermark_delay)
-    writer = (bars.writeStream.outputMode("append").format("parquet")
-              .option("path", target).option("checkpointLocation", checkpoint))
+    candles = _stream(spark, source, "candles", files_per_batch)
+
+    def apply(batch: DataFrame, epoch_id: int) -> None:
+        partial = _with_earlier_batches(partial_bars(batch), checkpoint, epoch_id, BAR_KEYS)
+        bars = merged_bars(partial).withColumn("bar_date", utc_date(F.col("bucket_start")))
+        upsert(batch.sparkSession, target, bars, (*BAR_KEYS, "bar_date"), "bar_date")
+
+    writer = candles.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     return _run(writer, available_now, processing_time)
 
 
