@@ -129,11 +129,12 @@ def range_end_of_fills(staged: DataFrame) -> dt.date:
     """The day after the UTC day of the newest staged fill: the dashboard range's end.
 
     The same day as :func:`range_end` over the daily rows, found with a
-    one-column maximum instead of the daily aggregation.
+    one-column maximum instead of the daily aggregation.  Without fills every
+    range is empty, and the first day of the epoch stands for its end.
     """
     micros = staged.agg(F.max(F.unix_micros("timestamp"))).first()[0]
     if micros is None:
-        raise ValueError("no fills to place a dashboard range on")
+        return dt.date(1970, 1, 1)
     return dt.date(1970, 1, 1) + dt.timedelta(days=micros // 86_400_000_000 + 1)
 
 

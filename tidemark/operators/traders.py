@@ -69,24 +69,13 @@ def ntile_bucket(rank0: Column, rows: Column, buckets: int) -> Column:
     return F.when(rank0 < big, first_part).otherwise(second_part).cast("long")
 
 
-def _range_of(key: Column, splits: list[Column], lo: int, hi: int) -> Column:
-    """Number of sorted ``splits[lo:hi]`` below ``key`` plus ``lo``, by binary search."""
-    if lo == hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(splits[mid] < key, _range_of(key, splits, mid + 1, hi)).otherwise(
-        _range_of(key, splits, lo, mid))
-
-
-def global_rank(df: DataFrame, order: list[str], rows_per_range: int = 1_000_000,
-                max_ranges: int = 4096, sample_per_range: int = 64) -> DataFrame:
+def global_rank(df: DataFrame, order: list[str], rows_per_range: int = 1_000_000) -> DataFrame:
     """Add ``_rank0``, the zero-based position of each row in a total order, plus ``_rows``.
 
     A ranking window without PARTITION BY would sort every row in one task.
-    Instead the input is checkpointed once, split points on the full order
-    tuple are drawn from a bounded sample (so ties on a leading column are
-    split by the later ones), and each row finds its range by binary search
-    over the split points.  Rows are numbered within their range, and a
+    Instead Spark deals the rows into ranges of the whole order tuple (so ties
+    on a leading column are split by the later ones), and each row's range is
+    kept in a checkpoint.  Rows are numbered within their range, and a
     range's offset is the row count of the ranges before it: a table with one
     row per range, broadcast back.  ``order`` must be a total order (end in a
     unique column).
@@ -96,19 +85,11 @@ def global_rank(df: DataFrame, order: list[str], rows_per_range: int = 1_000_000
     ensure_checkpoint_dir(df.sparkSession)
     base = df.checkpoint(eager=True)
     rows = base.count()
-    key = F.struct(*[F.col(c) for c in order])
-    n_ranges = min(max_ranges, max(1, -(-rows // rows_per_range)))
-    range_id = F.lit(0)
+    n_ranges = max(1, -(-rows // rows_per_range))
+    keyed = base.withColumn("_range", F.lit(0))
     if n_ranges > 1:
-        fraction = min(1.0, sample_per_range * n_ranges / rows)
-        sample = base.select(*order).sample(False, fraction, seed=7).orderBy(*order).collect()
-        picks = sorted({tuple(sample[(len(sample) * i) // n_ranges]) for i in range(1, n_ranges)}
-                       if sample else set())
-        types = {f.name: f.dataType for f in base.schema.fields}
-        splits = [F.struct(*[F.lit(v).cast(types[c]).alias(c) for v, c in zip(p, order)])
-                  for p in picks]
-        range_id = _range_of(key, splits, 0, len(splits))
-    keyed = base.withColumn("_range", range_id)
+        keyed = (base.repartitionByRange(n_ranges, *order)
+                 .withColumn("_range", F.spark_partition_id()).checkpoint())
     within = Window.partitionBy("_range").orderBy(*order)
     local = keyed.withColumn("_local", F.row_number().over(within) - 1)
     counts = keyed.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))

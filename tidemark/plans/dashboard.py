@@ -2,11 +2,13 @@
 
 All start from the staged perp fills of one venue (default ``core``) over
 the trailing 30 days.  The dashboard range is the 30 days up to the latest
-trade day.
+trade day, or those before ``end``.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import metrics as ops
@@ -19,18 +21,21 @@ from tidemark.plans.common import (
     staged,
 )
 from tidemark.plans.traders import COHORT_RETENTION_SQL
-from tidemark.sources.lake import DateLike
+from tidemark.sources.lake import DateLike, as_date
 
 
 def _daily(spark: SparkSession, root: str, dex: str, as_of: DateLike | None) -> DataFrame:
     return trader_daily(staged(spark, root, dex, as_of))
 
 
-def _daily_and_end(spark: SparkSession, root: str, dex: str,
-                   as_of: DateLike | None) -> tuple[DataFrame, object]:
-    """Daily rows and the dashboard range's end, found without aggregating twice."""
-    rows = staged(spark, root, dex, as_of)
-    return trader_daily(rows), ops.range_end_of_fills(rows)
+def _daily_and_end(spark: SparkSession, root: str, dex: str, as_of: DateLike | None,
+                   end: DateLike | None) -> tuple[DataFrame, dt.date]:
+    """Daily rows and the day after the dashboard range, found without aggregating twice.
+
+    A range that ends on a given day is staged as of that day, unless ``as_of`` says otherwise.
+    """
+    rows = staged(spark, root, dex, as_of if as_of is not None else end)
+    return trader_daily(rows), as_date(end) if end is not None else ops.range_end_of_fills(rows)
 
 
 def fill_metrics(spark: SparkSession, root: str, dex: str = "core",
@@ -58,72 +63,82 @@ def trader_tiers(spark: SparkSession, root: str, dex: str = "core",
 
 
 def metric_series(spark: SparkSession, root: str, dex: str = "core",
-                  as_of: DateLike | None = None, days: int = 30) -> DataFrame:
+                  as_of: DateLike | None = None, days: int = 30,
+                  end: DateLike | None = None) -> DataFrame:
     """Daily headline measures over the dashboard range."""
-    daily, end = _daily_and_end(spark, root, dex, as_of)
+    daily, end = _daily_and_end(spark, root, dex, as_of, end)
     return ops.metric_series(daily, end, days)
 
 
 def kpi_comparison(spark: SparkSession, root: str, dex: str = "core",
-                   as_of: DateLike | None = None, days: int = 30) -> DataFrame:
+                   as_of: DateLike | None = None, days: int = 30,
+                   end: DateLike | None = None) -> DataFrame:
     """Headline measures of the range against the period before, with percent change."""
-    daily, end = _daily_and_end(spark, root, dex, as_of)
+    daily, end = _daily_and_end(spark, root, dex, as_of, end)
     return ops.kpi_comparison(daily, end, days)
 
 
 def volume_share_by_symbol(spark: SparkSession, root: str, dex: str = "core",
-                           as_of: DateLike | None = None, days: int = 30) -> DataFrame:
+                           as_of: DateLike | None = None, days: int = 30,
+                           end: DateLike | None = None) -> DataFrame:
     """Each base symbol's share of the range's volume."""
-    daily, end = _daily_and_end(spark, root, dex, as_of)
+    daily, end = _daily_and_end(spark, root, dex, as_of, end)
     return ops.volume_share_by_symbol(daily, end, days)
 
 
 def top_coin_series(spark: SparkSession, root: str, dex: str = "core",
-                    as_of: DateLike | None = None, days: int = 30) -> DataFrame:
+                    as_of: DateLike | None = None, days: int = 30,
+                    end: DateLike | None = None) -> DataFrame:
     """Daily volume of the five largest base symbols of the range."""
-    daily, end = _daily_and_end(spark, root, dex, as_of)
+    daily, end = _daily_and_end(spark, root, dex, as_of, end)
     return ops.top_coin_series(daily, end, days)
 
 
 def coin_leaderboard(spark: SparkSession, root: str, dex: str = "core",
-                     as_of: DateLike | None = None, days: int = 30) -> DataFrame:
+                     as_of: DateLike | None = None, days: int = 30,
+                     end: DateLike | None = None) -> DataFrame:
     """The ten base symbols with the most volume in the range."""
-    daily, end = _daily_and_end(spark, root, dex, as_of)
+    daily, end = _daily_and_end(spark, root, dex, as_of, end)
     return ops.coin_leaderboard(daily, end, days)
 
 
 def daily_pnl(spark: SparkSession, root: str, dex: str = "core",
-              as_of: DateLike | None = None, days: int = 30) -> DataFrame:
+              as_of: DateLike | None = None, days: int = 30,
+              end: DateLike | None = None) -> DataFrame:
     """Realized PnL per day of the range."""
-    daily, end = _daily_and_end(spark, root, dex, as_of)
+    daily, end = _daily_and_end(spark, root, dex, as_of, end)
     return ops.daily_pnl(daily, end, days)
 
 
 def daily_active_traders(spark: SparkSession, root: str, dex: str = "core",
-                         as_of: DateLike | None = None, days: int = 30) -> DataFrame:
+                         as_of: DateLike | None = None, days: int = 30,
+                         end: DateLike | None = None) -> DataFrame:
     """Distinct traders per day of the range."""
-    daily, end = _daily_and_end(spark, root, dex, as_of)
+    daily, end = _daily_and_end(spark, root, dex, as_of, end)
     return ops.daily_active_traders(daily, end, days)
 
 
 def traders_by_volume_tier(spark: SparkSession, root: str, dex: str = "core",
-                           as_of: DateLike | None = None, days: int = 30) -> DataFrame:
+                           as_of: DateLike | None = None, days: int = 30,
+                           end: DateLike | None = None) -> DataFrame:
     """Traders who started in the range, counted per volume tier."""
-    daily, end = _daily_and_end(spark, root, dex, as_of)
+    daily, end = _daily_and_end(spark, root, dex, as_of, end)
     return ops.traders_by_volume_tier(trader_summary(daily), end, days)
 
 
 def traders_by_pnl_cohort(spark: SparkSession, root: str, dex: str = "core",
-                          as_of: DateLike | None = None, days: int = 30) -> DataFrame:
+                          as_of: DateLike | None = None, days: int = 30,
+                          end: DateLike | None = None) -> DataFrame:
     """Traders who started in the range, counted per lifetime-PnL cohort."""
-    daily, end = _daily_and_end(spark, root, dex, as_of)
+    daily, end = _daily_and_end(spark, root, dex, as_of, end)
     return ops.traders_by_pnl_cohort(trader_summary(daily), end, days)
 
 
 def retention_curve(spark: SparkSession, root: str, dex: str = "core",
-                    as_of: DateLike | None = None, days: int = 30) -> DataFrame:
+                    as_of: DateLike | None = None, days: int = 30,
+                    end: DateLike | None = None) -> DataFrame:
     """Unweighted mean retention per week offset over cohorts of the range."""
-    daily, end = _daily_and_end(spark, root, dex, as_of)
+    daily, end = _daily_and_end(spark, root, dex, as_of, end)
     return ops.retention_curve(cohort_retention(daily), end, days)
 
 

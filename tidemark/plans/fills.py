@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import fills as ops
 from tidemark.plans.common import busiest, fills, middle_date, save
-from tidemark.sources.lake import DateLike, as_date, as_timestamp, scan_partitioned, table_path
+from tidemark.sources.lake import DateLike, as_date, as_timestamp
 
 
 def _day_and_coin(raw: DataFrame, day: DateLike | None, coin: str | None) -> tuple[dt.date, str]:
@@ -42,12 +42,11 @@ def first_fills(spark: SparkSession, root: str, day: DateLike | None = None,
 def fills_in_range(spark: SparkSession, root: str, start: DateLike | None = None,
                    end: DateLike | None = None, dexes: list[str] | None = None) -> DataFrame:
     """Fills of the day folders from ``start`` to ``end`` inclusive; missing days add nothing."""
-    path = table_path(root, "fills")
-    if start is None:
-        start = middle_date(fills(spark, root))
-    start = as_date(start)
+    raw = fills(spark, root)
+    start = as_date(start) if start is not None else middle_date(raw)
     end = as_date(end) if end is not None else start + dt.timedelta(days=6)
-    return scan_partitioned(spark, path, "fills", start, end, dexes)
+    rows = raw.where(F.col("date").between(F.lit(start), F.lit(end)))
+    return rows if dexes is None else rows.where(F.col("dex").isin(dexes))
 
 
 def liquidations_between(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
