@@ -9,10 +9,10 @@ from __future__ import annotations
 import argparse
 import sys
 
-from tidemark.plans import dashboard, fills, markets, pipeline, positions, quality, traders
+from tidemark.plans import dashboard, fills, flow, markets, pipeline, positions, quality, traders
 from tidemark.session import get_session
 
-MODULES = (traders, fills, markets, positions, dashboard, quality, pipeline)
+MODULES = (traders, fills, flow, markets, positions, dashboard, quality, pipeline)
 
 
 def find_job(name: str):

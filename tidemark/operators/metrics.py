@@ -207,6 +207,22 @@ def percent_of_total(df: DataFrame, dim: str, name: str,
         dim, name, F.try_divide(F.col(name), F.col("_total")).alias("percent_of_total"))
 
 
+def measure_shares(df: DataFrame, dim: str, measures: Mapping[str, Measure]) -> DataFrame:
+    """Value and share of the total of every measure but means and ratios, one row each per group.
+
+    Groups come as text in ``group_value``.  All measures take two aggregations: by group and in total.
+    """
+    names = [name for name in measures if name not in NON_ADDITIVE]
+    totals = metrics_view(df, [], measures, names).select(
+        F.lit(1).alias("_all"), *[F.col(name).cast("double").alias(f"_{name}") for name in names])
+    groups = metrics_view(df, [dim], measures, names).withColumn("_all", F.lit(1))
+    cells = [F.struct(F.lit(name).alias("measure"), F.col(name).cast("double").alias("value"),
+                      F.try_divide(F.col(name).cast("double"), F.col(f"_{name}")).alias("percent_of_total"))
+             for name in names]
+    return groups.join(F.broadcast(totals), "_all").select(
+        F.lit(dim).alias("dimension"), F.col(dim).cast("string").alias("group_value"), F.inline(F.array(*cells)))
+
+
 def volume_share_by_symbol(daily: DataFrame, end: dt.date, days: int = 30) -> DataFrame:
     """Each base symbol's share of total volume in the dashboard range."""
     rows = daily.where(in_range("trade_date", end, days))

@@ -8,8 +8,10 @@ trade day, or those before ``end``.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.operators import metrics as ops
 from tidemark.operators.traders import cohort_retention, trader_daily, trader_summary
@@ -86,6 +88,25 @@ def volume_share_by_symbol(spark: SparkSession, root: str, dex: str = "core",
     return ops.volume_share_by_symbol(daily, end, days)
 
 
+def measure_shares(spark: SparkSession, root: str, dex: str = "core",
+                   as_of: DateLike | None = None, days: int = 30,
+                   end: DateLike | None = None) -> DataFrame:
+    """Each group's share of every measure of the three metrics views that can be shared out."""
+    daily, end = _daily_and_end(spark, root, dex, as_of, end)
+    traders = trader_summary(daily).where(ops.in_range("first_trade_date", end, days)).withColumns({
+        "volume_tier": ops.volume_tier(F.col("volume_percentile")),
+        "pnl_cohort": ops.pnl_cohort(F.col("lifetime_pnl"))})
+    views = [
+        ("fills_daily", daily.where(ops.in_range("trade_date", end, days)), "base_symbol", ops.FILL_MEASURES),
+        ("trader_summary", traders, "volume_tier", ops.TRADER_MEASURES),
+        ("trader_summary", traders, "pnl_cohort", ops.TRADER_MEASURES),
+        ("cohort_retention", cohort_retention(daily), "cohort_week", ops.RETENTION_MEASURES),
+    ]
+    return reduce(DataFrame.unionByName, [
+        ops.measure_shares(rows, dim, measures).select(F.lit(view).alias("metrics_view"), "*")
+        for view, rows, dim, measures in views])
+
+
 def top_coin_series(spark: SparkSession, root: str, dex: str = "core",
                     as_of: DateLike | None = None, days: int = 30,
                     end: DateLike | None = None) -> DataFrame:
