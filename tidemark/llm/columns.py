@@ -34,10 +34,12 @@ def ascii_case_key(text: Column) -> Column:
 def word_hashes(text: Column) -> Column:
     """64-bit hashes of a text's words in order, without regard to case and punctuation marks.
 
-    Words end at spaces and line feeds.  Replacing single characters is several times faster
+    Words end at ASCII white space.  Replacing single characters is several times faster
     than a pattern.
     """
-    plain = F.replace(F.lower(text), F.lit("\n"), F.lit(" "))
+    plain = F.lower(text)
+    for space in ASCII_SPACE[1:]:
+        plain = F.replace(plain, F.lit(space), F.lit(" "))
     for mark in ".,;:!?":
         plain = F.replace(plain, F.lit(mark), F.lit(""))
     hashes = F.transform(F.split(plain, " "), lambda word: F.xxhash64(word))

@@ -24,8 +24,8 @@ OWN_CLASSES, SHARED_CLASSES = 48, 16
 CLASSES = OWN_CLASSES + SHARED_CLASSES
 NEIGHBOURS = (-2, -1, 1, 2)
 HIDDEN = 16
-#: The network learns from every 16th word of all texts, in steps of this many words.
-TRAIN_EVERY, STEP_WORDS, RATE = 16, 128, 0.1
+#: The network learns from every word of all texts, in steps of this many words.
+STEP_WORDS, RATE = 1024, 0.1
 SCORE_WORDS = 1 << 15
 
 
@@ -58,22 +58,28 @@ class Network:
             np.split(self.values, np.cumsum(sizes)[:-1]), shapes)]
         self.seen = np.full(len(self.values), 1e-2, np.float32)
 
-    def forward(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The hidden layer, the classes' scores and the logarithms of what these sum to."""
+    def forward(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The hidden layer, the classes' scores, their exponentials and what these sum to."""
         embedded, bias, output, base = self.parts
-        hidden = np.tanh(sum(embedded[j][around[j]] for j in range(len(NEIGHBOURS))) + bias)
-        scores = hidden @ output + base
+        hidden = sum(np.take(embedded[j], around[j], axis=0) for j in range(len(NEIGHBOURS)))
+        hidden = np.tanh(hidden + bias)
+        scores = hidden @ output
+        scores += base
         scores -= scores.max(axis=1, keepdims=True)
-        return hidden, scores, np.log(np.exp(scores).sum(axis=1))
+        odds = np.exp(scores)
+        return hidden, scores, odds, odds.sum(axis=1)
 
     def learn(self, around: np.ndarray, target: np.ndarray) -> None:
-        hidden, scores, total = self.forward(around)
-        error = np.exp(scores - total[:, None])
-        error[np.arange(len(target)), target] -= 1
-        error /= len(target)
+        hidden, _, error, total = self.forward(around)
+        rows = np.arange(len(target))
+        error /= total[:, None]
+        error[rows, target] -= 1
+        error /= np.float32(len(target))
         back = (error @ self.parts[2].T) * (1 - hidden**2)
-        known = np.arange(CLASSES + 1)[:, None]
-        slopes = [np.stack([(known == around[j]).astype(np.float32) @ back for j in range(len(NEIGHBOURS))]),
+        by_class = np.zeros((len(NEIGHBOURS), len(target), CLASSES + 1), np.float32)
+        for marks, classes in zip(by_class, around):
+            marks[rows, classes] = 1
+        slopes = [np.stack([marks.T @ back for marks in by_class]),
                   back.sum(axis=0), hidden.T @ error, error.sum(axis=0)]
         slope = np.concatenate([part.ravel() for part in slopes])
         self.seen += slope**2
@@ -121,11 +127,11 @@ def train(words: DataFrame, vocabulary: Vocabulary) -> Network:
         for batch in batches:
             found, owner = _texts(batch, 0)
             classes = shared.value.classes[found]
-            targets = np.random.default_rng(len(found)).permutation(np.arange(0, len(found), TRAIN_EVERY))
+            targets = np.random.default_rng(len(found)).permutation(len(found))
             for start in range(0, len(targets), STEP_WORDS):
                 step = targets[start:start + STEP_WORDS]
                 network.learn(_around(classes, owner, step), classes[step])
-            learned += len(targets)
+            learned += len(found)
         if learned:
             yield pa.RecordBatch.from_arrays([
                 pa.array(np.arange(len(network.values), dtype=np.int32)),
@@ -160,8 +166,8 @@ def pseudo_likelihood(df: DataFrame, id_column: str = "doc_id", text_column: str
             classes, fit = known.classes[found], known.within[found]
             for start in range(0, len(found), SCORE_WORDS):
                 part = np.arange(start, min(start + SCORE_WORDS, len(found)))
-                _, scores, total = network.forward(_around(classes, owner, part))
-                fit[part] += scores[np.arange(len(part)), classes[part]] - total
+                _, scores, _, total = network.forward(_around(classes, owner, part))
+                fit[part] += scores[np.arange(len(part)), classes[part]] - np.log(total)
             n = np.bincount(owner, minlength=batch.num_rows)
             total = np.bincount(owner, weights=fit, minlength=batch.num_rows)
             mean = pa.array(total / np.maximum(n, 1), mask=n == 0)
