@@ -10,7 +10,8 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("fills", "candles", "perp_positions", "spot_balances", "account_values", "order_books")
+TABLES = ("fills", "candles", "perp_positions", "spot_balances", "account_values", "order_books",
+          "mark_prices")
 
 
 @pytest.fixture(scope="session")

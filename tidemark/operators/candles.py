@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.exprs import time_bucket
+from tidemark.functions.exprs import time_bucket, utc_date
 from tidemark.sources.lake import DateLike, as_date, as_timestamp
 
 CANDLE_VALUES = ("timestamp", "open", "high", "low", "close", "volume", "trade_count")
@@ -68,3 +68,31 @@ def top_markets(candles: DataFrame, n: int = 20) -> DataFrame:
     ranked = totals.withColumn("rank", F.row_number().over(by_date).cast("long"))
     return ranked.where(F.col("rank") <= n).select("date", "rank", "base_symbol", "dex",
                                                    "total_volume")
+
+
+def reconcile_candles(fills: DataFrame, candles: DataFrame) -> DataFrame:
+    """Per day and market, where the 1-second bars and the fills that they sum up disagree.
+
+    Each trade counts once, through its taker's fill, and rows delivered again in another
+    folder count once.  Fills are summed by price within a second before they meet their bar.
+    """
+    second = ["dex", "coin", "second"]
+    starts = F.floor(F.unix_micros("timestamp") / 1_000_000).alias("second")
+    traded = fills.where("crossed").drop("date").distinct().groupBy("dex", "coin", starts, "price").agg(
+        F.count(F.lit(1)).alias("fills"), F.sum("size").alias("fill_volume"))
+    bars = candles.drop("date").distinct().groupBy("dex", "coin", starts).agg(
+        F.min("low").alias("low"), F.max("high").alias("high"), F.sum("volume").alias("bar_volume"),
+        F.lit(1).alias("bars"))
+    met = traded.join(bars.drop("bar_volume"), second, "full").select(
+        *second, "fills", "fill_volume", F.when(F.col("bars").isNull(), F.col("fills")).alias("fills_without_bar"),
+        F.when(F.col("fills").isNull(), 1).alias("bars_without_fills"),
+        F.when((F.col("price") < F.col("low")) | (F.col("price") > F.col("high")), F.col("fills"))
+        .alias("fills_out_of_range"))
+    rows = met.unionByName(bars.select(*second, "bars", "bar_volume"), allowMissingColumns=True)
+
+    def total(name: str, kind: str = "long"):
+        return F.coalesce(F.sum(name), F.lit(0)).cast(kind).alias(name)
+
+    return rows.groupBy(utc_date(F.timestamp_seconds("second")).alias("trade_date"), "dex", "coin").agg(
+        total("fills"), total("bars"), total("fills_without_bar"), total("bars_without_fills"),
+        total("fills_out_of_range"), total("fill_volume", "decimal(30,10)"), total("bar_volume", "decimal(30,10)"))

@@ -95,12 +95,12 @@ def snapshot_file_times(spark: SparkSession, root: str) -> DataFrame:
     return ops.snapshot_file_times(_positions(spark, root))
 
 
-_MS = "TRY_CAST(NULLIF(regexp_extract(file_name, '_([0-9]+)\\.parquet', 1), '') AS BIGINT)"
+CAPTURE_MS_SQL = "TRY_CAST(NULLIF(regexp_extract(file_name, '_([0-9]+)\\.parquet', 1), '') AS BIGINT)"
 
 #: Staged positions: latest capture per (date, user, market) over the trailing 30 days.
 STAGED_POSITIONS_CTE_SQL = f"""
 pos_params AS (SELECT CAST(max(date) + INTERVAL 1 DAY AS DATE) AS as_of FROM perp_positions),
-pos_window AS (SELECT *, {_MS} AS ms FROM perp_positions, pos_params
+pos_window AS (SELECT *, {CAPTURE_MS_SQL} AS ms FROM perp_positions, pos_params
                WHERE date >= CAST(pos_params.as_of - INTERVAL 30 DAY AS DATE)),
 pos_ranked AS (SELECT *, row_number() OVER (PARTITION BY date, "user", market
                        ORDER BY ms DESC NULLS LAST, file_name DESC) AS rn FROM pos_window),
@@ -115,7 +115,7 @@ STAGE_POSITIONS_SQL = f"WITH {STAGED_POSITIONS_CTE_SQL} SELECT * FROM staged_pos
 #: Positions of each day's last capture file.
 STAGE_POSITIONS_LAST_FILE_SQL = f"""
 WITH p AS (SELECT CAST(max(date) + INTERVAL 1 DAY AS DATE) AS as_of FROM perp_positions),
-w AS (SELECT *, {_MS} AS ms FROM perp_positions, p
+w AS (SELECT *, {CAPTURE_MS_SQL} AS ms FROM perp_positions, p
       WHERE date >= CAST(p.as_of - INTERVAL 30 DAY AS DATE)),
 lastf AS (SELECT date, arg_max(file_name, (ms IS NOT NULL, coalesce(ms, 0), file_name)) AS f
           FROM w GROUP BY date),
@@ -168,8 +168,8 @@ ORDER BY balance DESC NULLS LAST, "user", file_name LIMIT 20"""
 
 
 def _last_capture_sql(table: str) -> str:
-    return f"""lastf AS (SELECT date, arg_max(file_name, ({_MS} IS NOT NULL,
-                      coalesce({_MS}, 0), file_name)) AS f FROM {table} GROUP BY date),
+    return f"""lastf AS (SELECT date, arg_max(file_name, ({CAPTURE_MS_SQL} IS NOT NULL,
+                      coalesce({CAPTURE_MS_SQL}, 0), file_name)) AS f FROM {table} GROUP BY date),
 rows AS (SELECT DISTINCT t.* FROM {table} t JOIN lastf ON t.date = lastf.date
          AND t.file_name = lastf.f)"""
 
@@ -190,7 +190,7 @@ FROM rows GROUP BY date, token"""
 
 #: Capture files with their parsed time and whether each is the day's last.
 SNAPSHOT_FILE_TIMES_SQL = f"""
-WITH f AS (SELECT date, file_name, {_MS} AS snapshot_ms, count(*) AS rows,
+WITH f AS (SELECT date, file_name, {CAPTURE_MS_SQL} AS snapshot_ms, count(*) AS rows,
                   count(DISTINCT ("user", market)) AS positions
            FROM perp_positions GROUP BY date, file_name),
 lastf AS (SELECT date, arg_max(file_name, (snapshot_ms IS NOT NULL, coalesce(snapshot_ms, 0),

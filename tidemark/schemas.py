@@ -126,6 +126,14 @@ ORDER_BOOK_COLUMNS = (
     ("date", DateType()),
 )
 
+MARK_PRICE_COLUMNS = (
+    ("market", StringType()),
+    ("dex", StringType()),
+    ("timestamp", TimestampType()),
+    ("mark_price", DEC),
+    ("date", DateType()),
+)
+
 SCHEMAS: dict[str, StructType] = {
     "fills": _struct(*FILL_COLUMNS),
     "candles": _struct(*CANDLE_COLUMNS),
@@ -133,6 +141,7 @@ SCHEMAS: dict[str, StructType] = {
     "spot_balances": _struct(*SPOT_BALANCE_COLUMNS),
     "account_values": _struct(*ACCOUNT_VALUE_COLUMNS),
     "order_books": _struct(*ORDER_BOOK_COLUMNS),
+    "mark_prices": _struct(*MARK_PRICE_COLUMNS),
 }
 
 #: Fill columns that the source documents as always present.
