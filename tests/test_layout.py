@@ -110,15 +110,13 @@ def test_jobs_run_on_the_raw_layout(spark, scratch):
     assert sorted((r.dex, r.coin, r.mid) for r in tob) == [("core", "AAA", 100.0), ("kilo", "AAA", 100.0)]
 
 
-def test_dates_from_folder_names(spark, scratch, sf001):
+def test_default_days_are_the_same_in_folders_and_in_one_table(spark, scratch, sf001):
     from tidemark.plans.common import middle_date, resolve_as_of
-    from tidemark.sources.lake import folder_dates_of, read_lake, read_table
+    from tidemark.sources.lake import read_lake, read_table
 
     flat = read_lake(spark, sf001, "fills")
-    assert folder_dates_of(flat) is None
     flat.write.partitionBy("date").parquet(f"{scratch}/fills")
     lake = read_table(spark, f"{scratch}/fills", "fills")
     exact = sorted(r[0] for r in flat.select("date").distinct().collect())
-    assert folder_dates_of(lake) == exact
     assert resolve_as_of(lake, None) == resolve_as_of(flat, None) == exact[-1] + dt.timedelta(days=1)
     assert middle_date(lake) == middle_date(flat)

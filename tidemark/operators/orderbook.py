@@ -94,7 +94,7 @@ def spread_by_coin(book: DataFrame) -> DataFrame:
 
 def quotes_between(book: DataFrame, dex: str, coin: str, start_ms: int, end_ms: int) -> DataFrame:
     """Best bid and ask text of one coin with ``start_ms <= block_time_ms <= end_ms``."""
-    rows = book.where((F.col("dex") == dex) & (coin_from_file("file_name") == coin)
+    rows = book.where((F.col("dex") == dex) & (F.col("file_name") == f"{coin}.parquet")
                       & F.col("block_time_ms").between(start_ms, end_ms))
     return rows.select("block_time_ms", best_level("bids", "px").alias("best_bid"),
                        best_level("asks", "px").alias("best_ask")).orderBy("block_time_ms")

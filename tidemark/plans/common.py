@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.staging import default_as_of, staged_fills
 from tidemark.session import table_dir
-from tidemark.sources.lake import DateLike, as_date, folder_dates_of, read_lake
-from tidemark.sources.tables import write_and_read
+from tidemark.sources.lake import DateLike, as_date, read_lake
+from tidemark.sources.tables import folder_dates, write_and_read
 
 
 def fills(spark: SparkSession, root: str) -> DataFrame:
@@ -26,11 +26,8 @@ def fills(spark: SparkSession, root: str) -> DataFrame:
 
 
 def resolve_as_of(df: DataFrame, as_of: DateLike | None) -> dt.date:
-    """``as_of``, or the day after the latest date of a dataset as read."""
-    if as_of is not None:
-        return as_date(as_of)
-    folders = folder_dates_of(df)
-    return folders[-1] + dt.timedelta(days=1) if folders else default_as_of(df)
+    """``as_of``, or the day after the latest date of a dataset."""
+    return default_as_of(df) if as_of is None else as_date(as_of)
 
 
 def staged(spark: SparkSession, root: str, dex: str = "core", as_of: DateLike | None = None,
@@ -44,10 +41,9 @@ def middle_date(df: DataFrame, column: str = "date") -> dt.date:
     """The middle of the distinct dates (the earlier of the two middle ones).
 
     Only the list of dates reaches the driver; it is bounded by the calendar.
-    For a partitioned dataset as read it comes from the folder names alone.
+    No column of a partitioned dataset is read for it.
     """
-    dates = folder_dates_of(df, column) or sorted(
-        r[0] for r in df.select(column).distinct().collect() if r[0] is not None)
+    dates = folder_dates(df, column)
     if not dates:
         raise ValueError("no dates to choose from")
     return dates[(len(dates) - 1) // 2]

@@ -9,7 +9,6 @@ whole folders before any file is opened, and a missing day is simply absent.
 from __future__ import annotations
 
 import datetime as dt
-import re
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,24 +64,6 @@ def read_lake(spark: SparkSession, root: str, dataset: str) -> DataFrame:
     return read_table(spark, table_path(root, dataset), dataset)
 
 
-def folder_dates_of(df: DataFrame, column: str = "date") -> list[dt.date] | None:
-    """Dates of a plain dataset read, taken from its ``column=`` folder names.
-
-    Spark has already listed the files to plan the read, so no file is
-    opened.  Returns None when any file lies outside such a folder (a single
-    exported table, say); callers then aggregate the column instead.  Use it
-    on a dataset as read, not on a filtered frame: folders are listed whole.
-    """
-    pattern = re.compile(rf"/{re.escape(column)}=(\d{{4}}-\d{{2}}-\d{{2}})/")
-    dates = set()
-    for path in df.inputFiles():
-        match = pattern.search(path)
-        if match is None:
-            return None
-        dates.add(dt.date.fromisoformat(match.group(1)))
-    return sorted(dates) if dates else None
-
-
 def scan_day(spark: SparkSession, path: str, dataset: str, day: DateLike,
              dex: str | None = None) -> DataFrame:
     """One day folder of a dataset, optionally one venue."""
