@@ -95,3 +95,27 @@ def test_likelihood_prefers_the_order_of_the_corpus(corpus, odd_texts):
     assert len(rows) == len(texts)
     assert rows[0].n_words == 0 and rows[0].per_word is None and rows[0].log_likelihood == 0
     assert rows[10].per_word > rows[len(texts) - 1].per_word + 0.5
+
+
+def test_each_word_has_a_probability_of_its_own():
+    import numpy as np
+
+    for size in (1, 30, 48, 50, 300, 9000):
+        tree = language_model.Tree(size)
+        taken, open_to = tree.paths(np.arange(size))
+        assert len(np.unique(taken, axis=0)) == size
+        around = np.full((4, size), size // 2)
+        fit = language_model.Network(tree).log_probability(around, np.arange(size), taken, open_to)
+        assert np.isclose(np.exp(fit).sum(), 1, atol=1e-4)
+
+
+def test_neighbours_tell_rare_words_apart(corpus, prose):
+    common = [f"common{i}" for i in range(60)]
+    chance = random.Random(4)
+    texts = []
+    for i in range(3000):
+        pair = ("left", "sinister") if i % 2 else ("right", "dexter")
+        texts.append(" ".join([*chance.choices(common, k=60), *pair, pair[0]]))
+    texts += ["left sinister left", "left dexter left", "right dexter right", "right sinister right"]
+    rows = {r.doc_id: r.log_likelihood for r in language_model.pseudo_likelihood(corpus(texts).coalesce(1)).collect()}
+    assert rows[3000] > rows[3001] + 1 and rows[3002] > rows[3003] + 1

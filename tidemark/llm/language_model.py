@@ -1,16 +1,22 @@
 """Scores texts by how well each word fits between its neighbours.
 
-Words are hashed into a vocabulary of fixed size and grouped into classes by how frequent
-they are in the whole corpus: frequent words have a class of their own.  A small network
-predicts each word's class from the two words before it and the two after it, and corpus
-counts give the word within its class.  The sum of the conditional log-probabilities is the
-text's pseudo-likelihood.  Every partition trains a copy of the network on its own texts, and
-the copies are averaged by the number of words that they have seen.
+All different words of the corpus are counted exactly and ranked by how frequent they are.
+A word's rank gives it a path in a tree that has as many levels as the vocabulary needs:
+frequent words end at the first level, the others lie deeper, each at a place of its own.  A
+small network predicts the path, level by level, from the paths of the two words before it
+and the two after it, and the word's share of the corpus is mixed in.  The sum of the
+conditional log-probabilities is the text's pseudo-likelihood.  Every partition trains a copy
+of the network on its own texts, and the copies are averaged by the number of words that they
+have seen.
+
+The counts are a table that is joined to the texts.  For that, texts are laid together in
+chunks, each of which lists its different words once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -18,132 +24,243 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.columns import read_table, text_of, word_hashes
+from tidemark.session import ensure_checkpoint_dir
 
-VOCABULARY = 1 << 16
-OWN_CLASSES, SHARED_CLASSES = 48, 16
-CLASSES = OWN_CLASSES + SHARED_CLASSES
+#: Branches at each level of the tree.  At the first, some are single words, the others bands.
+BRANCHES = 64
+OWN, BANDS = 48, 16
+#: Stands for a level that a path doesn't reach, and for places outside the text.
+NONE = BRANCHES
 NEIGHBOURS = (-2, -1, 1, 2)
 HIDDEN = 16
 #: The network learns from every word of all texts, in steps of this many words.
 STEP_WORDS, RATE = 1024, 0.1
 SCORE_WORDS = 1 << 15
-
-
-class Vocabulary:
-    """The class of each word bucket and its log-probability within the class."""
-
-    def __init__(self, counts: np.ndarray) -> None:
-        order = np.argsort(-counts, kind="stable")
-        self.classes = np.empty(len(counts), np.int64)
-        self.classes[order[:OWN_CLASSES]] = np.arange(OWN_CLASSES)
-        rest = order[OWN_CLASSES:]
-        mass = np.cumsum(counts[rest] + 1.0)
-        self.classes[rest] = OWN_CLASSES + np.minimum(
-            (mass - 1) * SHARED_CLASSES / mass[-1], SHARED_CLASSES - 1).astype(np.int64)
-        smoothed = counts + 1.0
-        totals = np.bincount(self.classes, weights=smoothed, minlength=CLASSES)
-        self.within = np.log(smoothed / totals[self.classes])
+#: The weight of a word's share of the corpus beside the network's prediction.
+SHARE_WEIGHT = 0.1
+#: A chunk ends with the text that reaches this many words.
+CHUNK_WORDS = 1 << 18
+
+
+class Tree:
+    """The paths of ``size`` words, numbered from the most frequent one."""
+
+    def __init__(self, size: int) -> None:
+        self.edges = np.rint(OWN * (max(size, OWN) / OWN) ** (np.arange(BANDS + 1) / BANDS)).astype(np.int64)
+        self.sizes = np.diff(self.edges)
+        self.depths = np.array([next(d for d in range(12) if BRANCHES**d >= n) for n in self.sizes.tolist()])
+        self.levels = 1 + int(self.depths.max())
+        self.first = np.concatenate([np.arange(OWN) < size, self.sizes > 0])
+
+    def paths(self, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The branch taken at each level, and how many branches there are to choose from."""
+        taken = np.full((len(ranks), self.levels), NONE)
+        open_to = np.full((len(ranks), self.levels), BRANCHES)
+        band = np.searchsorted(self.edges, ranks, "right") - 1
+        taken[:, 0] = np.where(band < 0, ranks, OWN + band)
+        for level in range(1, self.levels):
+            rows = np.flatnonzero((band >= 0) & (self.depths[band] >= level))
+            within = ranks[rows] - self.edges[band[rows]]
+            width = BRANCHES ** (self.depths[band[rows]] - level)
+            taken[rows, level] = within // width % BRANCHES
+            start = within - within % (width * BRANCHES)
+            open_to[rows, level] = np.minimum(-((start - self.sizes[band[rows]]) // width), BRANCHES)
+        return taken, open_to
 
 
 class Network:
-    """Class probabilities of a word from the classes around it."""
+    """Probabilities of a word's path from the paths around it."""
 
-    def __init__(self, values: np.ndarray | None = None) -> None:
-        shapes = [(len(NEIGHBOURS), CLASSES + 1, HIDDEN), (HIDDEN,), (HIDDEN, CLASSES), (CLASSES,)]
+    def __init__(self, tree: Tree, values: np.ndarray | None = None) -> None:
+        self.tree, levels = tree, tree.levels
+        steps = levels * (BRANCHES + 1)
+        shapes = [(len(NEIGHBOURS), steps, HIDDEN), (steps, HIDDEN), (levels, HIDDEN),
+                  (levels, HIDDEN, BRANCHES), (levels, BRANCHES)]
         sizes = [int(np.prod(shape)) for shape in shapes]
         if values is None:
             values = np.random.default_rng(5).normal(0, 0.1, sum(sizes))
         self.values = values.astype(np.float32)
-        self.parts = [part.reshape(shape) for part, shape in zip(
-            np.split(self.values, np.cumsum(sizes)[:-1]), shapes)]
+        self.shapes, self.cuts = shapes, np.cumsum(sizes)[:-1]
+        self.parts = self.split(self.values)
         self.seen = np.full(len(self.values), 1e-2, np.float32)
 
-    def forward(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """The hidden layer, the classes' scores, their exponentials and what these sum to."""
-        embedded, bias, output, base = self.parts
-        hidden = sum(np.take(embedded[j], around[j], axis=0) for j in range(len(NEIGHBOURS)))
-        hidden = np.tanh(hidden + bias)
-        scores = hidden @ output
-        scores += base
+    def split(self, values: np.ndarray) -> list[np.ndarray]:
+        return [part.reshape(shape) for part, shape in zip(np.split(values, self.cuts), self.shapes)]
+
+    def steps(self, taken: np.ndarray) -> np.ndarray:
+        """Paths as row numbers of the network's tables, which hold all levels."""
+        return taken + np.arange(self.tree.levels) * (BRANCHES + 1)
+
+    def level(self, level: int, context: np.ndarray, steps: np.ndarray,
+              open_to: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The hidden layer, the branches' scores, their exponentials and what these sum to."""
+        _, above, bias, output, base = self.parts
+        hidden = context + bias[level]
+        for earlier in range(level):
+            hidden += np.take(above, steps[:, earlier], axis=0)
+        np.tanh(hidden, out=hidden)
+        scores = hidden @ output[level]
+        scores += base[level]
         scores -= scores.max(axis=1, keepdims=True)
         odds = np.exp(scores)
-        return hidden, scores, odds, odds.sum(axis=1)
-
-    def learn(self, around: np.ndarray, target: np.ndarray) -> None:
-        hidden, _, error, total = self.forward(around)
-        rows = np.arange(len(target))
-        error /= total[:, None]
-        error[rows, target] -= 1
-        error /= np.float32(len(target))
-        back = (error @ self.parts[2].T) * (1 - hidden**2)
-        by_class = np.zeros((len(NEIGHBOURS), len(target), CLASSES + 1), np.float32)
-        for marks, classes in zip(by_class, around):
-            marks[rows, classes] = 1
-        slopes = [np.stack([marks.T @ back for marks in by_class]),
-                  back.sum(axis=0), hidden.T @ error, error.sum(axis=0)]
-        slope = np.concatenate([part.ravel() for part in slopes])
+        odds *= (np.arange(BRANCHES) < open_to[:, None]) if level else self.tree.first
+        return hidden, scores, odds, odds.sum(axis=1) + np.float32(1e-30)
+
+    def learn(self, around: np.ndarray, taken: np.ndarray, open_to: np.ndarray) -> None:
+        """One step; ``around`` has the neighbours' :meth:`steps` by neighbour and word."""
+        embedded, above, _, output, _ = self.parts
+        slope = np.zeros_like(self.values)
+        by_neighbour, by_above, by_bias, by_output, by_base = self.split(slope)
+        n, levels = taken.shape
+        context = sum(np.take(embedded[j], around[j, :, k], axis=0)
+                      for j in range(len(NEIGHBOURS)) for k in range(levels))
+        steps, back = self.steps(taken), np.zeros((n, HIDDEN), np.float32)
+        for level in range(levels):
+            rows = np.flatnonzero(taken[:, level] != NONE)
+            hidden, _, error, total = self.level(level, context[rows], steps[rows], open_to[rows, level])
+            error /= total[:, None]
+            error[np.arange(len(rows)), taken[rows, level]] -= 1
+            error /= np.float32(n)
+            own = (error @ output[level].T) * (1 - hidden**2)
+            back[rows] += own
+            by_bias[level], by_output[level], by_base[level] = own.sum(axis=0), hidden.T @ error, error.sum(axis=0)
+            if level:
+                by_above += self.marks(steps[rows, :level]).T @ own
+        for j in range(len(NEIGHBOURS)):
+            by_neighbour[j] = self.marks(around[j]).T @ back
         self.seen += slope**2
         self.values -= RATE * slope / np.sqrt(self.seen)
 
-
-def _texts(batch: pa.RecordBatch, column: int) -> tuple[np.ndarray, np.ndarray]:
-    """The words of a batch laid end to end, and the row that each belongs to."""
-    lengths = batch.column(column).value_lengths().to_numpy()
-    words = batch.column(column).flatten().to_numpy(zero_copy_only=False)
-    return words, np.repeat(np.arange(len(lengths)), lengths)
-
-
-def _around(classes: np.ndarray, owner: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """The classes at each neighbouring place of the targets; past the ends of a text, a class of its own."""
-    rows = []
-    for shift in NEIGHBOURS:
-        places = np.clip(targets + shift, 0, len(classes) - 1)
-        outside = (places != targets + shift) | (owner[places] != owner[targets])
-        rows.append(np.where(outside, CLASSES, classes[places]))
-    return np.array(rows)
-
-
-def corpus_counts(words: DataFrame) -> np.ndarray:
-    """How often each word bucket occurs in the column ``words`` of all rows."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(VOCABULARY, np.int64)
+    def marks(self, steps: np.ndarray) -> np.ndarray:
+        marks = np.zeros((len(steps), self.parts[1].shape[0]), np.float32)
+        marks[np.arange(len(steps))[:, None], steps] = 1
+        return marks
+
+    def log_probability(self, around: np.ndarray, words: np.ndarray, taken: np.ndarray,
+                        open_to: np.ndarray) -> np.ndarray:
+        """That of each of ``words`` between its neighbours; all are rows of ``taken``."""
+        steps = self.steps(taken)
+        by_word = [sum(np.take(table, steps[:, k], axis=0) for k in range(taken.shape[1])) for table in self.parts[0]]
+        result = np.zeros(len(words))
+        for start in range(0, len(words), SCORE_WORDS):
+            part = words[start:start + SCORE_WORDS]
+            context = sum(np.take(table, near[start:start + SCORE_WORDS], axis=0)
+                          for table, near in zip(by_word, around))
+            for level in range(taken.shape[1]):
+                rows = np.flatnonzero(taken[part, level] != NONE)
+                own = part[rows]
+                _, scores, _, total = self.level(level, context[rows], steps[own], open_to[own, level])
+                result[start + rows] += scores[np.arange(len(rows)), taken[own, level]] - np.log(total)
+        return result
+
+
+def _around(words: np.ndarray, owner: np.ndarray, outside: int) -> np.ndarray:
+    """The word at each neighbouring place of every word; past the ends of a text, ``outside``."""
+    rows = np.full((len(NEIGHBOURS), len(words)), outside)
+    for row, shift in zip(rows, NEIGHBOURS):
+        here, there = (slice(None, -shift), slice(shift, None)) if shift > 0 else (
+            slice(-shift, None), slice(None, shift))
+        row[here] = np.where(owner[here] == owner[there], words[there], outside)
+    return rows
+
+
+def _one_row(*columns) -> list[pa.Array]:
+    """Each column's values as the single list of an array."""
+    return [pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values) for values in columns]
+
+
+def in_chunks(texts: DataFrame) -> DataFrame:
+    """Chunks of the texts (id, ``words``).
+
+    (``ids``, ``lengths``, ``places``: for each word its place in ``words``, compressed;
+    ``words``: the different ones, ``counts``: how often each occurs).
+    """
+    def lay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            total += np.bincount(_texts(batch, 0)[0], minlength=VOCABULARY)
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["word", "n"])
-
-    counts = np.zeros(VOCABULARY)
-    for row in words.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).collect():
-        counts[row["word"]] = row["n"]
-    return counts
-
-
-def train(words: DataFrame, vocabulary: Vocabulary) -> Network:
-    """The average of the networks that the partitions of ``words`` train."""
-    shared = words.sparkSession.sparkContext.broadcast(vocabulary)
-
+            lengths = batch.column(1).value_lengths().to_numpy().astype(np.int64)
+            flat = batch.column(1).flatten().to_numpy(zero_copy_only=False)
+            ends = np.cumsum(lengths)
+            cuts = np.flatnonzero(np.diff((ends - lengths) // CHUNK_WORDS)) + 1
+            for first, last in zip([0, *cuts.tolist()], [*cuts.tolist(), batch.num_rows]):
+                if first == last:
+                    continue
+                own = flat[ends[first] - lengths[first]:ends[last - 1]]
+                words, places, counts = np.unique(own, return_inverse=True, return_counts=True)
+                order = np.argsort(-counts, kind="stable")  # small numbers compress better
+                moved = np.empty(len(order), np.int32)
+                moved[order] = np.arange(len(order))
+                packed = pa.compress(moved[places].tobytes(), codec="zstd", asbytes=True)
+                ids, sizes, words, counts = _one_row(batch.column(0)[first:last], pa.array(lengths[first:last]),
+                                                     pa.array(words[order]), pa.array(counts[order]))
+                yield pa.RecordBatch.from_arrays([ids, sizes, pa.array([packed], pa.binary()), words, counts],
+                                                 names=["ids", "lengths", "places", "words", "counts"])
+
+    kind = texts.schema[0].dataType.simpleString()
+    return texts.mapInArrow(lay, f"ids array<{kind}>, lengths array<long>, places binary, "
+                                 "words array<long>, counts array<long>")
+
+
+def ranked_words(counts: DataFrame) -> tuple[DataFrame, int, int]:
+    """(``word``, ``n``, ``rank`` from 0, the most frequent first), how many words, and the sum of ``n``.
+
+    Each task sorts a range of the words; only the sizes of the ranges are gathered.
+    """
+    order = F.desc("n"), F.col("word")
+    dealt = (counts.repartitionByRange(*order).sortWithinPartitions(*order)
+             .select("word", "n", F.monotonically_increasing_id().alias("at")).checkpoint())
+    part = F.shiftright("at", 33)
+    parts = sorted(dealt.groupBy(part.alias("part")).agg(F.count("*"), F.sum("n")).collect())
+    before = [0, *accumulate(row[1] for row in parts)]
+    starts = dealt.sparkSession.createDataFrame(
+        [(row[0], start) for row, start in zip(parts, before)], "part long, start long")
+    ranked = dealt.join(F.broadcast(starts), part == F.col("part")).select(
+        "word", "n", (F.col("start") + F.col("at").bitwiseAND(F.lit((1 << 33) - 1))).alias("rank"))
+    return ranked, before[-1], sum(row[2] for row in parts)
+
+
+def _read(batch: pa.RecordBatch) -> Iterator[tuple]:
+    """(ids, lengths, words as places in the next two, ranks, counts) of each chunk in a batch."""
+    for row in range(batch.num_rows):
+        ids, lengths, places, ranks, counts = (batch.column(name)[row] for name in (
+            "ids", "lengths", "places", "ranks", "counts"))
+        lengths = lengths.values.to_numpy()
+        words = pa.decompress(places.as_py(), 4 * int(lengths.sum()), codec="zstd", asbytes=True)
+        yield ids.values, lengths, np.frombuffer(words, np.int32), ranks.values.to_numpy(), counts.values.to_numpy()
+
+
+def _paths(tree: Tree, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The paths of a chunk's words and, last, of the places outside a text."""
+    taken, open_to = tree.paths(ranks)
+    return (np.concatenate([taken, np.full((1, tree.levels), NONE)]),
+            np.concatenate([open_to, np.full((1, tree.levels), BRANCHES)]))
+
+
+def train(chunks: DataFrame, tree: Tree) -> Network:
+    """The average of the networks that the partitions of ``chunks`` train."""
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network, learned = Network(), 0
+        network, learned = Network(tree), 0
         for batch in batches:
-            found, owner = _texts(batch, 0)
-            classes = shared.value.classes[found]
-            targets = np.random.default_rng(len(found)).permutation(len(found))
-            for start in range(0, len(targets), STEP_WORDS):
-                step = targets[start:start + STEP_WORDS]
-                network.learn(_around(classes, owner, step), classes[step])
-            learned += len(found)
+            for _, lengths, words, ranks, _ in _read(batch):
+                taken, open_to = _paths(tree, ranks)
+                steps = network.steps(taken)
+                around = _around(words, np.repeat(np.arange(len(lengths)), lengths), len(ranks))
+                targets = np.random.default_rng(len(words)).permutation(len(words))
+                for start in range(0, len(targets), STEP_WORDS):
+                    step = targets[start:start + STEP_WORDS]
+                    network.learn(steps[around[:, step]], taken[words[step]], open_to[words[step]])
+                learned += len(words)
         if learned:
             yield pa.RecordBatch.from_arrays([
                 pa.array(np.arange(len(network.values), dtype=np.int32)),
                 pa.array(network.values * np.float64(learned)), pa.array(np.full(len(network.values), float(learned)))],
                 names=["place", "value", "weight"])
 
-    averaged = words.mapInArrow(learn, "place int, value double, weight double").groupBy("place").agg(
+    averaged = chunks.mapInArrow(learn, "place int, value double, weight double").groupBy("place").agg(
         (F.sum("value") / F.sum("weight")).alias("value")).collect()
-    values = Network().values
+    values = Network(tree).values
     for row in averaged:
         values[row["place"]] = row["value"]
-    return Network(values)
+    return Network(tree, values)
 
 
 def pseudo_likelihood(df: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -153,29 +270,36 @@ def pseudo_likelihood(df: DataFrame, id_column: str = "doc_id", text_column: str
     texts that are more like the corpus.  Null and empty texts have no words, a sum of 0 and a
     null mean.  Repeated rows are scored each and count each in the corpus.
     """
-    buckets = F.transform(word_hashes(text_of(text_column)),
-                          lambda word: F.pmod(word, F.lit(VOCABULARY)).cast("int"))
-    texts = df.select(F.col(id_column), buckets.alias("words"))
-    vocabulary = Vocabulary(corpus_counts(texts.select("words")))
-    model = df.sparkSession.sparkContext.broadcast((vocabulary, train(texts.select("words"), vocabulary)))
+    ensure_checkpoint_dir(df.sparkSession)
+    texts = df.select(F.col(id_column), word_hashes(text_of(text_column)).alias("words"))
+    chunks = in_chunks(texts).withColumn("chunk", F.monotonically_increasing_id()).checkpoint()
+    counts = (chunks.select(F.inline(F.arrays_zip("words", "counts"))).groupBy(F.col("words").alias("word"))
+              .agg(F.sum("counts").alias("n")))
+    ranked, size, total = ranked_words(counts)
+    found = (chunks.select("chunk", F.posexplode("words").alias("place", "word")).join(ranked, "word")
+             .groupBy("chunk").agg(F.sort_array(F.collect_list(F.struct("place", "rank", "n"))).alias("found")))
+    none = F.array().cast("array<long>")
+    numbered = chunks.select("chunk", "ids", "lengths", "places").join(found, "chunk", "left").select(
+        "ids", "lengths", "places", F.coalesce("found.rank", none).alias("ranks"),
+        F.coalesce("found.n", none).alias("counts")).checkpoint()
+    tree = Tree(size)
+    model = df.sparkSession.sparkContext.broadcast(train(numbered, tree))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, network = model.value
+        network = model.value
         for batch in batches:
-            found, owner = _texts(batch, 1)
-            classes, fit = known.classes[found], known.within[found]
-            for start in range(0, len(found), SCORE_WORDS):
-                part = np.arange(start, min(start + SCORE_WORDS, len(found)))
-                _, scores, _, total = network.forward(_around(classes, owner, part))
-                fit[part] += scores[np.arange(len(part)), classes[part]] - np.log(total)
-            n = np.bincount(owner, minlength=batch.num_rows)
-            total = np.bincount(owner, weights=fit, minlength=batch.num_rows)
-            mean = pa.array(total / np.maximum(n, 1), mask=n == 0)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n), pa.array(total, pa.float64()), mean],
-                                             names=[id_column, "n_words", "log_likelihood", "per_word"])
+            for ids, lengths, words, ranks, counts in _read(batch):
+                owner = np.repeat(np.arange(len(lengths)), lengths)
+                fit = network.log_probability(_around(words, owner, len(ranks)), words, *_paths(tree, ranks))
+                share = np.log(SHARE_WEIGHT * counts / max(total, 1))
+                fit = np.logaddexp(fit + np.log(1 - SHARE_WEIGHT), share[words])
+                sums = np.bincount(owner, weights=fit, minlength=len(lengths))
+                mean = pa.array(sums / np.maximum(lengths, 1), mask=lengths == 0)
+                yield pa.RecordBatch.from_arrays([ids, pa.array(lengths), pa.array(sums, pa.float64()), mean],
+                                                 names=[id_column, "n_words", "log_likelihood", "per_word"])
 
     kind = df.schema[id_column].dataType.simpleString()
-    return texts.mapInArrow(score, f"`{id_column}` {kind}, n_words long, log_likelihood double, per_word double")
+    return numbered.mapInArrow(score, f"`{id_column}` {kind}, n_words long, log_likelihood double, per_word double")
 
 
 def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
