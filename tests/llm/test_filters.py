@@ -46,6 +46,18 @@ def test_url_rules_and_model(spark):
     assert got == dict(enumerate(expected.values()))
 
 
+def test_url_model_knows_unseen_names(spark):
+    # Made up for the test; none of these names is in the training table.
+    unwanted = "casino-win free-bets cheap-pills ads-track spam-farm adult-x casino-nights poker-bets adult-movies".split()
+    wanted = "bakery cathedral chess-club orchestra wind-energy winter-sports farm-shop free-software".split()
+    assert not {*unwanted, *wanted} & {*url_filters.UNWANTED.split(), *url_filters.WANTED.split()}
+    pages = spark.createDataFrame([(i, f"http://www.{name}.example.com/en/3") for i, name in enumerate(unwanted + wanted)],
+                                  "page_id long, url string")
+    rows = url_filters.judge(pages, url_filters.fit(url_filters.labelled_urls(spark))).collect()
+    right = [(r.verdict == "block") == (r.page_id < len(unwanted)) for r in rows]
+    assert sum(right) >= 0.8 * len(right)
+
+
 def test_masks_fit_whichever_fifth_is_replaced():
     for n in range(7, 19):
         for replaced in itertools.combinations(range(n), n // 5):

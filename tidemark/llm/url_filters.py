@@ -18,20 +18,35 @@ from tidemark.llm.columns import read_table
 #: (verdict, host and path).  A rule fits its host and the subdomains, for paths that begin so.
 RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
 
-#: Invented site names of the kinds that a text corpus does without: gambling, adult sites,
-#: medicine shops, advertising and link farms.
+#: Words and invented site names of the kinds that a text corpus does without: gambling, adult
+#: sites, medicine shops, advertising and link farms.
 UNWANTED = """
-casino-bonus casino-royal casino-win win-big lucky-win online-casino bets-today free-bets sport-bets betting-odds
-poker-win adult-video adult-chat xxx-cams hot-adult sex-x adult-x cheap-meds pills-shop buy-pills cheap-pills
-cheap-viagra ads-server ads-click click-track ad-track track-pixel ads-track spam-links link-farm seo-spam spam-farm
+casino-bonus casino-royal win-big lucky-win online-casino bets-today sport-bets betting-odds poker-win
+adult-video adult-chat xxx-cams hot-adult sex-x cheap-meds pills-shop buy-pills cheap-viagra ads-server
+ads-click click-track ad-track track-pixel spam-links link-farm seo-spam casino poker roulette jackpot slots
+blackjack betting bets wager gamble winner vegas-casino casino-games casino-club adult porn xxx sex escort nude
+naked erotic sexy-girls porn-videos adult-dating live-sex pills viagra cialis pharmacy tramadol meds diet-pills
+pills-store online-pharmacy discount-meds cheap-drugs ads adserver banner popup tracker clicks ads-network
+web-ads banner-ads pixel-tracker spam backlinks links-exchange spam-blog buy-backlinks content-farm free-links
+free-money
 """
-#: Invented site names of other kinds.
+#: Words and invented site names of other kinds; more of them, as most sites are wanted.
 WANTED = """
-library garden weather town-news museum school history recipes software-docs science travel music university poems
-theatre astronomy city-council open-data archive language mountain nature railway health-advice law-review physics
-table-tennis portable-radio education national-park information vegetables translation stables nutrition
-tradition sustainable notable-people foundation collection notation constable fashion cable-cars
-chemistry gardening old-maps family bicycle kitchen painting local-news harbour the-times farmers motion station
+library garden weather town-news museum school history recipes software-docs science travel music university
+poems theatre astronomy city-council open-data archive language mountain nature railway health-advice law-review
+physics table-tennis portable-radio education national-park information vegetables translation stables nutrition
+tradition sustainable notable-people foundation collection notation constable fashion cable-cars chemistry
+gardening old-maps family bicycle kitchen painting local-news harbour the-times farmers motion station hospital
+airport biology geography forest river island village market bridge castle church temple football tennis hockey
+athletics sailing climbing hiking fishing camping horses dogs cats birds insects flowers novels poetry drama
+cinema photography sculpture architecture design fashion-history crafts knitting pottery woodwork economy
+politics elections parliament courts law police army navy aviation space planets stars climate energy
+engineering computers programming databases networks security robotics electronics mathematics statistics
+medicine-journal anatomy dentistry nursing vaccines surgery diet-research exercise sleep children parents
+teachers students college academy kindergarten exams homework dictionary grammar translation-forum encyclopedia
+newspapers magazine radio television weather-maps traffic trains buses bikes cars motorcycles trucks ships
+free-library free-press free-courses adult-learning winter window twins ad-astra track-cycling spanish farmland
+bread cheese coffee tea wine soup vegetarian restaurants hotels beaches mountains-guide deserts lakes
 """
 #: Each name is learned in these forms, so that only the name tells the kinds apart.
 FORMS = ("http://{}.example.com/en/12", "https://www.{}.example.org/de/page.html",
@@ -73,7 +88,7 @@ def labelled_urls(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, "url string, unwanted double")
 
 
-def fit(labelled: DataFrame, buckets: int = 1 << 14) -> PipelineModel:
+def fit(labelled: DataFrame, buckets: int = 1 << 16) -> PipelineModel:
     """A model of ``unwanted`` for a table of labelled ``url``\\ s."""
     grams = ngrams(host_of(F.col("url")), path_of(F.col("url")))
     stages = [HashingTF(inputCol="ngrams", outputCol="features", numFeatures=buckets, binary=True),
