@@ -96,6 +96,19 @@ def test_licence_notices(corpus, odd_texts, prose):
     assert {r.doc_id - len(odd_texts): r.word for r in found}[3] == 37 * 3
 
 
+def test_licence_notices_in_comments(corpus):
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal"""
+    gpl = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version."""
+    texts = [mark + notice.replace("\n", "\n" + mark) for notice in (mit, gpl) for mark in ("# ", " * ", "// ", "#")]
+    found = licenses.license_notices(corpus(texts)).collect()
+    assert {(r.doc_id, r.license) for r in found} == {(i, "MIT" if i < 4 else "GPL-3.0") for i in range(8)}
+    assert all(r.containment == 1 for r in found)
+
+
 def test_likelihood_prefers_the_order_of_the_corpus(corpus, odd_texts):
     chance = random.Random(2)
     cycle = "red green blue white black amber violet silver".split()

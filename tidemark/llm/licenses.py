@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.columns import read_table, text_of, word_hashes
@@ -44,6 +44,11 @@ NOTICES = (
 )
 
 
+def plain_words(text: Column) -> Column:
+    """Hashes of the words without any punctuation, so that comment marks at line starts are no words."""
+    return word_hashes(F.regexp_replace(text, r"[\p{P}\p{S}]+", ""))
+
+
 def shingle_hashes(words: np.ndarray) -> np.ndarray:
     """A hash for each run of five word hashes; the last four words begin none."""
     count = max(len(words) - SHINGLE_WORDS + 1, 0)
@@ -113,11 +118,12 @@ def license_notices(df: DataFrame, notices=NOTICES, id_column: str = "doc_id", t
 
     ``containment`` is the share of a notice's five-word shingles that a window of the text
     holds, the best one if there are several notices or places.  Case and punctuation don't
-    count.  Null texts, and those of fewer than five words, hold no notice.
+    count, and marks such as "#" or "*" that stand alone are no words.  Null texts,
+    and those of fewer than five words, hold no notice.
     """
     spark = df.sparkSession
     table = spark.createDataFrame(list(notices), "name string, notice string")
-    hashed = table.select("name", word_hashes(F.col("notice")).alias("words")).collect()
+    hashed = table.select("name", plain_words(F.col("notice")).alias("words")).collect()
     templates = spark.sparkContext.broadcast(Templates(
         [(row["name"], np.array(row["words"], np.int64).view(np.uint64)) for row in hashed]))
 
@@ -140,7 +146,7 @@ def license_notices(df: DataFrame, notices=NOTICES, id_column: str = "doc_id", t
             ], names=[id_column, "license", "containment", "word"])
 
     kind = df.schema[id_column].dataType.simpleString()
-    words = df.select(F.col(id_column), word_hashes(text_of(text_column)).alias("words"))
+    words = df.select(F.col(id_column), plain_words(text_of(text_column)).alias("words"))
     return words.mapInArrow(scan, f"`{id_column}` {kind}, license string, containment double, word long")
 
 
