@@ -51,6 +51,8 @@ bread cheese coffee tea wine soup vegetarian restaurants hotels beaches mountain
 #: Each name is learned in these forms, so that only the name tells the kinds apart.
 FORMS = ("http://{}.example.com/en/12", "https://www.{}.example.org/de/page.html",
          "http://blog.{}.example.net/fr/345/", "https://m.{}.example.com/es/7")
+#: Wanted addresses count so much more in training, as most sites are wanted.
+WANTED_WEIGHT = 2.5
 
 
 def host_of(url: Column) -> Column:
@@ -92,8 +94,10 @@ def fit(labelled: DataFrame, buckets: int = 1 << 16) -> PipelineModel:
     """A model of ``unwanted`` for a table of labelled ``url``\\ s."""
     grams = ngrams(host_of(F.col("url")), path_of(F.col("url")))
     stages = [HashingTF(inputCol="ngrams", outputCol="features", numFeatures=buckets, binary=True),
-              LogisticRegression(labelCol="unwanted", regParam=0.0005, standardization=False)]
-    return Pipeline(stages=stages).fit(labelled.select("unwanted", grams.alias("ngrams")).coalesce(1))
+              LogisticRegression(labelCol="unwanted", weightCol="weight", regParam=0.0005, standardization=False)]
+    weight = F.when(F.col("unwanted") == 0, WANTED_WEIGHT).otherwise(1.0)
+    return Pipeline(stages=stages).fit(
+        labelled.select("unwanted", weight.alias("weight"), grams.alias("ngrams")).coalesce(1))
 
 
 def judge(df: DataFrame, model: PipelineModel, id_column: str = "page_id", url_column: str = "url",
