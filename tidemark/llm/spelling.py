@@ -140,9 +140,9 @@ def spelling_variants(df: DataFrame, text_column: str = "text", min_length: int
     """
     ensure_checkpoint_dir(df.sparkSession)
     words = word_counts(df, text_column, min_length, min_count).checkpoint()
-    pairs = near_words(words)
-    both = pairs.select(F.col("a").alias("word"), F.struct((-F.col("b_n")).alias("n"), F.col("b").alias("word")).alias("near"))
-    both = both.union(pairs.select("b", F.struct(-F.col("a_n"), F.col("a"))))
+    one, other = (F.struct(F.col(word).alias("word"), F.struct((-F.col(f"{near}_n")).alias("n"), F.col(near).alias(
+        "word")).alias("near")) for word, near in ("ab", "ba"))
+    both = near_words(words).select(F.inline(F.array(one, other)))
     near = both.groupBy("word").agg(F.count("*").alias("n_near"), F.min("near").alias("most"))
     frequent = -F.col("most.n") >= times * F.col("n")
     known = words.join(near, "word", "left").select(
