@@ -234,7 +234,7 @@ def fit(df: DataFrame, text_column: str = "text", label_column: str = "lang", id
         if learned:
             yield pd.DataFrame({"learned": [learned], "weights": [field.values.astype("<f8").tobytes()]})
 
-    copies = sample.select("text", "lang").mapInPandas(train, "learned long, weights binary").collect()
+    copies = sample.select("text", "lang").coalesce(partitions).mapInPandas(train, "learned long, weights binary").collect()
     if not copies:
         return None
     total = sum(row["learned"] for row in copies)
