@@ -14,7 +14,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.exprs import safe_ratio, tier
+from tidemark.functions.exprs import notional, safe_ratio, tier, utc_date
 
 Measure = Callable[[], Column]
 
@@ -325,3 +325,24 @@ def taker_share_by_volume_tier(daily: DataFrame, summary: DataFrame) -> DataFram
         F.sum("taker_fills").alias("taker_fills"),
         F.sum("maker_fills").alias("maker_fills"))
     return out.withColumn("taker_share", safe_ratio("taker_fills", F.col("taker_fills") + F.col("maker_fills")))
+
+
+def metric_cube(fills: DataFrame) -> DataFrame:
+    """The eight fill measures for every mix of day, venue and symbol; NULL in a dimension means all.
+
+    Fills are summed up per trader first, so that the cube's eight copies are made of far fewer
+    rows, and distinct traders are right at every level.
+    """
+    dimensions = ["trade_date", "dex", "base_symbol"]
+    traders = fills.where("asset_class = 'perp'").groupBy(
+        utc_date("timestamp").alias("trade_date"), "dex", "base_symbol", "address").agg(
+        F.count(F.lit(1)).alias("trades"), F.sum(notional("price", "size")).alias("volume"),
+        F.sum("realized_pnl").alias("pnl"), F.sum("fee").alias("fees"),
+        F.count_if("is_liquidation").alias("liquidations"), F.count_if("crossed").alias("taken"))
+    cube = traders.cube(*dimensions).agg(
+        F.count_distinct("address").alias("unique_traders"), F.sum("trades").alias("total_trades"),
+        F.sum("volume").alias("total_volume_usd"), F.sum("pnl").cast("double").alias("total_pnl"),
+        F.sum("fees").cast("double").alias("total_fees"), F.sum("liquidations").alias("total_liquidations"),
+        F.sum("taken").alias("taken"))
+    return cube.withColumns({"avg_trade_size": F.col("total_volume_usd") / F.col("total_trades"),
+                             "taker_ratio": F.col("taken") / F.col("total_trades")}).drop("taken")

@@ -9,7 +9,7 @@ stem exactly as stored (an encoded slash stays ``%2F``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.exprs import (
@@ -157,3 +157,77 @@ def book_imbalance_daily(book: DataFrame, bps: float = 10.0) -> DataFrame:
         F.count(F.lit(1)).alias("snapshots"),
         F.count(imbalance).alias("measured"),
         F.avg(imbalance).alias("avg_imbalance"))
+
+
+#: Snapshots of a book are put in order within stretches of so many blocks, about a day.
+BLOCKS_PER_STRETCH = 1_000_000
+
+
+def _level_changes(before: Column, now: Column, descending: bool) -> Column:
+    """The dollars ``added`` to and ``removed`` from one side of a book, price by price.
+
+    All levels of both snapshots are sorted by price, those of the earlier one with negative
+    sizes; what the sizes at a price add up to is its change.  A side of :data:`MAX_LEVELS` is
+    cut off at its last price, and prices beyond it are left out.
+    """
+    exact, amount = "decimal(38,18)", "double"
+
+    def signed(levels: Column, sign: int) -> Column:
+        return F.transform(levels, lambda level: F.struct(
+            to_double(level["px"]).alias("px"), (level["sz"].cast(exact) * sign).cast(exact).alias("sz")))
+
+    def known(level: Column, levels: Column) -> Column:
+        last = to_double(F.get(levels, F.size(levels) - 1)["px"])
+        return (F.size(levels) < MAX_LEVELS) | ((level["px"] >= last) if descending else (level["px"] <= last))
+
+    both = F.array_sort(F.filter(F.concat(signed(before, -1), signed(now, 1)),
+                                 lambda level: known(level, before) & known(level, now)))
+    start = F.struct(F.lit(None).cast(amount).alias("px"), F.lit(0).cast(exact).alias("sz"),
+                     F.lit(0.0).alias("added"), F.lit(0.0).alias("removed"))
+
+    def settled(state: Column, name: str, sign: int) -> Column:
+        change = state["sz"].cast(amount) * sign
+        return state[name] + F.when(change > 0, state["px"] * change).otherwise(0.0)
+
+    def step(state: Column, level: Column) -> Column:
+        same = state["px"] == level["px"]
+        return F.when(same, F.struct(state["px"].alias("px"), (state["sz"] + level["sz"]).cast(exact).alias("sz"),
+                                     state["added"].alias("added"), state["removed"].alias("removed"))).otherwise(
+            F.struct(level["px"].alias("px"), level["sz"].alias("sz"), settled(state, "added", 1).alias("added"),
+                     settled(state, "removed", -1).alias("removed")))
+
+    return F.aggregate(both, start, step, lambda state: F.struct(
+        settled(state, "added", 1).alias("added"), settled(state, "removed", -1).alias("removed")))
+
+
+def book_changes(book: DataFrame) -> DataFrame:
+    """Liquidity added to and removed from each side of a book since the snapshot before.
+
+    Copies of a snapshot count once.  Books are compared inside the row, as arrays of levels.  The
+    last snapshot of each earlier stretch of blocks comes from a table with one row per stretch.
+    """
+    own = ["dex", "file_name"]
+    stretch = [*own, "stretch"]
+
+    def levels(side: str) -> Column:  # leaves the order counts out of the scan
+        return F.arrays_zip(F.col(f"{side}.px").alias("px"), F.col(f"{side}.sz").alias("sz")).alias(side)
+
+    rows = book.select(*own, F.floor(F.col("block_number") / BLOCKS_PER_STRETCH).alias("stretch"), "block_number",
+                       F.struct("block_time_ms", levels("bids"), levels("asks")).alias("now"))
+    in_order = Window.partitionBy(*stretch).orderBy("block_number")
+    copy = F.lag("block_number").over(in_order) == F.col("block_number")
+    once = rows.withColumn("copy", F.coalesce(copy, F.lit(False))).where("NOT copy")
+    last = once.groupBy(*stretch).agg(F.max_by("now", "block_number").alias("last"))
+    carried = last.select(*stretch, F.lag("last").over(Window.partitionBy(*own).orderBy("stretch")).alias("carried"))
+    pairs = once.withColumn("before", F.lag("now").over(in_order)).join(carried, stretch).select(
+        "dex", coin_from_file("file_name").alias("coin"), "block_number", "now",
+        F.coalesce("before", "carried").alias("before")).where("before IS NOT NULL")
+    compared = pairs.select(
+        "dex", "coin", "block_number", F.col("now.block_time_ms").alias("block_time_ms"),
+        F.col("before.block_time_ms").alias("previous_block_time_ms"),
+        *[_level_changes(F.col(f"before.{side}"), F.col(f"now.{side}"), side == "bids").alias(side)
+          for side in ("bids", "asks")])
+    return compared.select(
+        "dex", "coin", "block_number", "block_time_ms", "previous_block_time_ms",
+        *[F.col(f"{side}.{change}").alias(f"{side}_{change}_usd") for side in ("bids", "asks")
+          for change in ("added", "removed")])

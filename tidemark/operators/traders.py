@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.exprs import safe_ratio, tier, week_start, weeks_between
+from tidemark.functions.exprs import safe_ratio, tier, utc_date, week_start, weeks_between
 
 DAILY_KEYS = ("trade_date", "trader", "base_symbol")
 
@@ -254,3 +254,30 @@ def trader_churn_weekly(daily: DataFrame) -> DataFrame:
         F.count_if(active & ~before & (F.col("week") > F.col("_first"))).alias("returning_traders"),
         F.count_if(~active & before).alias("churned_traders"),
     ).where(F.col("active_traders") > 0).orderBy("week")
+
+
+def retention_survival(fills: DataFrame) -> DataFrame:
+    """Chance that a trader of perps is still active n weeks after the week of the first trade.
+
+    Traders with a fill in the latest week haven't left yet: they count as at risk up to their
+    last week, not as leaving.  After the first aggregation there is at most one row per first
+    and last week, so the windows that follow are bounded by the calendar.
+    """
+    day = utc_date("timestamp")
+    lives = fills.where("asset_class = 'perp'").groupBy("address").agg(
+        week_start(F.min(day)).alias("first"), week_start(F.max(day)).alias("last"))
+    spans = lives.groupBy("first", "last").agg(F.count(F.lit(1)).alias("traders"))
+    everything = Window.partitionBy(F.lit(0))
+    active = F.col("last") == F.max("last").over(everything)
+    ended = spans.select("traders", weeks_between("first", "last").alias("n"), active.alias("active")).groupBy("n").agg(
+        F.sum(F.when(~F.col("active"), F.col("traders"))).alias("left_traders"),
+        F.sum(F.when(F.col("active"), F.col("traders"))).alias("still_active"))
+    weeks = ended.agg(F.max("n").alias("longest")).where("longest IS NOT NULL").select(
+        F.explode(F.sequence(F.lit(0).cast("long"), "longest")).alias("n"))
+    counts = weeks.join(ended, "n", "left").fillna(0)
+    onward = everything.orderBy(F.desc("n")).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = everything.orderBy("n").rowsBetween(Window.unboundedPreceding, 0)
+    at_risk = counts.withColumn("at_risk", F.sum(F.col("left_traders") + F.col("still_active")).over(onward))
+    return at_risk.select(
+        F.col("n").alias("weeks_since_first_trade"), "at_risk", "left_traders", "still_active",
+        F.product(1 - F.col("left_traders") / F.col("at_risk")).over(so_far).alias("survival"))

@@ -20,6 +20,7 @@ from tidemark.plans.common import (
     STAGED_FILLS_SQL,
     TRADER_DAILY_CTE_SQL,
     TRADER_SUMMARY_CTE_SQL,
+    fills,
     staged,
 )
 from tidemark.plans.traders import COHORT_RETENTION_SQL
@@ -329,3 +330,19 @@ SELECT trade_date, volume_tier, CAST(sum(trade_count) AS BIGINT) AS fills,
        CASE WHEN sum(taker_fills) + sum(maker_fills) = 0 THEN NULL
             ELSE sum(taker_fills) / (sum(taker_fills) + sum(maker_fills)) END AS taker_share
 FROM daily JOIN tiers USING (trader) GROUP BY trade_date, volume_tier"""
+
+
+def metric_cube(spark: SparkSession, root: str) -> DataFrame:
+    """The fill measures of all venues for every mix of day, venue and symbol, totals included."""
+    return ops.metric_cube(fills(spark, root))
+
+
+METRIC_CUBE_SQL = """
+WITH perps AS (
+  SELECT *, CAST(timezone('UTC', "timestamp") AS DATE) AS trade_date, CAST(price AS DOUBLE) * CAST(size AS DOUBLE) AS usd
+  FROM fills WHERE asset_class = 'perp')
+SELECT trade_date, dex, base_symbol, count(DISTINCT address) AS unique_traders, count(*) AS total_trades,
+       sum(usd) AS total_volume_usd, sum(realized_pnl) AS total_pnl, sum(fee) AS total_fees,
+       count(*) FILTER (WHERE is_liquidation) AS total_liquidations, sum(usd) / count(*) AS avg_trade_size,
+       count(*) FILTER (WHERE crossed) / count(*) AS taker_ratio
+FROM perps GROUP BY CUBE (trade_date, dex, base_symbol)"""

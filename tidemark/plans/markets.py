@@ -261,3 +261,36 @@ SELECT dex, date, coin, count(*) AS snapshots,
                 THEN (bid_10bps_usd - ask_10bps_usd) / (bid_10bps_usd + ask_10bps_usd) END)
          AS avg_imbalance
 FROM d GROUP BY dex, date, coin"""
+
+
+def book_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Liquidity added to and removed from each order book between one snapshot and the next."""
+    return book_ops.book_changes(read_lake(spark, root, "order_books"))
+
+
+BOOK_CHANGES_SQL = """
+WITH once AS (SELECT DISTINCT ON (dex, file_name, block_number) * FROM order_books),
+paired AS (
+  SELECT dex, regexp_replace(file_name, '\\.parquet$', '') AS coin, block_number, block_time_ms, bids, asks,
+         lag(block_time_ms) OVER book AS previous_ms, lag(bids) OVER book AS old_bids, lag(asks) OVER book AS old_asks
+  FROM once WINDOW book AS (PARTITION BY dex, file_name ORDER BY block_number)),
+sides AS (
+  SELECT dex, coin, block_number, 1 AS up, old_bids AS old, bids AS new FROM paired WHERE previous_ms IS NOT NULL
+  UNION ALL
+  SELECT dex, coin, block_number, -1, old_asks, asks FROM paired WHERE previous_ms IS NOT NULL),
+levels AS (
+  SELECT * EXCLUDE (level), CAST(level.px AS DOUBLE) AS px, sign * CAST(level.sz AS DECIMAL(38, 18)) AS sz
+  FROM (SELECT *, -1 AS sign, unnest(old) AS level FROM sides UNION ALL SELECT *, 1, unnest(new) FROM sides)),
+changes AS (
+  SELECT dex, coin, block_number, up, px, px * CAST(sum(sz) AS DOUBLE) AS usd
+  FROM levels
+  WHERE (len(old) < 20 OR up * px >= up * CAST(old[-1].px AS DOUBLE))
+    AND (len(new) < 20 OR up * px >= up * CAST(new[-1].px AS DOUBLE))
+  GROUP BY dex, coin, block_number, up, px)
+SELECT p.dex, p.coin, p.block_number, p.block_time_ms, p.previous_ms AS previous_block_time_ms,
+       coalesce(sum(usd) FILTER (WHERE up = 1 AND usd > 0), 0) AS bids_added_usd,
+       coalesce(sum(-usd) FILTER (WHERE up = 1 AND usd < 0), 0) AS bids_removed_usd,
+       coalesce(sum(usd) FILTER (WHERE up = -1 AND usd > 0), 0) AS asks_added_usd,
+       coalesce(sum(-usd) FILTER (WHERE up = -1 AND usd < 0), 0) AS asks_removed_usd
+FROM paired p LEFT JOIN changes c USING (dex, coin, block_number)
+WHERE previous_ms IS NOT NULL GROUP BY ALL"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.exprs import utc_midnight
 from tidemark.operators import quality as ops
 from tidemark.plans.common import STAGED_FILLS_SQL, fills, save, staged
-from tidemark.schemas import OPTIONAL_FILL_COLUMNS, REQUIRED_FILL_COLUMNS
+from tidemark.schemas import OPTIONAL_FILL_COLUMNS, REQUIRED_FILL_COLUMNS, SCHEMAS
 from tidemark.sources.lake import DateLike, as_timestamp, read_lake
 
 SOURCES = ("fills", "candles", "perp_positions", "spot_balances", "account_values", "order_books")
@@ -105,3 +106,20 @@ SELECT source, newest, (epoch_us(now) - epoch_us(newest)) / 3600000000.0 AS age_
             WHEN (epoch_us(now) - epoch_us(newest)) / 3600000000.0 > 12 THEN 'warn'
             ELSE 'pass' END AS status
 FROM s, n"""
+
+
+#: Tables whose amounts are watched for drift.
+DRIFT_SOURCES = ("fills", "candles", "perp_positions", "spot_balances", "account_values", "mark_prices", "funding_rates")
+
+
+def column_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far each amount in the lake moved from the week before, to catch broken deliveries.
+
+    The profiles of the days are stored, one row per column and day.
+    """
+    profiles = []
+    for name in DRIFT_SOURCES:
+        amounts = [f.name for f in SCHEMAS[name].fields if f.dataType.simpleString() in ("decimal(20,10)", "double")]
+        profiles.append(ops.column_profiles(read_lake(spark, root, name), amounts).withColumn("table_name", F.lit(name)))
+    stored = save(spark, reduce(DataFrame.unionByName, profiles), "column_profiles")
+    return ops.column_drift(stored)

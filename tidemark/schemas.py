@@ -134,6 +134,14 @@ MARK_PRICE_COLUMNS = (
     ("date", DateType()),
 )
 
+FUNDING_RATE_COLUMNS = (
+    ("market", StringType()),
+    ("dex", StringType()),
+    ("timestamp", TimestampType()),
+    ("funding_rate", DEC),
+    ("date", DateType()),
+)
+
 SCHEMAS: dict[str, StructType] = {
     "fills": _struct(*FILL_COLUMNS),
     "candles": _struct(*CANDLE_COLUMNS),
@@ -142,6 +150,7 @@ SCHEMAS: dict[str, StructType] = {
     "account_values": _struct(*ACCOUNT_VALUE_COLUMNS),
     "order_books": _struct(*ORDER_BOOK_COLUMNS),
     "mark_prices": _struct(*MARK_PRICE_COLUMNS),
+    "funding_rates": _struct(*FUNDING_RATE_COLUMNS),
 }
 
 #: Fill columns that the source documents as always present.
