@@ -3,8 +3,8 @@
 All different words of the corpus are counted exactly and ranked by how frequent they are.
 A word's rank gives it a path in a tree that has as many levels as the vocabulary needs:
 frequent words end at the first level, the others lie deeper, each at a place of its own.  A
-small network predicts the path, level by level, from the paths of the two words before it
-and the two after it, and the word's share of the corpus is mixed in.  The sum of the
+small network predicts the path, level by level, from the first branches of the two words
+before it and the two after it, and the word's share of the corpus is mixed in.  The sum of the
 conditional log-probabilities is the text's pseudo-likelihood.  Every partition trains a copy
 of the network on its own texts, and the copies are averaged by the number of words that they
 have seen.
@@ -32,6 +32,8 @@ OWN, BANDS = 48, 16
 #: Stands for a level that a path doesn't reach, and for places outside the text.
 NONE = BRANCHES
 NEIGHBOURS = (-2, -1, 1, 2)
+#: A row for each branch, with a 1 in its place.
+MARKS = np.eye(BRANCHES + 1, dtype=np.float32)
 HIDDEN = 16
 #: The network learns from every word of all texts, in steps of this many words.
 STEP_WORDS, RATE = 1024, 0.1
@@ -39,7 +41,7 @@ SCORE_WORDS = 1 << 15
 #: The weight of a word's share of the corpus beside the network's prediction.
 SHARE_WEIGHT = 0.1
 #: A chunk ends with the text that reaches this many words.
-CHUNK_WORDS = 1 << 18
+CHUNK_WORDS = 1 << 20
 
 
 class Tree:
@@ -74,7 +76,7 @@ class Network:
     def __init__(self, tree: Tree, values: np.ndarray | None = None) -> None:
         self.tree, levels = tree, tree.levels
         steps = levels * (BRANCHES + 1)
-        shapes = [(len(NEIGHBOURS), steps, HIDDEN), (steps, HIDDEN), (levels, HIDDEN),
+        shapes = [(len(NEIGHBOURS), BRANCHES + 1, HIDDEN), (steps, HIDDEN), (levels, HIDDEN),
                   (levels, HIDDEN, BRANCHES), (levels, BRANCHES)]
         sizes = [int(np.prod(shape)) for shape in shapes]
         if values is None:
@@ -107,13 +109,12 @@ class Network:
         return hidden, scores, odds, odds.sum(axis=1) + np.float32(1e-30)
 
     def learn(self, around: np.ndarray, taken: np.ndarray, open_to: np.ndarray) -> None:
-        """One step; ``around`` has the neighbours' :meth:`steps` by neighbour and word."""
+        """One step; ``around`` has the neighbours' first branches by neighbour and word."""
         embedded, above, _, output, _ = self.parts
         slope = np.zeros_like(self.values)
         by_neighbour, by_above, by_bias, by_output, by_base = self.split(slope)
         n, levels = taken.shape
-        context = sum(np.take(embedded[j], around[j, :, k], axis=0)
-                      for j in range(len(NEIGHBOURS)) for k in range(levels))
+        context = sum(np.take(table, near, axis=0) for table, near in zip(embedded, around))
         steps, back = self.steps(taken), np.zeros((n, HIDDEN), np.float32)
         for level in range(levels):
             rows = np.flatnonzero(taken[:, level] != NONE)
@@ -124,23 +125,18 @@ class Network:
             own = (error @ output[level].T) * (1 - hidden**2)
             back[rows] += own
             by_bias[level], by_output[level], by_base[level] = own.sum(axis=0), hidden.T @ error, error.sum(axis=0)
-            if level:
-                by_above += self.marks(steps[rows, :level]).T @ own
-        for j in range(len(NEIGHBOURS)):
-            by_neighbour[j] = self.marks(around[j]).T @ back
+            for earlier, part in enumerate(by_above.reshape(levels, BRANCHES + 1, HIDDEN)[:level]):
+                part += np.take(MARKS, taken[rows, earlier], axis=0).T @ own
+        for part, near in zip(by_neighbour, around):
+            part += np.take(MARKS, near, axis=0).T @ back
         self.seen += slope**2
         self.values -= RATE * slope / np.sqrt(self.seen)
 
-    def marks(self, steps: np.ndarray) -> np.ndarray:
-        marks = np.zeros((len(steps), self.parts[1].shape[0]), np.float32)
-        marks[np.arange(len(steps))[:, None], steps] = 1
-        return marks
-
     def log_probability(self, around: np.ndarray, words: np.ndarray, taken: np.ndarray,
                         open_to: np.ndarray) -> np.ndarray:
         """That of each of ``words`` between its neighbours; all are rows of ``taken``."""
         steps = self.steps(taken)
-        by_word = [sum(np.take(table, steps[:, k], axis=0) for k in range(taken.shape[1])) for table in self.parts[0]]
+        by_word = [np.take(table, taken[:, 0], axis=0) for table in self.parts[0]]
         result = np.zeros(len(words))
         for start in range(0, len(words), SCORE_WORDS):
             part = words[start:start + SCORE_WORDS]
@@ -156,7 +152,7 @@ class Network:
 
 def _around(words: np.ndarray, owner: np.ndarray, outside: int) -> np.ndarray:
     """The word at each neighbouring place of every word; past the ends of a text, ``outside``."""
-    rows = np.full((len(NEIGHBOURS), len(words)), outside)
+    rows = np.full((len(NEIGHBOURS), len(words)), outside, np.int32)
     for row, shift in zip(rows, NEIGHBOURS):
         here, there = (slice(None, -shift), slice(shift, None)) if shift > 0 else (
             slice(-shift, None), slice(None, shift))
@@ -169,6 +165,14 @@ def _one_row(*columns) -> list[pa.Array]:
     return [pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values) for values in columns]
 
 
+def _packed(values: np.ndarray) -> bytes:
+    return pa.compress(values.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpacked(packed: pa.Scalar, kind: type, n: int) -> np.ndarray:
+    return np.frombuffer(pa.decompress(packed.as_py(), n * np.dtype(kind).itemsize, codec="zstd", asbytes=True), kind)
+
+
 def in_chunks(texts: DataFrame) -> DataFrame:
     """Chunks of the texts (id, ``words``).
 
@@ -189,15 +193,15 @@ def in_chunks(texts: DataFrame) -> DataFrame:
                 order = np.argsort(-counts, kind="stable")  # small numbers compress better
                 moved = np.empty(len(order), np.int32)
                 moved[order] = np.arange(len(order))
-                packed = pa.compress(moved[places].tobytes(), codec="zstd", asbytes=True)
+                packed = _packed(moved[places])
                 ids, sizes, words, counts = _one_row(batch.column(0)[first:last], pa.array(lengths[first:last]),
-                                                     pa.array(words[order]), pa.array(counts[order]))
+                                                     pa.array(words[order]), pa.array(counts[order], pa.int32()))
                 yield pa.RecordBatch.from_arrays([ids, sizes, pa.array([packed], pa.binary()), words, counts],
                                                  names=["ids", "lengths", "places", "words", "counts"])
 
     kind = texts.schema[0].dataType.simpleString()
     return texts.mapInArrow(lay, f"ids array<{kind}>, lengths array<long>, places binary, "
-                                 "words array<long>, counts array<long>")
+                                 "words array<long>, counts array<int>")
 
 
 def ranked_words(counts: DataFrame) -> tuple[DataFrame, int, int]:
@@ -218,14 +222,33 @@ def ranked_words(counts: DataFrame) -> tuple[DataFrame, int, int]:
     return ranked, before[-1], sum(row[2] for row in parts)
 
 
+def with_found(chunks: DataFrame) -> DataFrame:
+    """Chunks (``ids``, ``lengths``, ``places``, ``found``: rank and count of each word) with all numbers compressed."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                found = batch.column("found")[row].values
+                if found is None:  # a chunk without a word
+                    ranks = counts = np.array([], np.int64)
+                else:
+                    ranks, counts = (found.field(name).to_numpy() for name in ("rank", "n"))
+                yield pa.RecordBatch.from_arrays([
+                    *[batch.column(name).slice(row, 1) for name in ("ids", "lengths", "places")],
+                    pa.array([len(ranks)], pa.int64()), pa.array([_packed(ranks)]), pa.array([_packed(counts)])],
+                    names=["ids", "lengths", "places", "different", "ranks", "counts"])
+
+    kept = ", ".join(f"{name} {chunks.schema[name].dataType.simpleString()}" for name in ("ids", "lengths", "places"))
+    return chunks.mapInArrow(pack, f"{kept}, different long, ranks binary, counts binary")
+
+
 def _read(batch: pa.RecordBatch) -> Iterator[tuple]:
     """(ids, lengths, words as places in the next two, ranks, counts) of each chunk in a batch."""
     for row in range(batch.num_rows):
-        ids, lengths, places, ranks, counts = (batch.column(name)[row] for name in (
-            "ids", "lengths", "places", "ranks", "counts"))
-        lengths = lengths.values.to_numpy()
-        words = pa.decompress(places.as_py(), 4 * int(lengths.sum()), codec="zstd", asbytes=True)
-        yield ids.values, lengths, np.frombuffer(words, np.int32), ranks.values.to_numpy(), counts.values.to_numpy()
+        ids, lengths, places, different, ranks, counts = (batch.column(name)[row] for name in (
+            "ids", "lengths", "places", "different", "ranks", "counts"))
+        lengths, different = lengths.values.to_numpy(), different.as_py()
+        yield (ids.values, lengths, _unpacked(places, np.int32, int(lengths.sum())),
+               _unpacked(ranks, np.int64, different), _unpacked(counts, np.int64, different))
 
 
 def _paths(tree: Tree, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -242,12 +265,11 @@ def train(chunks: DataFrame, tree: Tree) -> Network:
         for batch in batches:
             for _, lengths, words, ranks, _ in _read(batch):
                 taken, open_to = _paths(tree, ranks)
-                steps = network.steps(taken)
                 around = _around(words, np.repeat(np.arange(len(lengths)), lengths), len(ranks))
                 targets = np.random.default_rng(len(words)).permutation(len(words))
                 for start in range(0, len(targets), STEP_WORDS):
                     step = targets[start:start + STEP_WORDS]
-                    network.learn(steps[around[:, step]], taken[words[step]], open_to[words[step]])
+                    network.learn(taken[around[:, step], 0], taken[words[step]], open_to[words[step]])
                 learned += len(words)
         if learned:
             yield pa.RecordBatch.from_arrays([
@@ -278,10 +300,7 @@ def pseudo_likelihood(df: DataFrame, id_column: str = "doc_id", text_column: str
     ranked, size, total = ranked_words(counts)
     found = (chunks.select("chunk", F.posexplode("words").alias("place", "word")).join(ranked, "word")
              .groupBy("chunk").agg(F.sort_array(F.collect_list(F.struct("place", "rank", "n"))).alias("found")))
-    none = F.array().cast("array<long>")
-    numbered = chunks.select("chunk", "ids", "lengths", "places").join(found, "chunk", "left").select(
-        "ids", "lengths", "places", F.coalesce("found.rank", none).alias("ranks"),
-        F.coalesce("found.n", none).alias("counts")).checkpoint()
+    numbered = with_found(chunks.select("chunk", "ids", "lengths", "places").join(found, "chunk", "left")).checkpoint()
     tree = Tree(size)
     model = df.sparkSession.sparkContext.broadcast(train(numbered, tree))
 
