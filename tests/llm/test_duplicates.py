@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections import Counter
 
@@ -71,3 +72,25 @@ def test_fingerprints_of_equal_and_similar_texts(corpus, prose):
         corpus([text, text, text + " more", prose(4, 500), None, ""]), ["doc_id"]).collect()}
     apart = [((marks[0] ^ marks[i]) % (1 << 64)).bit_count() for i in range(4)]
     assert apart[1] == 0 and apart[2] <= 3 < 15 < apart[3] and marks[4] == marks[5]
+
+
+def test_every_row_meets_its_follower_once(spark, scratch, prose):
+    """The whole job against a plain version, with repeated rows and rows without an id."""
+    rows = [(i // 2, prose(i // 4, 60) if i % 5 else None) for i in range(40)] + [(3, "one"), (3, "one"), (None, "b"), (None, "a")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    got = Counter((r.doc_id, r.n_chars, r.edited_sha256, r.near_edited == 1, r.near_next) for r in
+                  fingerprints.edited_text_fingerprints(spark, scratch).collect())
+    ordered = sorted(((i, text or "") for i, text in rows), key=lambda r: (r[0] is None, -(r[0] or 0), r[1]))
+    texts = [text for _, text in ordered]
+    frame = spark.createDataFrame(list(enumerate(texts)), "place long, text string")
+    marks = {r.place: r.fingerprint for r in fingerprints.fingerprints(frame, ["place"]).collect()}
+    edited = []
+    for place, text in enumerate(texts):
+        cut = len(text) // 3
+        edited.append(text[:len(text) - cut] + texts[(place + 1) % len(texts)][:cut])
+    frame = spark.createDataFrame(list(enumerate(edited)), "place long, text string")
+    edited_marks = {r.place: r.fingerprint for r in fingerprints.fingerprints(frame, ["place"]).collect()}
+    assert got == Counter(
+        (i, len(text), hashlib.sha256(edited[place].encode()).hexdigest(), marks[place] == edited_marks[place],
+         1 - ((marks[place] ^ marks[(place + 1) % len(texts)]) % (1 << 64)).bit_count() / 64)
+        for place, (i, text) in enumerate(ordered))

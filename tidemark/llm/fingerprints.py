@@ -93,7 +93,10 @@ def within_radius(queries: DataFrame, stored: DataFrame, radius: int = 3,
 
 
 def with_next_text(df: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """(``id``, ``text``, ``next_id``, ``next_text``) in descending id order; the last meets the first.
+    """Every row with its follower in descending id order; the last row is followed by the first.
+
+    Returns ``id``, ``text`` and a number ``row`` of its own, and the follower's as ``next_id``,
+    ``next_text`` and ``next_row``; repeated rows have different numbers.
 
     Rows are dealt into ranges of ids, and the first row of each range also closes the range
     before it, so no task sorts the whole table.  Equal ids follow in order of their texts;
@@ -121,9 +124,13 @@ def with_next_text(df: DataFrame, id_column: str = "doc_id", text_column: str =
         F.array(F.struct(F.col("range"), F.lit(False).alias("guest"))))
     dealt = docs.withColumn("range", own).select("id", "text", F.explode(places).alias("place"))
     order = Window.partitionBy("place.range").orderBy("place.guest", F.desc_nulls_last("id"), "text")
-    return (dealt.select("id", "text", "place", F.lead("id").over(order).alias("next_id"),
-                         F.lead("text").over(order).alias("next_text"))
-            .where("NOT place.guest").drop("place"))
+    place = F.row_number().over(order)
+    start, next_start = (F.shiftleft(number.cast("long"), 40) for number in (
+        F.col("place.range"), (F.col("place.range") + 1) % max(len(heads), 1)))
+    return (dealt.select("id", "text", (start + place).alias("row"), F.lead("id").over(order).alias("next_id"),
+                         F.lead("text").over(order).alias("next_text"), "place.guest",
+                         F.when(F.lead("place.guest").over(order), next_start + 1).otherwise(start + place + 1).alias("next_row"))
+            .where("NOT guest").drop("guest"))
 
 
 def edited_text_fingerprints(spark: SparkSession, root: str) -> DataFrame:
@@ -131,7 +138,8 @@ def edited_text_fingerprints(spark: SparkSession, root: str) -> DataFrame:
 
     Each document is compared with a copy whose last third comes from the next document,
     and with that next document.  ``n_near`` counts the documents within three bits of each
-    document whose id is divisible by 50 (null for the others).
+    document whose id is divisible by 50 (null for the others).  There is one result for every
+    row, repeated ones and those without an id included.
     """
     ensure_checkpoint_dir(spark)
     pairs = with_next_text(read_table(spark, root, "documents"))
@@ -140,10 +148,10 @@ def edited_text_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     edited = F.concat(F.expr("substring(text, 1, n_chars - cut)"), F.expr("substring(next_text, 1, cut)"))
     versions = (pairs.withColumns({"n_chars": length, "cut": cut}).withColumn("edited_text", edited)
                 .withColumn("edited_sha256", F.sha2("edited_text", 256))
-                .select("id", "next_id", "n_chars", "edited_sha256", F.inline(F.array(
+                .select("row", "next_row", "id", "n_chars", "edited_sha256", F.inline(F.array(
                     F.struct(F.lit(False).alias("edited"), F.col("text")),
                     F.struct(F.lit(True).alias("edited"), F.col("edited_text").alias("text"))))))
-    document = ["id", "next_id", "n_chars", "edited_sha256"]
+    document = ["row", "next_row", "id", "n_chars", "edited_sha256"]
     marks = (fingerprints(versions, [*document, "edited"]).groupBy(*document)
              .agg(F.max(F.when(~F.col("edited"), F.col("fingerprint"))).alias("fingerprint"),
                   F.max(F.when(F.col("edited"), F.col("fingerprint"))).alias("edited_fingerprint"))
@@ -153,10 +161,10 @@ def edited_text_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     near = (within_radius(marks.where("id % 50 = 0"), sizes).join(sizes, "fingerprint")
             .groupBy("query").agg(F.sum("copies").alias("n_near")))
     counted = marks.where("id % 50 = 0").join(near, F.col("fingerprint") == F.col("query")).select(
-        F.col("id").alias("near_of"), "n_near")
-    following = marks.select(F.col("id").alias("following"), F.col("fingerprint").alias("next_fingerprint"))
-    return (marks.join(following, F.col("next_id") == F.col("following"), "left")
-            .join(counted, F.col("id") == F.col("near_of"), "left")
+        F.col("row").alias("near_of"), "n_near")
+    following = marks.select(F.col("row").alias("following"), F.col("fingerprint").alias("next_fingerprint"))
+    return (marks.join(following, F.col("next_row") == F.col("following"), "left")
+            .join(counted, F.col("row") == F.col("near_of"), "left")
             .select(F.col("id").alias("doc_id"), F.col("n_chars").cast("long").alias("n_chars"),
                     "edited_sha256", as_hex(F.col("fingerprint")).alias("fingerprint"),
                     as_hex(F.col("edited_fingerprint")).alias("edited_fingerprint"),
