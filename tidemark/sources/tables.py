@@ -41,6 +41,12 @@ def _hadoop_path(spark: SparkSession, path: str):
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has written itself, in the same run."""
+    folder, fs = _hadoop_path(spark, path)
+    fs.delete(folder, True)
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a written table (data files or partition folders)."""
     hpath, fs = _hadoop_path(spark, path)
@@ -153,8 +159,7 @@ def upsert(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str]
         if _as_text(value) not in kept:
             folder, fs = _hadoop_path(spark, _partition_folder(path, partition_col, value))
             fs.delete(folder, True)
-    own_staging, fs = _hadoop_path(spark, staging)
-    fs.delete(own_staging, True)
+    remove_folder(spark, staging)
     return rows
 
 
