@@ -84,18 +84,73 @@ def test_benchmark_overlaps(spark, corpus, odd_texts, prose):
     assert decontamination.benchmark_overlaps(corpus(texts), benchmark.where("false")).count() == 0
 
 
+def plain_overlaps(texts, items) -> set[tuple[int, int]]:
+    """Every item laid against every place of every text."""
+    found = set()
+    for number, item in enumerate(items):
+        for text_number, text in enumerate(texts):
+            places: set[int] = set()
+            run = 0
+            for shift in range(-len(item), len(text)):
+                score = 0
+                fits = [0 <= shift + i < len(text) and text[shift + i] == word for i, word in enumerate(item)]
+                if sum(fits) > 3:
+                    places |= {i for i, fit in enumerate(fits) if fit}
+                    for fit in fits:
+                        score = max(score + (1 if fit else -4), 0)
+                        run = max(run, score)
+            if run >= 20 or len(places) >= 0.8 * len(item):
+                found.add((text_number, number))
+    return found
+
+
+def test_parts_of_benchmark_items_equal_brute_force(spark, corpus, prose):
+    items = [prose(200 + i, 59).split(" ") for i in range(4)]
+    texts = []
+    for i, item in enumerate(items):
+        for length in (12, 18, 22, 45, 59):
+            part = item[5:5 + length]
+            for replaced in (0, 1, 3):
+                copy = list(part)
+                for place in range(replaced):
+                    copy[3 * place + 4] = "other"
+                texts.append([*prose(i + length, 30).split(" "), *copy, *prose(i + length + 50, 30).split(" ")])
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    found = decontamination.benchmark_overlaps(corpus([" ".join(text) for text in texts]), benchmark).collect()
+    expected = plain_overlaps(texts, items)
+    assert {(r.doc_id, r.item_id) for r in found} == expected
+    assert 0 < len(expected) < len(texts) and (9, 0) in expected
+
+
 def test_licence_notices(corpus, odd_texts, prose):
     texts = list(odd_texts)
     expected = set()
     for i, (name, notice) in enumerate(licenses.NOTICES):
         expected.add((len(texts), name))
         texts.append(f"{prose(i, 37 * i)} {notice.upper()} {prose(i + 20, 50)}")
-    texts += ["Released under the", "MIT License."]  # two texts side by side make no notice
+    texts += ["Released under the", "MIT License.", "all rights", "reserved"]  # two texts side by side make no notice
     found = licenses.license_notices(corpus(texts)).collect()
     assert {(r.doc_id, r.license) for r in found} == expected
     assert {r.doc_id - len(odd_texts): r.word for r in found}[3] == 37 * 3
 
 
+def test_similar_licences_are_told_apart(corpus):
+    header = "This library is free software; you can redistribute it and/or modify it under the terms of the GNU {} as " \
+             "published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    cases = {
+        licenses.BSD_2 + " THIS SOFTWARE IS PROVIDED AS IS": "BSD-2-Clause",
+        header.format("General Public License", 2): "GPL-2.0", header.format("General Public License", 3): "GPL-3.0",
+        header.format("Lesser General Public License", 2.1): "LGPL-2.1",
+        header.format("Affero General Public License", 3): "AGPL-3.0",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA-4.0",
+        "See CC BY-SA 4.0 for terms": "CC-BY-SA-4.0", "(c) 2024 A. All rights reserved.": "all rights reserved",
+        "// SPDX-License-Identifier: GPL-2.0-or-later": "GPL-2.0", "all rights": None, "reserved.": None}
+    full = [text for name, text in licenses.NOTICES if name == "BSD-3-Clause"][0]
+    cases["* " + full.replace(" the ", "\n * the ")] = "BSD-3-Clause"
+    found = licenses.license_notices(corpus(list(cases))).collect()
+    assert {(r.doc_id, r.license) for r in found} == {(i, name) for i, name in enumerate(cases.values()) if name}
+
+
 def test_licence_notices_in_comments(corpus):
     mit = """Permission is hereby granted, free of charge, to any person obtaining a copy
 of this software and associated documentation files (the "Software"), to deal"""

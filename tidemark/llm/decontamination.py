@@ -18,6 +18,9 @@ from tidemark.session import ensure_checkpoint_dir
 #: of an item is replaced, one of these masks still fits somewhere, from seven words on.
 MASKS = ((0, 1, 2, 3), (0, 1, 3, 4))
 MIN_WORDS, MIN_WORDS_TO_DIFFER = 5, 7
+#: Part of an item is enough if so many of its words stand in a row; a replaced word among them
+#: costs four, so that words which fit by chance don't add up in long items.
+RUN_WORDS, REPLACED = 20, 4
 #: Tables of up to this many rows of a few numbers (about 50 MB) are broadcast; larger ones
 #: are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
@@ -35,6 +38,17 @@ def _seeds(words: Column) -> Column:
         *[joined(p, mask[2], 5 + m) for m, mask in enumerate(MASKS)])))
 
 
+def _longest_run(fits: Column) -> Column:
+    """The best stretch of an item, by words that fit less ``REPLACED`` for each that doesn't."""
+    start = F.struct(F.lit(-1).alias("last"), F.lit(0).alias("run"), F.lit(0).alias("best"))
+
+    def step(state: Column, place: Column) -> Column:
+        run = F.greatest(state["run"] - (place - state["last"] - 1) * REPLACED, F.lit(0)) + 1
+        return F.struct(place.alias("last"), run.alias("run"), F.greatest(state["best"], run).alias("best"))
+
+    return F.aggregate(fits, start, step, lambda state: state["best"])
+
+
 def _small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
@@ -42,7 +56,7 @@ def _small(df: DataFrame) -> DataFrame:
 def benchmark_overlaps(df: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
                        text_column: str = "text", item_id_column: str = "item_id",
                        item_text_column: str = "text", min_match: float = 0.8) -> DataFrame:
-    """Documents that hold ``min_match`` or more of a benchmark item's words in place.
+    """Documents that hold ``min_match`` of a benchmark item's words in place, or a long run of them.
 
     Returns (id, item id, ``matched``: the share of the item's words found, ``position``: the
     word of the document where the first fitting copy begins), one row per pair.  Case and
@@ -77,10 +91,10 @@ def benchmark_overlaps(df: DataFrame, benchmark: DataFrame, id_column: str = "do
     # A copy with a word left out or put in lies in two positions, which count together.
     found = compared.groupBy("id", "row", "item", "length").agg(
         F.size(F.array_distinct(F.flatten(F.collect_list("fits")))).alias("found"),
-        F.max(F.struct(F.size("fits"), -F.col("shift"))).alias("best"))
+        F.max(F.struct(F.size("fits"), -F.col("shift"))).alias("best"), F.max(_longest_run(F.col("fits"))).alias("run"))
     return (found.withColumn("matched", F.col("found") / F.col("length"))
-            .where(F.col("matched") >= F.when(F.col("length") < MIN_WORDS_TO_DIFFER, 1.0)
-                   .otherwise(min_match))
+            .where((F.col("run") >= RUN_WORDS) | (F.col("matched") >= F.when(
+                F.col("length") < MIN_WORDS_TO_DIFFER, 1.0).otherwise(min_match)))
             .groupBy(F.col("id").alias(id_column), F.col("item").alias(item_id_column))
             .agg(F.max("matched").alias("matched"),
                  F.greatest(F.min(-F.col("best.col2")), F.lit(0)).alias("position")))
