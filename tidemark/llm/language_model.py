@@ -34,10 +34,13 @@ NONE = BRANCHES
 NEIGHBOURS = (-2, -1, 1, 2)
 #: A row for each branch, with a 1 in its place.
 MARKS = np.eye(BRANCHES + 1, dtype=np.float32)
+ONES = np.ones(BRANCHES, np.float32)
+#: Keeps exponentials within 32-bit numbers.
+MOST_SCORE = np.float32(60)
 HIDDEN = 16
 #: The network learns from every word of all texts, in steps of this many words.
-STEP_WORDS, RATE = 1024, 0.1
-SCORE_WORDS = 1 << 15
+STEP_WORDS, RATE = 2048, 0.1
+SCORE_WORDS = 1 << 12
 #: The weight of a word's share of the corpus beside the network's prediction.
 SHARE_WEIGHT = 0.1
 #: A chunk ends with the text that reaches this many words.
@@ -103,10 +106,14 @@ class Network:
         np.tanh(hidden, out=hidden)
         scores = hidden @ output[level]
         scores += base[level]
-        scores -= scores.max(axis=1, keepdims=True)
+        np.clip(scores, -MOST_SCORE, MOST_SCORE, out=scores)
         odds = np.exp(scores)
-        odds *= (np.arange(BRANCHES) < open_to[:, None]) if level else self.tree.first
-        return hidden, scores, odds, odds.sum(axis=1) + np.float32(1e-30)
+        if level:  # only the last node of a level has fewer branches
+            fewer = np.flatnonzero(open_to < BRANCHES)
+            odds[fewer] *= np.arange(BRANCHES) < open_to[fewer, None]
+        elif not self.tree.first.all():
+            odds *= self.tree.first
+        return hidden, scores, odds, odds @ ONES
 
     def learn(self, around: np.ndarray, taken: np.ndarray, open_to: np.ndarray) -> None:
         """One step; ``around`` has the neighbours' first branches by neighbour and word."""
@@ -119,9 +126,8 @@ class Network:
         for level in range(levels):
             rows = np.flatnonzero(taken[:, level] != NONE)
             hidden, _, error, total = self.level(level, context[rows], steps[rows], open_to[rows, level])
-            error /= total[:, None]
-            error[np.arange(len(rows)), taken[rows, level]] -= 1
-            error /= np.float32(n)
+            error *= (1 / (n * total))[:, None]
+            error[np.arange(len(rows)), taken[rows, level]] -= np.float32(1 / n)
             own = (error @ output[level].T) * (1 - hidden**2)
             back[rows] += own
             by_bias[level], by_output[level], by_base[level] = own.sum(axis=0), hidden.T @ error, error.sum(axis=0)
@@ -136,12 +142,12 @@ class Network:
                         open_to: np.ndarray) -> np.ndarray:
         """That of each of ``words`` between its neighbours; all are rows of ``taken``."""
         steps = self.steps(taken)
-        by_word = [np.take(table, taken[:, 0], axis=0) for table in self.parts[0]]
+        first = taken[:, 0].copy()
         result = np.zeros(len(words))
         for start in range(0, len(words), SCORE_WORDS):
             part = words[start:start + SCORE_WORDS]
-            context = sum(np.take(table, near[start:start + SCORE_WORDS], axis=0)
-                          for table, near in zip(by_word, around))
+            context = sum(np.take(table, first[near[start:start + SCORE_WORDS]], axis=0)
+                          for table, near in zip(self.parts[0], around))
             for level in range(taken.shape[1]):
                 rows = np.flatnonzero(taken[part, level] != NONE)
                 own = part[rows]
@@ -266,10 +272,11 @@ def train(chunks: DataFrame, tree: Tree) -> Network:
             for _, lengths, words, ranks, _ in _read(batch):
                 taken, open_to = _paths(tree, ranks)
                 around = _around(words, np.repeat(np.arange(len(lengths)), lengths), len(ranks))
+                first = taken[:, 0].copy()
                 targets = np.random.default_rng(len(words)).permutation(len(words))
                 for start in range(0, len(targets), STEP_WORDS):
                     step = targets[start:start + STEP_WORDS]
-                    network.learn(taken[around[:, step], 0], taken[words[step]], open_to[words[step]])
+                    network.learn(first[around[:, step]], taken[words[step]], open_to[words[step]])
                 learned += len(words)
         if learned:
             yield pa.RecordBatch.from_arrays([
