@@ -46,6 +46,16 @@ def test_trader_summary(g1):
         assert r.avg_trade_size_usd == pytest.approx(size)
 
 
+def test_cohort_value(g1):
+    staged, daily = g1
+    found = {(r.cohort_week, r.weeks_since_first_trade): tuple(r)[3:]
+             for r in traders.cohort_value(daily, traders.trader_cohorts(staged)).collect()}
+    assert found == {  # size, active, volume, fees, PnL, fees per trader
+        (D(2024, 1, 1), 0): (2, 2, 1400.0, 3.0, 0.0, 1.5), (D(2024, 1, 1), 1): (2, 1, 100.0, 0.0, 0.0, 0.0),
+        (D(2024, 1, 8), 0): (1, 1, 100.0, 1.0, -1000.0, 1.0), (D(2024, 1, 8), 2): (1, 1, 500.0, 0.0, 0.0, 0.0),
+        (D(2024, 1, 22), 0): (1, 1, 500.0, 1.0, 0.0, 1.0)}
+
+
 def test_cohort_retention_declines(g1):
     _, daily = g1
     got = [tuple(r) for r in traders.cohort_retention(daily).collect()]

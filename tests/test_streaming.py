@@ -114,3 +114,16 @@ def test_top_of_book_stream_over_the_raw_layout(spark, scratch, lake):
     expect = orderbook.top_of_book(read_raw(spark, scratch, "order_books", "core"))
     assert_same_rows(got.select(*expect.columns).collect(), expect.collect())
     assert {r.coin for r in got.collect()} == {"AAA%2FUSD", "BBB"}
+
+
+def test_log_of_batches_stays_short(spark, scratch):
+    """Rows of 34 made-up batches are all found again, in few folders, also after a restart."""
+    log = jobs.BatchLog(f"{scratch}/ck", ["key"])
+    for epoch in range(34):
+        if epoch == 17:
+            log = jobs.BatchLog(f"{scratch}/ck", ["key"])
+        for _ in range(1 + (epoch in (9, 10, 20))):  # some batches are replayed
+            found = log.with_earlier(spark.createDataFrame([(epoch % 4, epoch)], "key int, n int"), epoch)
+        assert sorted(r.n for r in found.collect()) == list(range(epoch % 4, epoch + 1, 4))
+    assert [(first, last) for first, last, _ in log.folders(spark)] == [
+        (0, 9), (10, 19), (20, 29), (30, 30), (31, 31), (32, 32), (33, 33)]

@@ -72,6 +72,7 @@ def weeks_between(start: Column | str, end: Column | str) -> Column:
 
 
 def days_before(as_of: Column | str, days: int) -> Column:
+    """The day so many days earlier."""
     return F.date_sub(_col(as_of), days)
 
 

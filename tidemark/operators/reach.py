@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.exprs import utc_date
+from tidemark.functions.exprs import days_before, utc_date
 
 #: Counts are off by 0.8 % (one standard error), for at most 16 kB a day.
 SKETCH_BITS = 14
@@ -25,8 +25,8 @@ def trailing_ranges(daily: DataFrame, lengths: tuple[int, ...] = (1, 7, 30)) ->
     """For every day from the first to the last one known, the ranges of these lengths that end on it."""
     known = daily.agg(F.min("day").alias("low"), F.max("day").alias("high")).where("low IS NOT NULL")
     days = known.select(F.explode(F.sequence("low", "high")).alias("last_day"))
-    return days.withColumn("length", F.explode(F.array(*map(F.lit, lengths)))).select(
-        F.date_sub("last_day", F.col("length") - 1).alias("first_day"), "last_day")
+    starts = F.explode(F.array(*[days_before("last_day", length - 1) for length in lengths]))
+    return days.select(starts.alias("first_day"), "last_day")
 
 
 def traders_in_range(daily: DataFrame, ranges: DataFrame) -> DataFrame:

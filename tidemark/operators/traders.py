@@ -196,6 +196,22 @@ def attach_cohort(daily: DataFrame, cohorts: DataFrame) -> DataFrame:
     return daily.join(cohorts.select("trader", "cohort_week", "first_trade_date"), "trader")
 
 
+def cohort_value(daily: DataFrame, cohorts: DataFrame) -> DataFrame:
+    """What each weekly cohort traded and paid in each week since its first trade, in all and per trader.
+
+    ``fees_per_trader`` divides by the whole cohort, so its sum over the weeks is what a new
+    trader has been worth so far.
+    """
+    weeks = attach_cohort(daily, cohorts).groupBy("cohort_week", week_start("trade_date").alias("active_week")).agg(
+        F.count_distinct("trader").alias("active_traders"), F.sum("volume_usd").alias("volume_usd"),
+        F.sum("fees_paid").alias("fees_paid"), F.sum("realized_pnl").alias("realized_pnl"))
+    # One row per cohort week, bounded by the calendar.
+    return weeks.join(F.broadcast(cohort_sizes(cohorts)), "cohort_week").select(
+        "cohort_week", "active_week", weeks_between("cohort_week", "active_week").alias("weeks_since_first_trade"),
+        "cohort_size", "active_traders", "volume_usd", "fees_paid", "realized_pnl",
+        safe_ratio("fees_paid", "cohort_size").alias("fees_per_trader"))
+
+
 def cohort_sizes(cohorts: DataFrame) -> DataFrame:
     """Distinct traders per cohort week; one row per week, so it is small."""
     return cohorts.groupBy("cohort_week").agg(F.count_distinct("trader").alias("cohort_size"))

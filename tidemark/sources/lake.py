@@ -126,11 +126,6 @@ def scan_with_filename(spark: SparkSession, path: str, dataset: str) -> DataFram
     return with_stored_file_name(spark.read.schema(_without_file_name(dataset)).parquet(path), dataset)
 
 
-def scan_evolving(spark: SparkSession, path: str, dataset: str) -> DataFrame:
-    """Old and new files together; late-added columns read as NULL in old files."""
-    return read_table(spark, path, dataset)
-
-
 def read_stream(spark: SparkSession, path: str, dataset: str, files_per_batch: int | None = None,
                 file_names_from_storage: bool = False) -> DataFrame:
     """A dataset as a file stream with its declared schema.

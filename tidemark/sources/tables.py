@@ -47,6 +47,15 @@ def remove_folder(spark: SparkSession, path: str) -> None:
     fs.delete(folder, True)
 
 
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders in ``path`` whose writing was completed."""
+    folder, fs = _hadoop_path(spark, path)
+    if not fs.exists(folder):
+        return []
+    found = [f"{path}/{s.getPath().getName()}" for s in fs.listStatus(folder) if s.isDirectory()]
+    return [name for name in found if fs.exists(_hadoop_path(spark, f"{name}/_SUCCESS")[0])]
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a written table (data files or partition folders)."""
     hpath, fs = _hadoop_path(spark, path)

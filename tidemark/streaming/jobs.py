@@ -27,6 +27,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tidemark.functions.exprs import utc_date
 from tidemark.operators.orderbook import top_of_book
@@ -34,7 +35,7 @@ from tidemark.operators.staging import stage_fills, venue_perp_fills
 from tidemark.operators.traders import DAILY_KEYS
 from tidemark.session import ensure_checkpoint_dir
 from tidemark.sources.lake import read_stream
-from tidemark.sources.tables import upsert
+from tidemark.sources.tables import list_folders, remove_folder, upsert
 
 STAGED_KEYS = ("trade_id", "trader")
 
@@ -57,23 +58,66 @@ def _run(writer, available_now: bool, processing_time: str | None) -> StreamingQ
     return writer.trigger(processingTime=processing_time or "1 minute").start()
 
 
-def _with_earlier_batches(batch: DataFrame, checkpoint: str, epoch_id: int,
-                          keys: Sequence[str]) -> DataFrame:
-    """Keep a batch in the log beside the checkpoint; return all logged rows that have its keys.
+#: So many log folders of the same size are merged into one.
+MERGED_FOLDERS = 10
 
-    The batch is evaluated once.  A replayed batch replaces its own folder.
-    The range of the first key lets Parquet statistics skip most of the log.
+
+class BatchLog:
+    """All batches of a stream, in folders beside its checkpoint.
+
+    ``batch=7`` holds one batch and ``batches=0-9`` ten of them, sorted by key.  A folder counts
+    if it is complete and no larger one covers it, so a merge that breaks off changes nothing.
+    However long the stream runs, few folders count: ten of each size at most.
     """
-    spark, log = batch.sparkSession, checkpoint.rstrip("/") + "-batches"
-    own = f"{log}/batch={epoch_id}"
-    batch.write.mode("overwrite").parquet(own)
-    new = spark.read.schema(batch.schema).parquet(own)
-    low, high = new.agg(F.min(keys[0]), F.max(keys[0])).first()
-    if low is None:
-        return new
-    logged = spark.read.schema(batch.schema).option("basePath", log).parquet(log).select(*batch.columns)
-    return logged.where(F.col(keys[0]).between(F.lit(low), F.lit(high))).join(
-        new.select(*keys).distinct(), list(keys), "left_semi")
+
+    def __init__(self, checkpoint: str, keys: Sequence[str]) -> None:
+        self.path, self.keys = checkpoint.rstrip("/") + "-batches", list(keys)
+        self.written: set[str] = set()  # in this run, which alone may delete them
+
+    def folders(self, spark: SparkSession) -> list[tuple[int, int, str]]:
+        """(first batch, last batch, path) of the folders that count, in order."""
+        found = []
+        for path in list_folders(spark, self.path):
+            numbers = path.rsplit("/", 1)[-1].partition("=")[2].split("-")
+            found.append((int(numbers[0]), int(numbers[-1]), path))
+        counted: list[tuple[int, int, str]] = []
+        for folder in sorted(found, key=lambda f: (f[0], -f[1])):
+            if not counted or folder[1] > counted[-1][1]:
+                counted.append(folder)
+        return counted
+
+    def merge(self, spark: SparkSession, schema: StructType, before: int) -> None:
+        """Merge the newest folders of batches ``before`` this one, as long as ten are of one size."""
+        while True:
+            last = [f for f in self.folders(spark) if f[1] < before][-MERGED_FOLDERS:]
+            if len(last) < MERGED_FOLDERS or len({end - start for start, end, _ in last}) > 1:
+                return
+            merged = f"{self.path}/batches={last[0][0]}-{last[-1][1]}"
+            rows = spark.read.schema(schema).parquet(*[path for *_, path in last])
+            rows.repartitionByRange(*self.keys).sortWithinPartitions(*self.keys).write.mode("overwrite").parquet(merged)
+            self.written.add(merged)
+            for *_, path in last:
+                if path in self.written:
+                    remove_folder(spark, path)
+                    self.written.discard(path)
+
+    def with_earlier(self, batch: DataFrame, epoch_id: int) -> DataFrame:
+        """Keep a batch, which is evaluated once, and return all rows kept so far that have its keys.
+
+        A replayed batch replaces its own folder.  The range of the first key lets Parquet
+        statistics skip most of what is kept.
+        """
+        spark, own = batch.sparkSession, f"{self.path}/batch={epoch_id}"
+        batch.write.mode("overwrite").parquet(own)
+        self.written.add(own)
+        self.merge(spark, batch.schema, epoch_id)
+        new = spark.read.schema(batch.schema).parquet(own)
+        low, high = new.agg(F.min(self.keys[0]), F.max(self.keys[0])).first()
+        if low is None:
+            return new
+        kept = spark.read.schema(batch.schema).parquet(*[path for *_, path in self.folders(spark)])
+        return kept.where(F.col(self.keys[0]).between(F.lit(low), F.lit(high))).join(
+            new.select(*self.keys).distinct(), self.keys, "left_semi")
 
 
 def stream_staged_fills(spark: SparkSession, source: Source, target: str, checkpoint: str,
@@ -88,8 +132,10 @@ def stream_staged_fills(spark: SparkSession, source: Source, target: str, checkp
     """
     staged = stage_fills(venue_perp_fills(_stream(spark, source, "fills", files_per_batch), dex))
 
+    log = BatchLog(checkpoint, STAGED_KEYS)
+
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        rows = _with_earlier_batches(batch, checkpoint, epoch_id, STAGED_KEYS)
+        rows = log.with_earlier(batch, epoch_id)
         upsert(batch.sparkSession, target, rows, STAGED_KEYS, "partition_date",
                last_partition_per_key=True)
 
@@ -173,8 +219,10 @@ def stream_candles_1m(spark: SparkSession, source: Source, target: str, checkpoi
     """
     candles = _stream(spark, source, "candles", files_per_batch)
 
+    log = BatchLog(checkpoint, BAR_KEYS)
+
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        partial = _with_earlier_batches(partial_bars(batch), checkpoint, epoch_id, BAR_KEYS)
+        partial = log.with_earlier(partial_bars(batch), epoch_id)
         bars = merged_bars(partial).withColumn("bar_date", utc_date(F.col("bucket_start")))
         upsert(batch.sparkSession, target, bars, (*BAR_KEYS, "bar_date"), "bar_date")
 
