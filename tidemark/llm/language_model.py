@@ -26,15 +26,16 @@ from pyspark.sql import functions as F
 from tidemark.llm.columns import read_table, text_of, word_hashes
 from tidemark.session import ensure_checkpoint_dir
 
-#: Branches at each level of the tree.  At the first, some are single words, the others bands.
-BRANCHES = 64
+#: Branches at the first level of the tree, of which some are single words, the others bands.
 OWN, BANDS = 48, 16
+FIRST = OWN + BANDS
+#: Branches at each further level.
+BRANCHES = 32
 #: Stands for a level that a path doesn't reach, and for places outside the text.
-NONE = BRANCHES
+NONE = FIRST
 NEIGHBOURS = (-2, -1, 1, 2)
-#: A row for each branch, with a 1 in its place.
-MARKS = np.eye(BRANCHES + 1, dtype=np.float32)
-ONES = np.ones(BRANCHES, np.float32)
+#: A row for each branch, with a 1 in its place: for neighbours, the first level and the others.
+NEAR_MARKS, FIRST_MARKS, MARKS = (np.eye(n, dtype=np.float32) for n in (FIRST + 1, FIRST, BRANCHES))
 #: Keeps exponentials within 32-bit numbers.
 MOST_SCORE = np.float32(60)
 HIDDEN = 16
@@ -53,7 +54,7 @@ class Tree:
     def __init__(self, size: int) -> None:
         self.edges = np.rint(OWN * (max(size, OWN) / OWN) ** (np.arange(BANDS + 1) / BANDS)).astype(np.int64)
         self.sizes = np.diff(self.edges)
-        self.depths = np.array([next(d for d in range(12) if BRANCHES**d >= n) for n in self.sizes.tolist()])
+        self.depths = np.array([next(d for d in range(17) if BRANCHES**d >= n) for n in self.sizes.tolist()])
         self.levels = 1 + int(self.depths.max())
         self.first = np.concatenate([np.arange(OWN) < size, self.sizes > 0])
 
@@ -78,9 +79,8 @@ class Network:
 
     def __init__(self, tree: Tree, values: np.ndarray | None = None) -> None:
         self.tree, levels = tree, tree.levels
-        steps = levels * (BRANCHES + 1)
-        shapes = [(len(NEIGHBOURS), BRANCHES + 1, HIDDEN), (steps, HIDDEN), (levels, HIDDEN),
-                  (levels, HIDDEN, BRANCHES), (levels, BRANCHES)]
+        shapes = [(len(NEIGHBOURS), FIRST + 1, HIDDEN), (levels, FIRST, HIDDEN), (levels, HIDDEN),
+                  (levels, HIDDEN + 1, FIRST)]  # levels after the first use a part of the places
         sizes = [int(np.prod(shape)) for shape in shapes]
         if values is None:
             values = np.random.default_rng(5).normal(0, 0.1, sum(sizes))
@@ -92,70 +92,71 @@ class Network:
     def split(self, values: np.ndarray) -> list[np.ndarray]:
         return [part.reshape(shape) for part, shape in zip(np.split(values, self.cuts), self.shapes)]
 
-    def steps(self, taken: np.ndarray) -> np.ndarray:
-        """Paths as row numbers of the network's tables, which hold all levels."""
-        return taken + np.arange(self.tree.levels) * (BRANCHES + 1)
-
-    def level(self, level: int, context: np.ndarray, steps: np.ndarray,
-              open_to: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """The hidden layer, the branches' scores, their exponentials and what these sum to."""
-        _, above, bias, output, base = self.parts
-        hidden = context + bias[level]
-        for earlier in range(level):
-            hidden += np.take(above, steps[:, earlier], axis=0)
-        np.tanh(hidden, out=hidden)
-        scores = hidden @ output[level]
-        scores += base[level]
-        np.clip(scores, -MOST_SCORE, MOST_SCORE, out=scores)
-        odds = np.exp(scores)
-        if level:  # only the last node of a level has fewer branches
-            fewer = np.flatnonzero(open_to < BRANCHES)
-            odds[fewer] *= np.arange(BRANCHES) < open_to[fewer, None]
-        elif not self.tree.first.all():
-            odds *= self.tree.first
-        return hidden, scores, odds, odds @ ONES
+    def descend(self, around: np.ndarray, taken: np.ndarray,
+                open_to: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """Level by level, for the words whose paths reach it, which come first:
 
-    def learn(self, around: np.ndarray, taken: np.ndarray, open_to: np.ndarray) -> None:
-        """One step; ``around`` has the neighbours' first branches by neighbour and word."""
-        embedded, above, _, output, _ = self.parts
-        slope = np.zeros_like(self.values)
-        by_neighbour, by_above, by_bias, by_output, by_base = self.split(slope)
-        n, levels = taken.shape
+        the hidden layer with a 1 beside it, the taken branch's score, the exponentials of all scores, and their sum.
+        """
+        embedded, above, bias, output = self.parts
         context = sum(np.take(table, near, axis=0) for table, near in zip(embedded, around))
-        steps, back = self.steps(taken), np.zeros((n, HIDDEN), np.float32)
-        for level in range(levels):
-            rows = np.flatnonzero(taken[:, level] != NONE)
-            hidden, _, error, total = self.level(level, context[rows], steps[rows], open_to[rows, level])
-            error *= (1 / (n * total))[:, None]
-            error[np.arange(len(rows)), taken[rows, level]] -= np.float32(1 / n)
-            own = (error @ output[level].T) * (1 - hidden**2)
-            back[rows] += own
-            by_bias[level], by_output[level], by_base[level] = own.sum(axis=0), hidden.T @ error, error.sum(axis=0)
-            for earlier, part in enumerate(by_above.reshape(levels, BRANCHES + 1, HIDDEN)[:level]):
-                part += np.take(MARKS, taken[rows, earlier], axis=0).T @ own
+        for level, n in enumerate(np.count_nonzero(taken != NONE, axis=0).tolist()):
+            if level:
+                context = context[:n] + np.take(above[level - 1], taken[:n, level - 1], axis=0)
+            hidden = np.ones((n, HIDDEN + 1), np.float32)
+            hidden[:, :HIDDEN] = np.tanh(context + bias[level])
+            odds = hidden @ output[level, :, :BRANCHES if level else FIRST]
+            np.clip(odds, -MOST_SCORE, MOST_SCORE, out=odds)
+            score = odds[np.arange(n), taken[:n, level]]
+            np.exp(odds, out=odds)
+            if level:  # only the last node of a level has fewer branches
+                fewer = np.flatnonzero(open_to[:n, level] < BRANCHES)
+                odds[fewer] *= np.arange(BRANCHES) < open_to[fewer, level, None]
+            elif not self.tree.first.all():
+                odds *= self.tree.first
+            yield hidden, score, odds, odds @ np.ones(odds.shape[1], np.float32)
+
+    def learn(self, around: np.ndarray, taken: np.ndarray, open_to: np.ndarray) -> None:
+        """One step over words with the longest paths first; ``around`` has their neighbours' first branches."""
+        output, slope = self.parts[-1], np.zeros_like(self.values)
+        by_neighbour, by_above, by_bias, by_output = self.split(slope)
+        share, back = np.float32(1 / len(taken)), []
+        for level, (hidden, _, error, total) in enumerate(self.descend(around, taken, open_to)):
+            error *= (share / total)[:, None]
+            error[np.arange(len(error)), taken[:len(error), level]] -= share
+            width = error.shape[1]
+            by_output[level, :, :width] = hidden.T @ error
+            hidden = hidden[:, :HIDDEN]
+            back.append((error @ output[level, :HIDDEN, :width].T) * (1 - hidden * hidden))
+            by_bias[level] = back[-1].sum(axis=0)
+        for level in range(len(back) - 1, 0, -1):  # a branch answers for all levels below it
+            deeper, marks = back[level], MARKS if level > 1 else FIRST_MARKS
+            by_above[level - 1, :len(marks)] = np.take(marks, taken[:len(deeper), level - 1], axis=0).T @ deeper
+            back[level - 1][:len(deeper)] += deeper
         for part, near in zip(by_neighbour, around):
-            part += np.take(MARKS, near, axis=0).T @ back
+            part[:] = np.take(NEAR_MARKS, near, axis=0).T @ back[0]
         self.seen += slope**2
         self.values -= RATE * slope / np.sqrt(self.seen)
 
     def log_probability(self, around: np.ndarray, words: np.ndarray, taken: np.ndarray,
                         open_to: np.ndarray) -> np.ndarray:
         """That of each of ``words`` between its neighbours; all are rows of ``taken``."""
-        steps = self.steps(taken)
-        first = taken[:, 0].copy()
-        result = np.zeros(len(words))
-        for start in range(0, len(words), SCORE_WORDS):
-            part = words[start:start + SCORE_WORDS]
-            context = sum(np.take(table, first[near[start:start + SCORE_WORDS]], axis=0)
-                          for table, near in zip(self.parts[0], around))
-            for level in range(taken.shape[1]):
-                rows = np.flatnonzero(taken[part, level] != NONE)
-                own = part[rows]
-                _, scores, _, total = self.level(level, context[rows], steps[own], open_to[own, level])
-                result[start + rows] += scores[np.arange(len(rows)), taken[own, level]] - np.log(total)
+        first, result = taken[:, 0].copy(), np.zeros(len(words))
+        for places in _steps(np.arange(len(words)), words, taken, SCORE_WORDS):
+            own = words[places]
+            for _, score, _, total in self.descend(first[around[:, places]], taken[own], open_to[own]):
+                result[places[:len(score)]] += score - np.log(total)
         return result
 
 
+def _steps(places: np.ndarray, words: np.ndarray, taken: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    """``places`` in steps of ``size``, in each of which the words with the longest paths come first."""
+    shortness = np.count_nonzero(taken == NONE, axis=1).astype(np.int8)[words]
+    for start in range(0, len(places), size):
+        step = places[start:start + size]
+        yield step[np.argsort(shortness[step], kind="stable")]
+
+
 def _around(words: np.ndarray, owner: np.ndarray, outside: int) -> np.ndarray:
     """The word at each neighbouring place of every word; past the ends of a text, ``outside``."""
     rows = np.full((len(NEIGHBOURS), len(words)), outside, np.int32)
@@ -274,8 +275,7 @@ def train(chunks: DataFrame, tree: Tree) -> Network:
                 around = _around(words, np.repeat(np.arange(len(lengths)), lengths), len(ranks))
                 first = taken[:, 0].copy()
                 targets = np.random.default_rng(len(words)).permutation(len(words))
-                for start in range(0, len(targets), STEP_WORDS):
-                    step = targets[start:start + STEP_WORDS]
+                for step in _steps(targets, words, taken, STEP_WORDS):
                     network.learn(first[around[:, step]], taken[words[step]], open_to[words[step]])
                 learned += len(words)
         if learned:
