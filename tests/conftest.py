@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ("fills", "candles", "perp_positions", "spot_balances", "account_values", "order_books",
-          "mark_prices")
+          "mark_prices", "funding_rates")
 
 
 @pytest.fixture(scope="session")

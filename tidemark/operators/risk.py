@@ -5,24 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.exprs import magnitude, snapshot_ms
-from tidemark.operators.staging import last_capture_files, last_capture_rows, latest_per_key
+from tidemark.functions.exprs import magnitude, snapshot_ms, utc_date
+from tidemark.operators.staging import last_capture_files, last_capture_rows, latest_date, latest_per_key
 
 POSITION = ["user", "market"]
 
 
+def capture_days(snapshots: DataFrame) -> DataFrame:
+    """The days with captures, each with the one ``before`` and the one ``after``; one row per day."""
+    days = last_capture_files(snapshots).where("date IS NOT NULL").select("date")
+    in_order = Window.orderBy("date")
+    return days.select("date", F.lag("date").over(in_order).alias("before"), F.lead("date").over(in_order).alias("after"))
+
+
+def captured_positions(snapshots: DataFrame) -> DataFrame:
+    """Size and notional of the positions in each day's last capture, each once."""
+    return latest_per_key(last_capture_rows(snapshots), ["date", *POSITION], [], ["size", "notional"]).where("size <> 0")
+
+
 def position_changes(snapshots: DataFrame) -> DataFrame:
     """Positions opened, closed, flipped, increased or reduced since the capture day before.
 
     Each day counts with its last capture file.  Every position is placed on its own day and,
     as the earlier state, on the next one, so one aggregation compares all days at once.
     """
-    days = last_capture_files(snapshots).where("date IS NOT NULL").select("date")
-    in_order = Window.orderBy("date")  # one row per day
-    calendar = days.select("date", F.lag("date").over(in_order).alias("before"),
-                           F.lead("date").over(in_order).alias("after"))
-    held = latest_per_key(last_capture_rows(snapshots), ["date", *POSITION], [], ["size", "notional"])
-    held = held.where("size <> 0").join(F.broadcast(calendar), "date")
+    held = captured_positions(snapshots).join(F.broadcast(capture_days(snapshots)), "date")
     value = F.struct("size", "notional")
     placed = held.select(*POSITION, F.inline(F.array(
         F.struct("date", F.col("before").alias("previous_date"), value.alias("now"), F.lit(None).alias("was")),
@@ -74,3 +81,47 @@ def liquidation_distance(snapshots: DataFrame, marks: DataFrame) -> DataFrame:
     return held.join(priced, ["market", "captured_ms"], "left").groupBy(
         "date", "market", bucket.alias("distance_bucket")).agg(
         F.count(F.lit(1)).alias("positions"), F.sum(magnitude("notional")).alias("open_notional_usd"))
+
+
+def value_at_risk(snapshots: DataFrame, marks: DataFrame, tail: float = 0.05) -> DataFrame:
+    """What each account could lose in a day, by applying each past day's market moves to its positions.
+
+    A market's moves are one array with a place per day, so this table is bounded by the number
+    of markets and the calendar.  The positions are dealt out by account once; applying the
+    moves, adding up and ranking the days then need no further shuffle.
+    """
+    day = utc_date("timestamp")
+    first, last = marks.agg(F.min(day), F.max(day)).first()
+    days = (last - first).days if first else 0
+    closes = marks.where("mark_price IS NOT NULL").groupBy("market", day.alias("day")).agg(
+        F.max(F.struct("timestamp", F.col("mark_price").cast("double").alias("close"))).alias("last"))
+    before = F.lag("last.close").over(Window.partitionBy("market").orderBy("day"))
+    moves = closes.select("market", F.datediff("day", F.lit(first).cast("date")).alias("place"), F.coalesce(
+        F.when(before > 0, F.col("last.close") / before - 1), F.lit(0.0)).alias("move"))
+    by_day = F.map_from_entries(F.collect_list(F.struct("place", "move")))
+    no_moves = F.array_repeat(F.lit(0.0), days)
+    places = F.sequence(F.lit(1), F.lit(days)) if days else F.array().cast("array<int>")
+    moves = moves.groupBy("market").agg(by_day.alias("by_day")).select("market", F.transform(
+        places, lambda place: F.coalesce(F.col("by_day")[place], F.lit(0.0))).alias("moves"))
+
+    held = captured_positions(snapshots.where(F.col("date") == F.lit(latest_date(snapshots))).repartition("user"))
+    applied = held.join(F.broadcast(moves), "market", "left").select(
+        "user", "notional", F.posexplode_outer(F.coalesce("moves", no_moves)).alias("place", "move"))
+    daily = applied.groupBy("user", "place").agg(
+        F.count(F.lit(1)).alias("positions"), F.sum(magnitude("notional")).alias("gross"),
+        F.sum(F.col("notional") * F.col("move")).alias("gain"))
+    worst = int(tail * days) + 1
+    ranked = daily.groupBy("user").agg(
+        F.max("positions").alias("positions"), F.max("gross").alias("gross_notional_usd"),
+        F.slice(F.sort_array(F.collect_list(F.when(F.col("gain").isNotNull(), F.struct("gain", "place")))), 1, worst)
+        .alias("days"))
+
+    def loss(place: int):
+        return F.lit(0.0) - F.get("days", place)["gain"]
+
+    total = F.aggregate("days", F.lit(0.0), lambda sum_, each: sum_ - each["gain"])
+    return ranked.select(
+        "user", "positions", "gross_notional_usd", F.lit(days).cast("long").alias("scenarios"),
+        loss(worst - 1).alias("var_95_usd"), F.when(F.size("days") > 0, total / worst).alias("expected_shortfall_usd"),
+        loss(0).alias("worst_loss_usd"),
+        F.date_add(F.lit(first).cast("date"), F.get("days", 0)["place"] + 1).alias("worst_day"))
