@@ -104,7 +104,8 @@ def value_at_risk(snapshots: DataFrame, marks: DataFrame, tail: float = 0.05) ->
     moves = moves.groupBy("market").agg(by_day.alias("by_day")).select("market", F.transform(
         places, lambda place: F.coalesce(F.col("by_day")[place], F.lit(0.0))).alias("moves"))
 
-    held = captured_positions(snapshots.where(F.col("date") == F.lit(latest_date(snapshots))).repartition("user"))
+    latest = last_capture_rows(snapshots.where(F.col("date") == F.lit(latest_date(snapshots))))
+    held = latest_per_key(latest.repartition("user"), POSITION, [], ["size", "notional"]).where("size <> 0")
     applied = held.join(F.broadcast(moves), "market", "left").select(
         "user", "notional", F.posexplode_outer(F.coalesce("moves", no_moves)).alias("place", "move"))
     daily = applied.groupBy("user", "place").agg(
