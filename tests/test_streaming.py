@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from conftest import assert_same_rows
 from tidemark.operators import candles, orderbook, staging, traders
 from tidemark.sources.lake import read_lake
-from tidemark.sources.tables import folder_dates, write_table
+from tidemark.sources.tables import folder_dates, upsert, write_table
 from tidemark.streaming import jobs
 
 
@@ -127,3 +127,19 @@ def test_log_of_batches_stays_short(spark, scratch):
         assert sorted(r.n for r in found.collect()) == list(range(epoch % 4, epoch + 1, 4))
     assert [(first, last) for first, last, _ in log.folders(spark)] == [
         (0, 9), (10, 19), (20, 29), (30, 30), (31, 31), (32, 32), (33, 33)]
+
+
+def test_rows_with_new_keys_are_not_shuffled(spark, scratch):
+    """They are stored in the order in which they came, also if the batch is too large for a broadcast."""
+    log, limit = jobs.BatchLog(f"{scratch}/ck", ["key"]), "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        for first, day in ((0, "2024-01-01"), (300, "2024-01-02")):
+            batch = spark.range(first, first + 300, 1, 1).select(
+                F.xxhash64("id").alias("key"), F.col("id").alias("n"), F.lit(day).cast("date").alias("p"))
+            upsert(spark, f"{scratch}/out", log.with_earlier(batch, first), ["key"], "p", last_partition_per_key=True)
+            stored = spark.read.parquet(f"{scratch}/out/p={day}").collect()
+            assert [r.n for r in stored] == list(range(first, first + 300))
+    finally:
+        spark.conf.set(limit, before)

@@ -30,12 +30,13 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tidemark.functions.exprs import utc_date
+from tidemark.operators.keys import common_keys, split_by_keys
 from tidemark.operators.orderbook import top_of_book
 from tidemark.operators.staging import stage_fills, venue_perp_fills
 from tidemark.operators.traders import DAILY_KEYS
 from tidemark.session import ensure_checkpoint_dir
 from tidemark.sources.lake import read_stream
-from tidemark.sources.tables import list_folders, remove_folder, upsert
+from tidemark.sources.tables import list_folders, remove_folder, rows_with_keys, upsert
 
 STAGED_KEYS = ("trade_id", "trader")
 
@@ -105,7 +106,7 @@ class BatchLog:
         """Keep a batch, which is evaluated once, and return all rows kept so far that have its keys.
 
         A replayed batch replaces its own folder.  The range of the first key lets Parquet
-        statistics skip most of what is kept.
+        statistics skip most of what is kept, and only rows with a key of the batch are shuffled whole.
         """
         spark, own = batch.sparkSession, f"{self.path}/batch={epoch_id}"
         batch.write.mode("overwrite").parquet(own)
@@ -115,9 +116,15 @@ class BatchLog:
         low, high = new.agg(F.min(self.keys[0]), F.max(self.keys[0])).first()
         if low is None:
             return new
-        kept = spark.read.schema(batch.schema).parquet(*[path for *_, path in self.folders(spark)])
-        return kept.where(F.col(self.keys[0]).between(F.lit(low), F.lit(high))).join(
-            new.select(*self.keys).distinct(), self.keys, "left_semi")
+        new = rows_with_keys(new, self.keys)
+        before = [path for *_, path in self.folders(spark) if path != own]
+        if not before:
+            return new
+        kept = spark.read.schema(batch.schema).parquet(*before).where(
+            F.col(self.keys[0]).between(F.lit(low), F.lit(high)))
+        common = common_keys(kept, new, self.keys)
+        again, named = (split_by_keys(rows, common, self.keys)[0] for rows in (kept, new))
+        return new.unionByName(again.join(named.select(*self.keys).distinct(), self.keys, "left_semi"))
 
 
 def stream_staged_fills(spark: SparkSession, source: Source, target: str, checkpoint: str,
@@ -224,7 +231,8 @@ def stream_candles_1m(spark: SparkSession, source: Source, target: str, checkpoi
     def apply(batch: DataFrame, epoch_id: int) -> None:
         partial = log.with_earlier(partial_bars(batch), epoch_id)
         bars = merged_bars(partial).withColumn("bar_date", utc_date(F.col("bucket_start")))
-        upsert(batch.sparkSession, target, bars, (*BAR_KEYS, "bar_date"), "bar_date")
+        ensure_checkpoint_dir(batch.sparkSession)
+        upsert(batch.sparkSession, target, bars.checkpoint(), (*BAR_KEYS, "bar_date"), "bar_date")
 
     writer = candles.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     return _run(writer, available_now, processing_time)
