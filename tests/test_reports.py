@@ -4,6 +4,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from builders import G1_TRADES, fill, frame, trade, ts
 from tidemark.operators import candles, fills, flow, metrics, orderbook, positions, staging, traders
@@ -151,6 +152,15 @@ def test_clean_fills_keep_contradicting_versions(spark):
     assert found == {(1, DAY, 3, 2), (2, DAY, 1, 2)}
 
 
+def test_fills_delivered_once_are_not_shuffled(spark, scratch):
+    """A row that went through a shuffle no longer knows its file."""
+    one = fill(1, "2024-01-01 10:00:00", "AAA", 1, 1, "a", "buy", 0, 0, True)
+    frame(spark, "fills", [one, one, {**one, "trade_id": Decimal(2)}]).write.parquet(f"{scratch}/fills")
+    clean = flow.consolidate_fills(spark.read.parquet(f"{scratch}/fills"))
+    found = {(int(r.trade_id), r.deliveries, r.file != "") for r in clean.withColumn("file", F.input_file_name()).collect()}
+    assert found == {(1, 2, False), (2, 1, True)}
+
+
 def test_pairs_share_what_they_traded_together(spark):
     df = frame(spark, "fills", trade(1, "2024-01-01 10:00:00", "AAA", 10, 3, "b", "buy", 0, "a", 0)
                + trade(2, "2024-01-01 10:00:00", "AAA", 10, 1, "b", "sell", 0, "c", 0)
